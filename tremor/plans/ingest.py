@@ -87,3 +87,48 @@ def rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.ingest_quality_report(_messages(spark, tables_dir))
+
+
+def gyro_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gyro table as the ingest leaves it: one row per (deviceid, date)."""
+    from ..operators.tables import resolve
+    return resolve(extract_sensor(spark, tables_dir, "Gyro"), "gyro")
+
+
+def upsert_history(spark: SparkSession, tables_dir: str, table: str = "batteryhistory") -> DataFrame:
+    """A history table after upserting its sensor's rows (last arrival per key)."""
+    from ..operators.sensors import BY_TABLE, CURRENT_TABLES
+    from ..operators.tables import resolve
+    s = CURRENT_TABLES.get(table) or BY_TABLE[table]
+    rows = I.sensor_readings(_messages(spark, tables_dir), s, dedupe=False)
+    return resolve(rows, table)
+
+
+def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.tables import device_history as rank
+    return rank(gyro_history(spark, tables_dir))
+
+
+def unify_xyz_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.tables import unify_xyz_readings as unify
+    m = _messages(spark, tables_dir)
+    return unify(I.sensor_readings(m, "Accelerometer", dedupe=False),
+                 I.sensor_readings(m, "Gyro", dedupe=False),
+                 I.sensor_readings(m, "Magnetometer", dedupe=False))
+
+
+def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..sinks.topics import publish_messages as publish
+    return publish(I.once_per_record(_messages(spark, tables_dir)))
+
+
+def forward_messages(spark: SparkSession, tables_dir: str,
+                     endpoint: str = "http://ingest.example.org/sensorReading/") -> DataFrame:
+    """The POST requests forwarding would send (url, body) per valid record."""
+    from ..sinks.http import forward_requests
+    return forward_requests(I.once_per_record(_messages(spark, tables_dir)), endpoint)
+
+
+def batch_counts(spark: SparkSession, tables_dir: str, interval: str = "30 seconds") -> DataFrame:
+    from ..operators.stats import batch_counts as counts
+    return counts(_messages(spark, tables_dir), interval)
