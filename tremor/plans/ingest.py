@@ -132,3 +132,113 @@ def forward_messages(spark: SparkSession, tables_dir: str,
 def batch_counts(spark: SparkSession, tables_dir: str, interval: str = "30 seconds") -> DataFrame:
     from ..operators.stats import batch_counts as counts
     return counts(_messages(spark, tables_dir), interval)
+
+
+# DuckDB statements of what the ingest jobs return, over a view named
+# sensor_messages; tests compare the jobs with them.
+READINGS_SQL = """
+WITH rec AS (
+  SELECT key, value, partition, "offset", timestamp FROM sensor_messages
+  QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1
+), doc AS (
+  SELECT *, CASE WHEN json_valid(value) THEN json(value) END AS d,
+         coalesce(length(key) > 0 AND lower(key) NOT IN ('(none)', 'curl'), false) AS valid_key
+  FROM rec
+), readings AS (
+  SELECT partition, "offset", key, timestamp, valid_key, 0 AS pos, d AS r
+  FROM doc WHERE json_type(d) = 'OBJECT'
+  UNION ALL
+  SELECT partition, "offset", key, timestamp, valid_key, i AS pos,
+         json_extract(d, '$[' || i || ']') AS r
+  FROM (SELECT *, unnest(range(json_array_length(d)::BIGINT)) AS i FROM doc WHERE json_type(d) = 'ARRAY')
+), typed AS (
+  SELECT *, CASE WHEN json_type(r, '$.type') = 'VARCHAR' THEN json_extract_string(r, '$.type') END AS type
+  FROM readings
+)
+"""
+
+
+def _num(path: str) -> str:
+    return (f"CASE WHEN json_type(r, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN json_extract(r, '{path}')::DOUBLE END")
+
+
+def _text(path: str) -> str:
+    return (f"CASE WHEN json_type(r, '{path}') NOT IN ('NULL', 'OBJECT', 'ARRAY') "
+            f"THEN json_extract_string(r, '{path}') END")
+
+
+def sensor_rows_sql(type_name: str) -> str:
+    """DuckDB rows of one sensor type, once per arrival (after READINGS_SQL)."""
+    s = sensor(type_name)
+    cols = ["key AS deviceid"] + (["timestamp AS date"] if s.dated_by_record else [])
+    cols += [f"{_num(f.path) if f.kind == 'number' else _text(f.path)} AS {f.column}" for f in s.fields]
+    names = ["deviceid", "date"] + [f.column for f in s.fields if f.column != "date"]
+    inner = (f"SELECT {', '.join(cols)}, partition, \"offset\", pos FROM typed "
+             f"WHERE valid_key AND type = '{type_name}'")
+    cond = " AND ".join(f"{c} IS NOT NULL" for c in names)
+    return f"SELECT * FROM ({inner}) WHERE {cond}"
+
+
+ACCELEROMETER_SECOND_MEANS_SQL = READINGS_SQL + f"""
+, acc AS ({sensor_rows_sql('Accelerometer')})
+SELECT deviceid, date_trunc('second', date) AS second, avg(z) AS z_mean, count(*) AS n
+FROM acc GROUP BY 1, 2
+"""
+
+FILTER_VALID_KEYS_SQL = """
+SELECT partition, "offset", key, value FROM sensor_messages
+WHERE length(key) > 0 AND lower(key) NOT IN ('(none)', 'curl')
+QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1
+"""
+
+EXPLODE_READINGS_SQL = READINGS_SQL + """
+SELECT partition, "offset", pos, key, r::VARCHAR AS reading FROM readings
+"""
+
+FILTER_SENSOR_TYPE_SQL = READINGS_SQL + """
+SELECT partition, "offset", pos, key FROM typed WHERE type = 'Gyro'
+"""
+
+
+def extract_sql(type_name: str) -> str:
+    return READINGS_SQL + sensor_rows_sql(type_name)
+
+
+_TYPE_NAMES = ", ".join(f"'{s}'" for s in ("Accelerometer", "Barometer", "Battery", "Gyro",
+                                            "Magnetometer", "DeviceMotion", "Microphone", "Light"))
+
+
+def _own_rules_sql() -> str:
+    from ..operators.sensors import SENSORS
+    parts = []
+    for s in SENSORS:
+        checks = " AND ".join(
+            f"({_num(f.path) if f.kind == 'number' else _text(f.path)}) IS NOT NULL" for f in s.fields)
+        parts.append(f"WHEN type = '{s.type_name}' THEN ({checks})")
+    return "CASE " + " ".join(parts) + " END"
+
+
+INGEST_QUALITY_REPORT_SQL = READINGS_SQL + f"""
+, labelled AS (
+  SELECT key, CASE WHEN type IN ({_TYPE_NAMES}) THEN type ELSE 'other' END AS type_label,
+         coalesce({_own_rules_sql()}, false) AS ok
+  FROM typed WHERE valid_key
+)
+SELECT type_label, count(*) AS readings, sum(ok::INT)::BIGINT AS valid,
+       (count(*) - sum(ok::INT))::BIGINT AS invalid, count(DISTINCT key) AS devices
+FROM labelled GROUP BY 1
+"""
+
+REJECTED_READINGS_SQL = READINGS_SQL + f"""
+SELECT partition, "offset", NULL::INT AS pos, key, 'bad key' AS reason FROM doc WHERE NOT valid_key
+UNION ALL
+SELECT partition, "offset", NULL::INT, key, 'unreadable payload' FROM doc
+WHERE valid_key AND coalesce(json_type(d) NOT IN ('OBJECT', 'ARRAY'), true)
+UNION ALL
+SELECT partition, "offset", pos, key,
+       CASE WHEN type IS NULL THEN 'no type'
+            WHEN type NOT IN ({_TYPE_NAMES}) THEN 'unknown type'
+            ELSE 'bad fields' END
+FROM typed WHERE valid_key AND (type IS NULL OR type NOT IN ({_TYPE_NAMES}) OR NOT {_own_rules_sql()})
+"""
