@@ -25,12 +25,17 @@ def publish_messages(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", key_or_absent(F.col("key")).alias("key"), "value")
 
 
+def accelerometer_feed_columns() -> list:
+    """Key and value columns of ``ms ; device ; x ; y ; z`` lines keyed by device."""
+    return [F.col("deviceid").alias("key"),
+            join_fields(F.unix_millis("date").cast("string"), F.col("deviceid"),
+                        F.col("x").cast("string"), F.col("y").cast("string"),
+                        F.col("z").cast("string")).alias("value")]
+
+
 def accelerometer_feed_lines(rows: DataFrame) -> DataFrame:
     """(key, value) lines ``ms ; device ; x ; y ; z`` keyed by device."""
-    return rows.select(F.col("deviceid").alias("key"),
-                       join_fields(F.unix_millis("date").cast("string"), F.col("deviceid"),
-                                   F.col("x").cast("string"), F.col("y").cast("string"),
-                                   F.col("z").cast("string")).alias("value"))
+    return rows.select(*accelerometer_feed_columns())
 
 
 def forecast_lines(forecasts: DataFrame) -> DataFrame:
