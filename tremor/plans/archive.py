@@ -9,11 +9,11 @@ from ..functions.keys import is_valid_key
 from ..operators import ingest as I
 from ..operators.sensors import SENSORS
 from ..sources import archives as A
-from ..sources.tables import read_table
+from ..sources.tables import read_spread, read_table
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "archive_files").select("path", "content")
+    return read_spread(spark, tables_dir, "archive_files").select("path", "content")
 
 
 def restore_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ..operators import ingest as I
 from ..operators import series as S
 from ..operators.sensors import sensor
-from ..sources.tables import read_table
+from ..sources.tables import read_spread, read_table
 
 MESSAGES = "sensor_messages"
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES)
+    return read_spread(spark, tables_dir, MESSAGES)
 
 
 def accelerometer_second_means(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from ..sinks import tables as T
 from ..sinks.archive import archive_entries, write_archive_batch
 from ..sinks.http import Sender, forward_requests, send_all, urllib_sender
 from ..sinks.topics import ACCELEROMETER_TOPIC, accelerometer_feed_columns
+from ..sources.tables import spread
 from .runner import Topic, read_stream, require_checkpoint, run, with_trigger
 
 ROUTE_INTERVAL = "40 seconds"
@@ -27,7 +28,7 @@ FEED_TAKE = 100
 def route_batch(batch: DataFrame, batch_id: int, root: str, namespace: str = T.NAMESPACE,
                 sensors: tuple[Sensor, ...] = SENSORS, current: bool = True) -> None:
     """Parse one micro-batch once and upsert every sensor table from it."""
-    readings = I.with_type(I.explode_readings(I.filter_valid_keys(batch))).persist()
+    readings = I.with_type(I.explode_readings(I.filter_valid_keys(spread(batch)))).persist()
     try:
         for s in sensors:
             T.write_batch(I.extract(readings, s), root, s.table, batch_id, namespace)
