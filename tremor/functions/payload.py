@@ -78,4 +78,5 @@ def json_string(text: Column) -> Column:
 
 
 def compact_json(doc: Column) -> Column:
-    return F.to_json(doc)
+    """Minified JSON text of a VARIANT; a JSON null gives 'null', SQL NULL stays NULL."""
+    return F.coalesce(F.to_json(doc), F.when(doc.isNotNull(), F.lit("null")))

@@ -75,17 +75,16 @@ def write_archive_batch(messages: DataFrame, root: str, batch_id: int,
     if messages.isEmpty():
         return None
     entries = archive_entries(messages)
-    first = entries.agg(F.min(F.struct("partition", "offset"))).scalar()
+    last = entries.agg(F.max(F.struct("partition", "offset"))).scalar()
     sort_key = F.struct("partition", "offset")
     body = entries.select(
-        F.lit(0).alias("_part"), "partition", "offset",
-        F.concat(F.when(sort_key == first, F.lit("[\n")).otherwise(F.lit(",\n")),
-                 F.col("entry")).alias("line"))
-    footer = messages.sparkSession.range(1).select(
-        F.lit(1).alias("_part"), F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"), F.lit("]").alias("line"))
+        F.lit(1).alias("_part"), "partition", "offset",
+        F.concat(F.col("entry"), F.when(sort_key == last, F.lit("")).otherwise(F.lit(","))).alias("line"))
+    spark = messages.sparkSession
+    edges = spark.createDataFrame([(0, "["), (2, "]")], "_part int, line string").select(
+        "_part", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), "line")
     folder = f"{root.rstrip('/')}/{archive_dir_name(batch_id, now)}"
-    write_single_text(body.unionByName(footer), ["_part", "partition", "offset"],
+    write_single_text(body.unionByName(edges), ["_part", "partition", "offset"],
                       f"{folder}/part-00000.json")
     return folder
 

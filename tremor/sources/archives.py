@@ -24,8 +24,8 @@ LINE_BREAK = r"\r\n|\r|\n"
 def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, modified, content) of every file below ``root``, one row per file."""
     base = root.rstrip("/")
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .text(base).select("value", "_metadata.file_path", "_metadata.file_modification_time"))
+    raw = (spark.read.option("recursiveFileLookup", True)
+           .text(base, wholetext=True).select("value", "_metadata.file_path", "_metadata.file_modification_time"))
     marker = base.split("://", 1)[-1]
     rel = F.substring_index(F.col("file_path"), marker + "/", -1)
     return raw.select(rel.alias("path"), F.col("file_modification_time").alias("modified"),
