@@ -48,13 +48,26 @@ def json_equal(a, b) -> bool:
     return json.loads(a) == json.loads(b)
 
 
+def _canonical_json(text: str) -> str:
+    """JSON text with every number as a float, so 1 and 1.0 compare equal."""
+    def fix(v):
+        if isinstance(v, bool) or v is None or isinstance(v, str):
+            return v
+        if isinstance(v, (int, float)):
+            return float(v)
+        if isinstance(v, list):
+            return [fix(x) for x in v]
+        return {k: fix(x) for k, x in v.items()}
+    return json.dumps(fix(json.loads(text)), sort_keys=True)
+
+
 def assert_same_rows(spark_rows, duck_rows, rel=1e-9, abs_=1e-9, json_cols=()):
     left = [tuple(_norm(v) for v in r) for r in spark_rows]
     right = [tuple(_norm(v) for v in r) for r in duck_rows]
     if json_cols:
-        left = [tuple(json.dumps(json.loads(v), sort_keys=True) if i in json_cols and v is not None else v
+        left = [tuple(_canonical_json(v) if i in json_cols and v is not None else v
                       for i, v in enumerate(r)) for r in left]
-        right = [tuple(json.dumps(json.loads(v), sort_keys=True) if i in json_cols and v is not None else v
+        right = [tuple(_canonical_json(v) if i in json_cols and v is not None else v
                        for i, v in enumerate(r)) for r in right]
     assert len(left) == len(right), f"row count {len(left)} != {len(right)}"
     left.sort(key=_sort_key)

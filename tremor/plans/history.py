@@ -156,3 +156,75 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg(F.when(hit, err)).alias("bias"))
             .select("partition", "offset", "deviceid", F.col("n_values").cast("int").alias("n_values"),
                     "n_matched", "mae", "bias"))
+
+
+# DuckDB statements of what the batch-layer jobs return, over a view named
+# accel_history; tests compare the jobs with them.
+SECOND_MEANS_SQL = """
+WITH h AS (
+  SELECT * FROM accel_history
+  QUALIFY row_number() OVER (PARTITION BY arrival_partition, arrival_offset, arrival_pos) = 1
+), m AS (SELECT deviceid, date_trunc('second', date) AS t, avg(z) AS value FROM h GROUP BY 1, 2)
+"""
+
+DOWNSAMPLE_MEAN_SQL = SECOND_MEANS_SQL + "SELECT deviceid, t, value FROM m"
+
+TIME_BOUNDS_SQL = """
+SELECT min(date_trunc('second', date)) AS first, max(date_trunc('second', date)) AS last
+FROM accel_history
+"""
+
+_GRID = """
+, b AS (SELECT min(t) AS f, max(t) AS l FROM m)
+, g AS (SELECT d.deviceid, unnest(generate_series(b.f, b.l, INTERVAL 1 SECOND)) AS t
+        FROM (SELECT DISTINCT deviceid FROM m) d, b)
+, a AS (SELECT g.deviceid, g.t, m.value FROM g LEFT JOIN m USING (deviceid, t))
+"""
+
+ALIGN_TO_GRID_SQL = SECOND_MEANS_SQL + _GRID + "SELECT deviceid, t, value FROM a"
+
+_INTERPOLATED = _GRID + """
+, w AS (
+  SELECT *,
+    max(CASE WHEN value IS NOT NULL THEN t END) OVER (
+      PARTITION BY deviceid ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS t0,
+    min(CASE WHEN value IS NOT NULL THEN t END) OVER (
+      PARTITION BY deviceid ORDER BY t ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS t1
+  FROM a)
+, i AS (
+  SELECT w.deviceid, w.t,
+    CASE WHEN w.value IS NOT NULL THEN w.value
+         WHEN w.t0 IS NOT NULL AND w.t1 IS NOT NULL
+         THEN m0.value + (m1.value - m0.value) * (epoch(w.t) - epoch(w.t0)) / (epoch(w.t1) - epoch(w.t0))
+    END AS value
+  FROM w LEFT JOIN m m0 ON m0.deviceid = w.deviceid AND m0.t = w.t0
+         LEFT JOIN m m1 ON m1.deviceid = w.deviceid AND m1.t = w.t1)
+"""
+
+INTERPOLATE_LINEAR_SQL = SECOND_MEANS_SQL + _INTERPOLATED + "SELECT deviceid, t, value FROM i"
+
+TRIM_SERIES_SQL = SECOND_MEANS_SQL + _INTERPOLATED + """
+SELECT deviceid, t, value FROM i WHERE value IS NOT NULL AND NOT isnan(value)
+"""
+
+FIT_ARIMA_SQL = SECOND_MEANS_SQL + _INTERPOLATED + """
+, tr AS (SELECT * FROM i WHERE value IS NOT NULL AND NOT isnan(value))
+, d1 AS (SELECT *, value - lag(value) OVER (PARTITION BY deviceid ORDER BY t) AS d FROM tr)
+, d2 AS (SELECT *, lag(d) OVER (PARTITION BY deviceid ORDER BY t) AS dp FROM d1)
+, agg AS (
+  SELECT deviceid, regr_count(d, dp)::BIGINT AS n_pairs, regr_intercept(d, dp) AS c,
+         regr_slope(d, dp) AS phi, regr_sxx(d, dp) AS sxx,
+         sum(CASE WHEN d IS NOT NULL AND dp IS NOT NULL THEN dp * dp END) AS sxx_plain,
+         arg_max(value, t) AS last_value, arg_max(d, t) AS last_diff
+  FROM d2 GROUP BY 1)
+, f AS (SELECT *, coalesce(n_pairs >= 3 AND sxx > 1e-20 * sxx_plain, false) AS fitted FROM agg)
+SELECT deviceid, n_pairs, CASE WHEN fitted THEN c END AS c, CASE WHEN fitted THEN phi END AS phi,
+       last_value, last_diff, fitted
+FROM f
+"""
+
+SCAN_SENSOR_TABLE_SQL = """
+SELECT deviceid, date, x, y, z, arrival_partition AS partition, arrival_offset AS "offset",
+       arrival_pos AS pos
+FROM accel_history
+"""

@@ -76,3 +76,86 @@ def combined_forecast(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_O
 
 def prediction_overview(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
     return B.prediction_overview(latest(spark, tables_dir), recent(spark, tables_dir, as_of_ms))
+
+
+# DuckDB statements of what the speed-layer jobs return, over views named
+# accel_feed and forecast_feed; tests compare the jobs with them.
+_INT = "'[+-]?[0-9]+'"
+_DBL = "'[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)'"
+
+
+def _fields(table: str) -> str:
+    return (f"SELECT partition, \"offset\", timestamp, "
+            f"list_transform(string_split(regexp_replace(value, ';+$', ''), ';'), lambda x: trim(x)) AS fs "
+            f"FROM {table}")
+
+
+FEED_SQL = f"""
+WITH f AS ({_fields('accel_feed')})
+, p AS (
+  SELECT *, coalesce(len(fs) >= 5 AND regexp_full_match(fs[1], {_INT})
+         AND TRY_CAST(fs[1] AS BIGINT) IS NOT NULL AND regexp_full_match(fs[3], {_DBL})
+         AND regexp_full_match(fs[4], {_DBL}) AND regexp_full_match(fs[5], {_DBL}), false) AS valid
+  FROM f)
+, feed AS (
+  SELECT partition, "offset", valid, CASE WHEN valid THEN fs[1]::BIGINT END AS ms,
+         CASE WHEN valid THEN fs[2] END AS deviceid, CASE WHEN valid THEN fs[3]::DOUBLE END AS x,
+         CASE WHEN valid THEN fs[4]::DOUBLE END AS y, CASE WHEN valid THEN fs[5]::DOUBLE END AS z,
+         timestamp
+  FROM p)
+"""
+
+LOAD_ACCELEROMETER_FEED_SQL = FEED_SQL + 'SELECT partition, "offset", valid, ms, deviceid, x, y, z FROM feed'
+
+FORECASTS_SQL = f"""
+WITH g AS ({_fields('forecast_feed')})
+, p AS (
+  SELECT *, coalesce(len(fs) >= 2 AND regexp_full_match(fs[1], {_INT})
+         AND TRY_CAST(fs[1] AS BIGINT) IS NOT NULL
+         AND coalesce(list_bool_and(list_transform(fs[3:], lambda v: regexp_full_match(v, {_DBL}))), true),
+         false) AS valid
+  FROM g)
+, fc AS (
+  SELECT partition, "offset", valid, CASE WHEN valid THEN fs[1]::BIGINT END AS timestamp,
+         CASE WHEN valid THEN fs[2] END AS deviceid,
+         CASE WHEN valid THEN list_transform(fs[3:], lambda v: v::DOUBLE) END AS "values",
+         p.timestamp AS arrived
+  FROM p)
+, latest AS (
+  SELECT timestamp, deviceid, "values", partition, "offset" FROM fc WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY deviceid ORDER BY arrived DESC, partition DESC, "offset" DESC) = 1)
+"""
+
+LOAD_FORECAST_FEED_SQL = FORECASTS_SQL + 'SELECT partition, "offset", valid, timestamp, deviceid, "values" FROM fc'
+
+LATEST_FORECASTS_SQL = FORECASTS_SQL + "SELECT * FROM latest"
+
+EXPAND_FORECASTS_SQL = FORECASTS_SQL + """
+, e AS (SELECT deviceid, timestamp, "values", unnest(range(len("values")::BIGINT)) AS i FROM latest)
+SELECT deviceid, i::INT AS step, make_timestamp((timestamp + 1000 * i) * 1000) AS t, "values"[i + 1] AS value FROM e
+"""
+
+
+def recent_sql(as_of_ms: int = AS_OF) -> str:
+    return FEED_SQL + f"""
+, recent AS (SELECT partition, "offset", deviceid, ms, z, timestamp FROM feed
+             WHERE valid AND ms > {as_of_ms} - 120000)
+"""
+
+
+RECENT_READINGS_SQL = recent_sql() + 'SELECT partition, "offset", deviceid, ms, z FROM recent'
+
+_TREND = """
+, pos AS (SELECT *, row_number() OVER (PARTITION BY deviceid ORDER BY timestamp, partition, "offset") AS x
+          FROM recent)
+, st AS (SELECT deviceid, count(*) AS n, regr_slope(z, x) AS slope, regr_intercept(z, x) AS intercept,
+                max(ms) AS last_ms FROM pos GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+FIT_TREND_SQL = recent_sql() + _TREND + "SELECT deviceid, n, slope, intercept FROM st"
+
+FORECAST_TREND_SQL = recent_sql() + _TREND + """
+SELECT deviceid, h::INT AS step, make_timestamp((last_ms + 1000 * h) * 1000) AS t,
+       intercept + slope * (n + h) AS value
+FROM st, range(1, 6) r(h)
+"""
