@@ -50,7 +50,8 @@ def write_single_text(lines: DataFrame, order: list[str], target: str) -> None:
 
     The sort is distributed; the final write streams the sorted partitions
     through one task in order, so no line list is held in memory. The file is
-    written to a scratch folder of this call and moved into place.
+    written to a scratch folder of this call and moved into place; an existing
+    file at ``target`` (a retry of the same batch) is left as it is.
     """
     spark = lines.sparkSession
     scratch = f"{target}.tmp-{uuid.uuid4().hex[:8]}"
@@ -59,9 +60,8 @@ def write_single_text(lines: DataFrame, order: list[str], target: str) -> None:
     jvm = spark.sparkContext._jvm
     parts = [s.getPath() for s in fs.listStatus(scratch_path) if s.getPath().getName().startswith("part-")]
     dest = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dest):
-        fs.delete(dest, False)
-    if parts:
+    # A retried batch finds its file already in place with the same content.
+    if parts and not fs.exists(dest):
         fs.rename(parts[0], dest)
     fs.delete(scratch_path, True)
 
