@@ -107,9 +107,9 @@ WITH f AS ({_fields('accel_feed')})
 
 LOAD_ACCELEROMETER_FEED_SQL = FEED_SQL + 'SELECT partition, "offset", valid, ms, deviceid, x, y, z FROM feed'
 
-FORECASTS_SQL = f"""
-WITH g AS ({_fields('forecast_feed')})
-, p AS (
+_FORECAST_CTES = f"""
+g AS ({_fields('forecast_feed')})
+, fp AS (
   SELECT *, coalesce(len(fs) >= 2 AND regexp_full_match(fs[1], {_INT})
          AND TRY_CAST(fs[1] AS BIGINT) IS NOT NULL
          AND coalesce(list_bool_and(list_transform(fs[3:], lambda v: regexp_full_match(v, {_DBL}))), true),
@@ -119,13 +119,15 @@ WITH g AS ({_fields('forecast_feed')})
   SELECT partition, "offset", valid, CASE WHEN valid THEN fs[1]::BIGINT END AS timestamp,
          CASE WHEN valid THEN fs[2] END AS deviceid,
          CASE WHEN valid THEN list_transform(fs[3:], lambda v: v::DOUBLE) END AS "values",
-         p.timestamp AS arrived
-  FROM p)
+         fp.timestamp AS arrived
+  FROM fp)
 , latest AS (
   SELECT timestamp, deviceid, "values", partition, "offset" FROM fc WHERE valid
   QUALIFY row_number() OVER (PARTITION BY deviceid ORDER BY arrived DESC, partition DESC, "offset" DESC) = 1)
 """
 
+FORECASTS_SQL = "WITH " + _FORECAST_CTES
+
 LOAD_FORECAST_FEED_SQL = FORECASTS_SQL + 'SELECT partition, "offset", valid, timestamp, deviceid, "values" FROM fc'
 
 LATEST_FORECASTS_SQL = FORECASTS_SQL + "SELECT * FROM latest"
@@ -159,3 +161,24 @@ SELECT deviceid, h::INT AS step, make_timestamp((last_ms + 1000 * h) * 1000) AS
        intercept + slope * (n + h) AS value
 FROM st, range(1, 6) r(h)
 """
+
+
+def _both_layers_sql(as_of_ms: int = AS_OF) -> str:
+    return recent_sql(as_of_ms) + ", " + _FORECAST_CTES
+
+
+DEVICE_COVERAGE_SQL = _both_layers_sql() + """
+, bd AS (SELECT DISTINCT deviceid FROM latest), sd AS (SELECT DISTINCT deviceid FROM recent)
+SELECT coalesce(bd.deviceid, sd.deviceid) AS deviceid,
+       CASE WHEN bd.deviceid IS NOT NULL AND sd.deviceid IS NOT NULL THEN 'both'
+            WHEN bd.deviceid IS NOT NULL THEN 'batch only' ELSE 'speed only' END AS coverage
+FROM bd FULL OUTER JOIN sd ON bd.deviceid = sd.deviceid
+"""
+
+BLEND_FORECASTS_SQL = _both_layers_sql() + """
+, b AS (SELECT deviceid, (timestamp + 1000 * i + 500) // 1000 AS sec, "values"[i + 1] AS batch
+        FROM (SELECT *, unnest(range(len("values")::BIGINT)) AS i FROM latest))
+, s AS (SELECT deviceid, (ms + 500) // 1000 AS sec, z AS speed FROM recent)
+SELECT deviceid, make_timestamp(sec * 1000000) AS t, batch, speed, 0.4 * batch + 0.6 * speed AS value
+FROM b JOIN s USING (deviceid, sec)
+"""
