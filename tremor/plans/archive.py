@@ -64,3 +64,78 @@ def replay_counts(messages: DataFrame) -> DataFrame:
 
 def replay_archive_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_counts(replay_messages(_files(spark, tables_dir)))
+
+
+# DuckDB statements of what the archive jobs return, over a view named
+# archive_files; tests compare the jobs with them.
+BACKUP_DOCS_SQL = """
+WITH f AS (SELECT path, content FROM archive_files
+           WHERE starts_with(path, 'archive/') AND ends_with(path, '.json'))
+, d AS (SELECT path, CASE WHEN json_valid(content) THEN json(content) END AS doc FROM f)
+, k AS (SELECT path, doc,
+          coalesce(json_type(doc) = 'ARRAY'
+                   AND coalesce(list_bool_and(list_transform(json_extract(doc, '$[*]'),
+                                                             lambda e: json_type(e) = 'OBJECT')), true),
+                   false) AS parsed
+        FROM d)
+, el AS (SELECT path, i AS idx, json_extract(doc, '$[' || i || ']')::MAP(VARCHAR, JSON) AS m
+         FROM (SELECT *, unnest(range(json_array_length(doc)::BIGINT)) AS i FROM k WHERE parsed))
+, entries AS (SELECT path, idx, e.key AS key, coalesce(e.value::VARCHAR, 'null') AS value
+              FROM (SELECT path, idx, unnest(map_entries(m)) AS e FROM el))
+"""
+
+RESTORE_ARCHIVE_SQL = BACKUP_DOCS_SQL + """
+SELECT path, idx::INT AS idx, key, value, true AS parsed FROM entries
+UNION ALL
+SELECT path, NULL::INT, NULL, NULL, false FROM k WHERE NOT parsed
+"""
+
+KEYED_LINES_SQL = r"""
+, kf AS (SELECT path, string_split_regex(content, '\r\n|\r|\n') AS ls FROM archive_files
+         WHERE ends_with(path, '.data'))
+, kl AS (SELECT path, (i + 1)::INT AS line_no, ls[i + 1] AS line
+         FROM (SELECT *, unnest(range(len(ls)::BIGINT)) AS i FROM kf))
+, keyed AS (SELECT path, line_no, split_part(line, ';', 1) AS key,
+                   substr(line, strpos(line, ';') + 1) AS value
+            FROM kl WHERE strpos(line, ';') > 0)
+"""
+
+READ_KEYED_LINES_SQL = "WITH " + KEYED_LINES_SQL.lstrip().lstrip(",") + """
+SELECT path, line_no, key, value FROM keyed
+"""
+
+READ_JSON_DOCUMENTS_SQL = """
+WITH d AS (SELECT path, CASE WHEN json_valid(content) THEN json(content) END AS doc
+           FROM archive_files WHERE starts_with(path, 'capture/'))
+, r AS (SELECT path, 0 AS pos, doc AS r FROM d WHERE json_type(doc) = 'OBJECT'
+        UNION ALL
+        SELECT path, i, json_extract(doc, '$[' || i || ']')
+        FROM (SELECT *, unnest(range(json_array_length(doc)::BIGINT)) AS i FROM d
+              WHERE json_type(doc) = 'ARRAY'))
+SELECT path, pos::INT AS pos, r::VARCHAR AS reading FROM r
+WHERE json_type(r, '$.type') = 'VARCHAR' AND json_extract_string(r, '$.type') = 'Accelerometer'
+"""
+
+
+def _replay_sql() -> str:
+    from .ingest import _own_rules_sql
+    return BACKUP_DOCS_SQL + KEYED_LINES_SQL + f"""
+, msgs AS (SELECT key, value FROM entries UNION ALL SELECT key, value FROM keyed)
+, docs AS (SELECT key, CASE WHEN json_valid(value) THEN json(value) END AS d FROM msgs
+           WHERE length(key) > 0 AND lower(key) NOT IN ('(none)', 'curl'))
+, readings AS (SELECT key, d AS r FROM docs WHERE json_type(d) = 'OBJECT'
+               UNION ALL
+               SELECT key, json_extract(d, '$[' || i || ']')
+               FROM (SELECT *, unnest(range(json_array_length(d)::BIGINT)) AS i FROM docs
+                     WHERE json_type(d) = 'ARRAY'))
+, typed AS (SELECT key, r, CASE WHEN json_type(r, '$.type') = 'VARCHAR'
+                                THEN json_extract_string(r, '$.type') END AS type FROM readings)
+, ok AS (SELECT key, type FROM typed WHERE {_own_rules_sql()})
+, types AS (SELECT unnest(['Accelerometer', 'Barometer', 'Battery', 'Gyro', 'Magnetometer',
+                           'DeviceMotion', 'Microphone', 'Light']) AS sensortype)
+SELECT sensortype, count(ok.key)::BIGINT AS readings, count(DISTINCT ok.key)::BIGINT AS devices
+FROM types LEFT JOIN ok ON ok.type = types.sensortype GROUP BY 1
+"""
+
+
+REPLAY_ARCHIVE_TO_TABLES_SQL = _replay_sql()

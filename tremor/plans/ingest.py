@@ -242,3 +242,83 @@ SELECT partition, "offset", pos, key,
             ELSE 'bad fields' END
 FROM typed WHERE valid_key AND (type IS NULL OR type NOT IN ({_TYPE_NAMES}) OR NOT {_own_rules_sql()})
 """
+
+
+def _latest_sql(type_name: str, keys: str) -> str:
+    return (READINGS_SQL + f", rows AS ({sensor_rows_sql(type_name)})\n"
+            f"SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY partition DESC, \"offset\" DESC, pos DESC) = 1\n")
+
+
+BACKFILL_GYRO_SQL = _latest_sql("Gyro", "deviceid, date")
+BACKFILL_ACCELEROMETER_SQL = extract_sql("Accelerometer")
+UPSERT_HISTORY_SQL = _latest_sql("Battery", "deviceid, date")
+TRACK_BATTERY_CURRENT_SQL = _latest_sql("Battery", "deviceid")
+TRACK_GYRO_CURRENT_SQL = _latest_sql("Gyro", "deviceid")
+
+DEVICE_HISTORY_SQL = f"""
+SELECT deviceid, (row_number() OVER (PARTITION BY deviceid ORDER BY date DESC))::INT AS rank,
+       date, x, y, z
+FROM ({BACKFILL_GYRO_SQL})
+"""
+
+UNIFY_XYZ_READINGS_SQL = READINGS_SQL + f"""
+, acc AS ({sensor_rows_sql('Accelerometer')})
+, other AS (
+  SELECT 'Gyro' AS sensortype, * FROM ({sensor_rows_sql('Gyro')})
+  UNION ALL
+  SELECT 'Magnetometer', * FROM ({sensor_rows_sql('Magnetometer')}))
+SELECT 'Accelerometer' AS sensortype, partition, "offset", pos, deviceid,
+       strftime(date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g') AS date, x, y, z FROM acc
+UNION ALL
+SELECT sensortype, partition, "offset", pos, deviceid, date, x, y, z FROM other
+QUALIFY row_number() OVER (PARTITION BY deviceid, sensortype, date
+                           ORDER BY partition DESC, "offset" DESC, pos DESC) = 1
+"""
+
+
+def _route_counts_sql() -> str:
+    from ..operators.sensors import SENSORS
+    parts = []
+    for s in SENSORS:
+        body = (f"({sensor_rows_sql(s.type_name)})" if s.dated_by_record else
+                f"(SELECT * FROM ({sensor_rows_sql(s.type_name)}) QUALIFY row_number() OVER "
+                f"(PARTITION BY deviceid, date ORDER BY partition DESC, \"offset\" DESC, pos DESC) = 1)")
+        parts.append(f"SELECT '{s.table}' AS table_name, count(*) AS rows, "
+                     f"count(DISTINCT deviceid) AS devices FROM {body}")
+    parts.append("SELECT 'batterycurrent', count(DISTINCT deviceid), count(DISTINCT deviceid) "
+                 f"FROM ({sensor_rows_sql('Battery')})")
+    return READINGS_SQL + "\n UNION ALL \n".join(parts)
+
+
+ROUTE_SENSORS_SQL = _route_counts_sql()
+
+PUBLISH_MESSAGES_SQL = """
+SELECT partition, "offset", coalesce(key, '(none)') AS key, value FROM sensor_messages
+QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1
+"""
+
+READ_MESSAGES_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp FROM sensor_messages
+WHERE topic = 'sensor-reading'
+QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1
+"""
+
+MESSAGE_TOTALS_STREAM_SQL = """
+SELECT count(*) AS messages, coalesce(sum(coalesce(length(value), 0)), 0)::BIGINT AS chars
+FROM sensor_messages
+"""
+
+BATCH_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 30 SECOND, timestamp) AS batch_start, count(*) AS records
+FROM sensor_messages GROUP BY 1
+"""
+
+ARCHIVE_MESSAGES_SQL = """
+SELECT partition, "offset", coalesce(key, '(none)') AS key,
+       CASE WHEN value IS NULL THEN 'null'
+            WHEN json_valid(value) THEN json(value)::VARCHAR
+            ELSE to_json(value)::VARCHAR END AS payload
+FROM sensor_messages
+QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1
+"""

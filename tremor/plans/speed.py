@@ -182,3 +182,13 @@ BLEND_FORECASTS_SQL = _both_layers_sql() + """
 SELECT deviceid, make_timestamp(sec * 1000000) AS t, batch, speed, 0.4 * batch + 0.6 * speed AS value
 FROM b JOIN s USING (deviceid, sec)
 """
+
+RECENT_READINGS_STREAM_SQL = FEED_SQL + """
+SELECT partition, "offset", deviceid, ms, z FROM feed
+WHERE valid AND ms > (SELECT max(ms) FROM feed WHERE valid) - 120000
+"""
+
+PACK_RECENT_SERIES_SQL = recent_sql() + """
+SELECT min(ms) AS timestamp, deviceid, list(z ORDER BY timestamp, partition, "offset") AS "values"
+FROM recent GROUP BY deviceid
+"""
