@@ -228,3 +228,64 @@ SELECT deviceid, date, x, y, z, arrival_partition AS partition, arrival_offset A
        arrival_pos AS pos
 FROM accel_history
 """
+
+_FIT = FIT_ARIMA_SQL.replace("SELECT deviceid, n_pairs, CASE WHEN fitted THEN c END AS c", ", fit AS (SELECT deviceid, n_pairs, CASE WHEN fitted THEN c END AS c", 1) + ")"
+
+BATCH_FORECAST_SQL = _FIT.replace("WITH h AS", "WITH RECURSIVE h AS", 1) + """
+, rec AS (
+  SELECT deviceid, 0 AS h, last_value AS y, last_diff AS d, c, phi, []::DOUBLE[] AS vals
+  FROM fit WHERE fitted
+  UNION ALL
+  SELECT deviceid, h + 1, y + (c + phi * d), c + phi * d, c, phi, list_append(vals, y + (c + phi * d))
+  FROM rec WHERE h < 30)
+, stamp AS (SELECT epoch_ms(max(t)) AS timestamp FROM m)
+SELECT stamp.timestamp, deviceid, vals AS "values", true AS fitted FROM rec, stamp WHERE h = 30
+UNION ALL
+SELECT stamp.timestamp, deviceid, [0.0], false FROM fit, stamp WHERE NOT fitted
+"""
+
+FORECAST_WITH_SQL = SECOND_MEANS_SQL + _INTERPOLATED + """
+, tr AS (SELECT * FROM i WHERE value IS NOT NULL AND NOT isnan(value))
+SELECT (SELECT epoch_ms(max(t)) FROM m) AS timestamp, deviceid,
+       list_transform(range(30), lambda k: arg_max_value) AS "values"
+FROM (SELECT deviceid, arg_max(value, t) AS arg_max_value FROM tr GROUP BY 1)
+"""
+
+FIT_ARIMA_CSS_SQL = SECOND_MEANS_SQL + _INTERPOLATED + """
+, tr AS (SELECT * FROM i WHERE value IS NOT NULL AND NOT isnan(value))
+, d1 AS (SELECT *, value - lag(value) OVER (PARTITION BY deviceid ORDER BY t) AS d FROM tr)
+, d2 AS (SELECT *, lag(d) OVER (PARTITION BY deviceid ORDER BY t) AS dp FROM d1)
+, pairs AS (SELECT deviceid, dp AS x, d AS y FROM d2 WHERE d IS NOT NULL AND dp IS NOT NULL)
+, agg AS (SELECT deviceid, count(*)::BIGINT AS n_pairs, regr_intercept(y, x) AS c, regr_slope(y, x) AS phi,
+                 regr_sxx(y, x) AS sxx, sum(x * x) AS sxx_plain FROM pairs GROUP BY 1)
+, ok AS (SELECT * FROM agg WHERE n_pairs >= 3 AND sxx > 1e-20 * sxx_plain)
+SELECT ok.deviceid, ok.n_pairs, ok.c, ok.phi, sum((p.y - ok.c - ok.phi * p.x) ^ 2) AS sse
+FROM ok JOIN pairs p USING (deviceid) GROUP BY ALL
+"""
+
+FORECAST_BACKTEST_SQL = """
+WITH h AS (
+  SELECT * FROM accel_history
+  QUALIFY row_number() OVER (PARTITION BY arrival_partition, arrival_offset, arrival_pos) = 1)
+, m AS (SELECT deviceid, date_trunc('second', date) AS t, avg(z) AS actual FROM h GROUP BY 1, 2)
+, g AS (SELECT partition, "offset", list_transform(string_split(regexp_replace(value, ';+$', ''), ';'),
+                                                   lambda x: trim(x)) AS fs
+        FROM forecast_feed QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1)
+, v AS (SELECT partition, "offset", fs[1]::BIGINT AS ms, fs[2] AS deviceid,
+               list_transform(fs[3:], lambda x: x::DOUBLE) AS vals
+        FROM g
+        WHERE coalesce(len(fs) >= 2 AND regexp_full_match(fs[1], '[+-]?[0-9]+')
+              AND TRY_CAST(fs[1] AS BIGINT) IS NOT NULL
+              AND coalesce(list_bool_and(list_transform(fs[3:], lambda x: regexp_full_match(x,
+                  '[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)'))), true), false))
+, e AS (SELECT partition, "offset", deviceid, len(vals) AS n_values, i, vals[i + 1] AS val,
+               make_timestamp((ms + 1000 * i) * 1000) AS t
+        FROM (SELECT *, unnest(range(len(vals)::BIGINT)) AS i FROM v))
+, j AS (SELECT e.*, m.actual, (NOT isnan(val) AND m.actual IS NOT NULL) AS hit
+        FROM e LEFT JOIN m ON m.deviceid = e.deviceid AND m.t = e.t)
+SELECT partition, "offset", deviceid, n_values::INT AS n_values, sum(hit::INT)::INT AS n_matched,
+       avg(CASE WHEN hit THEN abs(val - actual) END) AS mae, avg(CASE WHEN hit THEN val - actual END) AS bias
+FROM j GROUP BY partition, "offset", deviceid, n_values
+UNION ALL
+SELECT partition, "offset", deviceid, 0, 0, NULL, NULL FROM v WHERE len(vals) = 0
+"""

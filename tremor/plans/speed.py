@@ -192,3 +192,33 @@ PACK_RECENT_SERIES_SQL = recent_sql() + """
 SELECT min(ms) AS timestamp, deviceid, list(z ORDER BY timestamp, partition, "offset") AS "values"
 FROM recent GROUP BY deviceid
 """
+
+_TREND_ROWS = """
+, trend AS (SELECT deviceid, h::INT AS step, make_timestamp((last_ms + 1000 * h) * 1000) AS t,
+                   intercept + slope * (n + h) AS value
+            FROM st, range(1, 6) r(h))
+, expanded AS (SELECT deviceid, i::INT AS step, make_timestamp((timestamp + 1000 * i) * 1000) AS t,
+                      "values"[i + 1] AS value
+               FROM (SELECT *, unnest(range(len("values")::BIGINT)) AS i FROM latest))
+, bd AS (SELECT DISTINCT deviceid FROM latest), sd AS (SELECT DISTINCT deviceid FROM recent)
+, b AS (SELECT deviceid, (timestamp + 1000 * i + 500) // 1000 AS sec, "values"[i + 1] AS batch
+        FROM (SELECT *, unnest(range(len("values")::BIGINT)) AS i FROM latest))
+, s AS (SELECT deviceid, (ms + 500) // 1000 AS sec, z AS speed FROM recent)
+, blended AS (SELECT deviceid, make_timestamp(sec * 1000000) AS t, 0.4 * batch + 0.6 * speed AS value
+              FROM b JOIN s USING (deviceid, sec))
+"""
+
+COMBINED_FORECAST_SQL = _both_layers_sql() + _TREND + _TREND_ROWS + """
+SELECT deviceid, t, 'both' AS source, value FROM blended
+WHERE deviceid IN (SELECT deviceid FROM bd) AND deviceid IN (SELECT deviceid FROM sd)
+UNION ALL
+SELECT deviceid, t, 'batch', value FROM expanded WHERE deviceid NOT IN (SELECT deviceid FROM sd)
+UNION ALL
+SELECT deviceid, t, 'speed', value FROM trend WHERE deviceid NOT IN (SELECT deviceid FROM bd)
+"""
+
+PREDICTION_OVERVIEW_SQL = _both_layers_sql() + _TREND + _TREND_ROWS + """
+SELECT 'batch' AS section, deviceid, t, value FROM expanded
+UNION ALL SELECT 'trend', deviceid, t, value FROM trend
+UNION ALL SELECT 'recent', deviceid, make_timestamp(ms * 1000), z FROM recent
+"""
