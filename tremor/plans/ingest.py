@@ -317,7 +317,8 @@ FROM sensor_messages GROUP BY 1
 ARCHIVE_MESSAGES_SQL = """
 SELECT partition, "offset", coalesce(key, '(none)') AS key,
        CASE WHEN value IS NULL THEN 'null'
-            WHEN json_valid(value) THEN json(value)::VARCHAR
+            WHEN json_valid(value) AND NOT regexp_full_match(trim(value), '[+-]?(NaN|Infinity)')
+            THEN json(value)::VARCHAR
             ELSE to_json(value)::VARCHAR END AS payload
 FROM sensor_messages
 QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1
