@@ -27,7 +27,7 @@ class Sensor:
 
     @property
     def columns(self) -> list[str]:
-        return ["deviceid", "date"] + [f.column for f in self.fields]
+        return ["deviceid", "date"] + [f.column for f in self.fields if f.column != "date"]
 
 
 def _n(column: str, path: str | None = None) -> Field:

@@ -3,9 +3,12 @@ the accelerometer feed, archiving, totals, forwarding and plain subscription."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.payload import number_at, text_at
 from ..operators import ingest as I
 from ..operators.sensors import BATTERY, GYRO, SENSORS, Sensor, sensor as sensor_by_type
 from ..operators.stats import message_totals
@@ -25,18 +28,58 @@ FEED_BATCH = "40 seconds"
 FEED_TAKE = 100
 
 
+def route_rows(readings: DataFrame, sensors: tuple[Sensor, ...] = SENSORS,
+               current: bool = True) -> DataFrame:
+    """Wide table rows (``sinks.tables`` layout) of every valid reading, in one pass.
+
+    Each wide column is one CASE over the sensor types that carry it, so every
+    field is read once per reading; validity is checked on the computed values
+    inside a generator, which keeps the optimizer from evaluating the fields a
+    second time in a pushed-down filter. A battery reading also feeds the
+    current-value table, resolved to the last arrival per device on read.
+    """
+    t = F.col("type")
+    r = F.col("reading")
+    values = {"deviceid": F.col("key"), "partition": F.col("partition"),
+              "offset": F.col("offset"), "pos": F.col("pos")}
+    dated = [s.type_name for s in sensors if s.dated_by_record]
+    if dated:
+        values["recorded"] = F.when(t.isin(*dated), F.col("timestamp"))
+    for s in sensors:
+        for f in s.fields:
+            getter = number_at if f.kind == "number" else text_at
+            cond = t == F.lit(s.type_name)
+            prev = values.get(f.column)
+            values[f.column] = (F.when(cond, getter(r, f.path)) if prev is None
+                                else prev.when(cond, getter(r, f.path)))
+    table_of = None
+    for s in sensors:
+        names = [F.lit(s.table)] + ([F.lit("batterycurrent")] if current and s is BATTERY else [])
+        cond = t == F.lit(s.type_name)
+        table_of = F.when(cond, F.array(*names)) if table_of is None else table_of.when(cond, F.array(*names))
+    row = F.struct(*[values.get(n, F.lit(None)).cast(ty).alias(n) for n, ty in T.WIDE_FIELDS],
+                   table_of.alias("_tables"), t.alias("_type"))
+
+    def complete(e):
+        check = None
+        for s in sensors:
+            need = ["deviceid", "recorded" if s.dated_by_record else "date"] + [
+                f.column for f in s.fields if f.column != "date"]
+            ok = reduce(lambda a, b: a & b, [e[c].isNotNull() for c in need])
+            cond = e["_type"] == F.lit(s.type_name)
+            check = F.when(cond, ok) if check is None else check.when(cond, ok)
+        return F.coalesce(check, F.lit(False))
+
+    typed = readings.where(t.isin(*[s.type_name for s in sensors]))
+    flat = typed.select(F.inline(F.filter(F.array(row), complete)))
+    return flat.select(*[n for n, _ in T.WIDE_FIELDS], F.explode("_tables").alias("table"))
+
+
 def route_batch(batch: DataFrame, batch_id: int, root: str, namespace: str = T.NAMESPACE,
                 sensors: tuple[Sensor, ...] = SENSORS, current: bool = True) -> None:
-    """Parse one micro-batch once and upsert every sensor table from it."""
-    readings = I.with_type(I.explode_readings(I.filter_valid_keys(spread(batch)))).persist()
-    try:
-        for s in sensors:
-            T.write_batch(I.extract(readings, s), root, s.table, batch_id, namespace)
-        if current and BATTERY in sensors:
-            T.write_batch(current_values(I.extract(readings, BATTERY)), root,
-                          "batterycurrent", batch_id, namespace)
-    finally:
-        readings.unpersist()
+    """Parse one micro-batch once and upsert every sensor table from it in one write."""
+    readings = I.with_type(I.explode_readings(I.filter_valid_keys(spread(batch))))
+    T.write_wide(route_rows(readings, sensors, current), root, batch_id, namespace)
 
 
 def route_sensors(spark: SparkSession, source: Topic, root: str, checkpoint: str,
@@ -53,13 +96,7 @@ def route_sensors(spark: SparkSession, source: Topic, root: str, checkpoint: str
 def table_counts(spark: SparkSession, root: str, tables=T.ROUTED_TABLES,
                  namespace: str = T.NAMESPACE) -> DataFrame:
     """(table_name, rows, devices) of each stored table as resolved on read."""
-    parts = [T.read_resolved(spark, root, t, namespace)
-             .agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                  F.count_distinct("deviceid").alias("devices")) for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return T.stored_counts(spark, root, tables, namespace)
 
 
 def backfill_sensor(spark: SparkSession, source: Topic, type_name: str, root: str,
