@@ -139,3 +139,17 @@ FROM types LEFT JOIN ok ON ok.type = types.sensortype GROUP BY 1
 
 
 REPLAY_ARCHIVE_TO_TABLES_SQL = _replay_sql()
+
+
+def write_repaired_archive(spark: SparkSession, files: DataFrame, out_root: str) -> DataFrame:
+    """Write each legacy dump's blocks as ``<path>.json`` below ``out_root``;
+    returns (path, chars) of the files written."""
+    from ..sinks.archive import repaired_files, write_files
+    return write_files(repaired_files(A.repair_legacy_archive(files)), out_root)
+
+
+def write_keyed_lines(spark: SparkSession, files: DataFrame, out_root: str) -> DataFrame:
+    """Write each backup file's entries as ``key;json`` lines to a ``.data``
+    file below ``out_root``; returns (path, chars) of the files written."""
+    from ..sinks.archive import keyed_line_files, write_files
+    return write_files(keyed_line_files(keyed_lines_from_backups(files)), out_root)

@@ -251,3 +251,18 @@ def forward_messages(spark: SparkSession, source: Topic, endpoint: str, user: st
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: forward_batch(df, bid, endpoint, user, password, counts, sender)))
     return run(with_trigger(w, interval, once), once)
+
+
+def count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    (batch.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.count(F.lit(1)).alias("records"),
+               F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+     .write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}"))
+
+
+def batch_counts_stream(spark: SparkSession, source: Topic, out: str, checkpoint: str,
+                        start: str = "latest", interval: str = ARCHIVE_INTERVAL, once: bool = False):
+    """Report the number of records of each micro-batch as it completes."""
+    stream = read_stream(spark, source, start)
+    w = (stream.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda df, bid: count_batch(df, bid, out)))
+    return run(with_trigger(w, interval, once), once)
