@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .speed import forecast_trend
+from .speed import forecast_trend, trend_rows, trend_stats
 
 # Blend weights of the batch forecast and the speed-layer reading.
 BATCH_WEIGHT = 0.4
@@ -62,16 +62,19 @@ def blend_forecasts(latest: DataFrame, recent: DataFrame,
 
 def combined_forecast(latest: DataFrame, recent: DataFrame) -> DataFrame:
     """(deviceid, t, source, value): the blend where both layers know a device,
-    else the batch forecast or the speed-layer trend."""
-    cov = device_coverage(latest, recent)
-    both = cov.where(F.col("coverage") == "both").select("deviceid")
-    batch_only = cov.where(F.col("coverage") == "batch only").select("deviceid")
-    speed_only = cov.where(F.col("coverage") == "speed only").select("deviceid")
-    blended = (blend_forecasts(latest.join(both, "deviceid", "left_semi"), recent)
+    else the batch forecast or the speed-layer trend.
+
+    One full outer join of the per-device batch forecast with the per-device
+    trend statistics decides the layer; the blend's equi-join on (deviceid,
+    second) only pairs devices present in both layers, so it needs no filter.
+    """
+    stats = trend_stats(recent)
+    per_device = latest.select("deviceid", "timestamp", "values").join(stats, "deviceid", "full_outer")
+    blended = (blend_forecasts(latest, recent)
                .select("deviceid", "t", F.lit("both").alias("source"), "value"))
-    batch = (expand_forecasts(latest.join(batch_only, "deviceid", "left_semi"))
+    batch = (expand_forecasts(per_device.where(F.col("n").isNull()))
              .select("deviceid", "t", F.lit("batch").alias("source"), "value"))
-    speed = (forecast_trend(recent.join(speed_only, "deviceid", "left_semi"))
+    speed = (trend_rows(per_device.where(F.col("timestamp").isNull()))
              .select("deviceid", "t", F.lit("speed").alias("source"), "value"))
     return blended.unionByName(batch).unionByName(speed)
 

@@ -34,7 +34,8 @@ def with_positions(recent: DataFrame) -> DataFrame:
                      F.date_trunc("minute", "timestamp"), name="x")
 
 
-def _trend_stats(recent: DataFrame) -> DataFrame:
+def trend_stats(recent: DataFrame) -> DataFrame:
+    """Per device: n, slope, intercept, centred sums, mean position, last ms."""
     p = with_positions(recent)
     x, y = F.col("x").cast("double"), F.col("z")
     return p.groupBy("deviceid").agg(
@@ -48,7 +49,7 @@ def _trend_stats(recent: DataFrame) -> DataFrame:
 
 def fit_trend(recent: DataFrame) -> DataFrame:
     """(deviceid, n, slope, intercept) for devices with at least two readings."""
-    return _trend_stats(recent).where(F.col("n") >= 2).select("deviceid", "n", "slope", "intercept")
+    return trend_stats(recent).where(F.col("n") >= 2).select("deviceid", "n", "slope", "intercept")
 
 
 def trend_diagnostics(recent: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def trend_diagnostics(recent: DataFrame) -> DataFrame:
     RSS = max(0, Syy - Sxy²/Sxx); r2 = 1 - RSS/Syy (NULL when Syy = 0);
     s² = RSS/(n-2); the standard errors are NULL when n = 2.
     """
-    st = _trend_stats(recent).where(F.col("n") >= 2)
+    st = trend_stats(recent).where(F.col("n") >= 2)
     n = F.col("n").cast("double")
     rss = F.greatest(F.lit(0.0), F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"))
     s2 = F.when(F.col("n") > 2, F.col("_rss") / (n - 2))
@@ -76,9 +77,9 @@ def trend_diagnostics(recent: DataFrame) -> DataFrame:
     return out.select("deviceid", "r2", "slope_se", "intercept_se", summary.alias("summary"))
 
 
-def forecast_trend(recent: DataFrame, horizon: int = TREND_HORIZON) -> DataFrame:
-    """(deviceid, step, t, value): intercept + slope*(n + h) at last ms + h seconds."""
-    st = _trend_stats(recent).where(F.col("n") >= 2)
+def trend_rows(stats: DataFrame, horizon: int = TREND_HORIZON) -> DataFrame:
+    """(deviceid, step, t, value) from trend statistics of devices with n >= 2."""
+    st = stats.where(F.col("n") >= 2)
     h = F.col("step")
     return (st.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
             .select("deviceid", h.cast("int").alias("step"),
@@ -86,6 +87,11 @@ def forecast_trend(recent: DataFrame, horizon: int = TREND_HORIZON) -> DataFrame
                     (F.col("intercept") + F.col("slope") * (F.col("n") + h)).alias("value")))
 
 
+def forecast_trend(recent: DataFrame, horizon: int = TREND_HORIZON) -> DataFrame:
+    """(deviceid, step, t, value): intercept + slope*(n + h) at last ms + h seconds."""
+    return trend_rows(trend_stats(recent), horizon)
+
+
 def pack_recent_series(recent: DataFrame) -> DataFrame:
     """(timestamp, deviceid, values): earliest ms and z values in arrival order.
 
