@@ -82,7 +82,8 @@ def test_field_rules_of_every_sensor(spark):
     for s in SENSORS:
         rows = [(s.type_name, VALID[s.type_name], True)] + [(s.type_name, b, False) for b in BROKEN[s.type_name]]
         df = spark.createDataFrame(rows, "t string, v string, ok boolean")
-        got = df.select("ok", I.passes_rules(s, F.parse_json("v")).alias("pass")).collect()
+        parsed = df.select("ok", F.parse_json("v").alias("r"))
+        got = parsed.select("ok", I.passes_rules(s, "r").alias("pass")).collect()
         assert [r.ok for r in got] == [r["pass"] for r in got], s.type_name
 
 

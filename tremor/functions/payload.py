@@ -47,29 +47,46 @@ def payload_items(doc: Column) -> Column:
     return F.when(arr.isNotNull(), arr).when(is_object(doc), F.array(doc))
 
 
-def _leaf(reading: Column, path: str) -> tuple[Column, Column]:
-    leaf = F.try_variant_get(reading, path, "variant")
-    return leaf, F.schema_of_variant(leaf)
+def _kind(reading: str, path: str) -> str:
+    return f"schema_of_variant(try_variant_get({reading}, '{path}', 'variant'))"
 
 
-def number_at(reading: Column, path: str) -> Column:
-    """A JSON number at path as double; NULL for text, booleans, null, objects."""
-    leaf, kind = _leaf(reading, path)
-    ok = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
-    return F.when(ok, F.try_variant_get(leaf, "$", "double"))
+def number_sql(reading: str, path: str) -> str:
+    """SQL: a JSON number at path as double; NULL for text, booleans, null, objects.
+
+    ``reading`` is a column name or SQL expression holding a VARIANT.
+    """
+    k = _kind(reading, path)
+    kinds = ", ".join(f"'{x}'" for x in _NUMBER_KINDS)
+    return (f"CASE WHEN {k} IN ({kinds}) OR startswith({k}, 'DECIMAL') "
+            f"THEN try_variant_get({reading}, '{path}', 'double') END")
+
+
+def text_sql(reading: str, path: str) -> str:
+    """SQL: a non-null JSON scalar at path as its text; NULL for null and containers."""
+    k = _kind(reading, path)
+    return (f"CASE WHEN {k} <> 'VOID' AND NOT startswith({k}, 'OBJECT') "
+            f"AND NOT startswith({k}, 'ARRAY') THEN try_variant_get({reading}, '{path}', 'string') END")
+
+
+def string_sql(reading: str, path: str) -> str:
+    """SQL: a JSON string at path; NULL for any other kind."""
+    return (f"CASE WHEN {_kind(reading, path)} = 'STRING' "
+            f"THEN try_variant_get({reading}, '{path}', 'string') END")
+
+
+# The accessors are built as SQL text and handed to Spark in one call each:
+# the same expressions, without thousands of client round trips per query.
+def number_at(reading: str, path: str) -> Column:
+    return F.expr(number_sql(reading, path))
 
 
-def text_at(reading: Column, path: str) -> Column:
-    """A non-null JSON scalar at path as its text; NULL for null and containers."""
-    leaf, kind = _leaf(reading, path)
-    ok = (kind != "VOID") & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
-    return F.when(ok, F.try_variant_get(leaf, "$", "string"))
+def text_at(reading: str, path: str) -> Column:
+    return F.expr(text_sql(reading, path))
 
 
-def string_at(reading: Column, path: str) -> Column:
-    """A JSON string at path; NULL for any other kind."""
-    leaf, kind = _leaf(reading, path)
-    return F.when(kind == "STRING", F.try_variant_get(leaf, "$", "string"))
+def string_at(reading: str, path: str) -> Column:
+    return F.expr(string_sql(reading, path))
 
 
 def json_string(text: Column) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import is_valid_key
-from ..functions.payload import (compact_json, number_at, parse_document,
-                                 payload_items, string_at, text_at)
+from ..functions.payload import (compact_json, number_sql, parse_document,
+                                 payload_items, string_sql, text_sql)
 from .sensors import SENSORS, Sensor, sensor as sensor_by_type
 
 RECORD = ["partition", "offset"]
@@ -43,9 +43,13 @@ def explode_readings(messages: DataFrame, *carry: str) -> DataFrame:
     return docs.select(*carry, F.posexplode(payload_items(F.col("_doc"))).alias("pos", "reading"))
 
 
-def reading_type(reading: Column | None = None) -> Column:
-    """The reading's ``type`` member when it is a JSON string, else NULL."""
-    return string_at(reading if reading is not None else F.col("reading"), "$.type")
+def type_sql(reading: str = "reading") -> str:
+    """SQL: the reading's ``type`` member when it is a JSON string, else NULL."""
+    return string_sql(reading, "$.type")
+
+
+def reading_type(reading: str = "reading") -> Column:
+    return F.expr(type_sql(reading))
 
 
 def with_type(readings: DataFrame) -> DataFrame:
@@ -59,30 +63,32 @@ def filter_sensor_type(readings: DataFrame, type_name: str) -> DataFrame:
     return readings.where(reading_type() == F.lit(type_name))
 
 
-def _getter(kind: str):
-    return number_at if kind == "number" else text_at
+def field_sql(f, reading: str = "reading") -> str:
+    return (number_sql if f.kind == "number" else text_sql)(reading, f.path)
+
+
+def field_columns(sensor: Sensor, reading: str = "reading") -> list[Column]:
+    return [F.expr(field_sql(f, reading)).alias(f.column) for f in sensor.fields]
 
 
-def field_columns(sensor: Sensor, reading: Column | None = None) -> list[Column]:
-    r = reading if reading is not None else F.col("reading")
-    return [_getter(f.kind)(r, f.path).alias(f.column) for f in sensor.fields]
+def rules_sql(sensor: Sensor, reading: str = "reading") -> str:
+    """SQL: every required field of the sensor is present and well typed."""
+    return " AND ".join(f"({field_sql(f, reading)}) IS NOT NULL" for f in sensor.fields)
 
 
-def passes_rules(sensor: Sensor, reading: Column | None = None) -> Column:
-    """True when every required field of the sensor is present and well typed."""
-    r = reading if reading is not None else F.col("reading")
-    checks = [_getter(f.kind)(r, f.path).isNotNull() for f in sensor.fields]
-    return reduce(lambda a, b: a & b, checks)
+def passes_rules(sensor: Sensor, reading: str = "reading") -> Column:
+    return F.expr(rules_sql(sensor, reading))
 
 
-def passes_own_rules(type_col: Column, reading: Column | None = None) -> Column:
-    """Field rules of the reading's own type; NULL for unknown types."""
-    expr = None
-    for s in SENSORS:
-        cond = type_col == F.lit(s.type_name)
-        expr = (F.when(cond, passes_rules(s, reading)) if expr is None
-                else expr.when(cond, passes_rules(s, reading)))
-    return expr
+def own_rules_sql(type_expr: str, reading: str = "reading") -> str:
+    """SQL: field rules of the reading's own type; NULL for unknown types."""
+    branches = " ".join(f"WHEN {type_expr} = '{s.type_name}' THEN ({rules_sql(s, reading)})"
+                        for s in SENSORS)
+    return f"CASE {branches} END"
+
+
+def passes_own_rules(type_expr: str | None = None, reading: str = "reading") -> Column:
+    return F.expr(own_rules_sql(type_expr or type_sql(reading), reading))
 
 
 def extract(readings: DataFrame, sensor: Sensor | str) -> DataFrame:
@@ -132,14 +138,13 @@ def rejected_readings(messages: DataFrame) -> DataFrame:
     staged = staged.select(*RECORD, "key", "_valid",
                            F.col("_items").isNull().alias("_unreadable"),
                            F.posexplode_outer("_items").alias("pos", "reading"))
-    t = reading_type()
-    names = [s.type_name for s in SENSORS]
-    reason = (F.when(~F.col("_valid"), "bad key")
-              .when(F.col("_unreadable"), "unreadable payload")
-              .when(F.col("pos").isNull(), None)
-              .when(t.isNull(), "no type")
-              .when(~t.isin(*names), "unknown type")
-              .when(~passes_own_rules(t), "bad fields"))
+    t = type_sql()
+    names = ", ".join(f"'{s.type_name}'" for s in SENSORS)
+    reason = F.expr(
+        "CASE WHEN NOT _valid THEN 'bad key' WHEN _unreadable THEN 'unreadable payload' "
+        f"WHEN pos IS NULL THEN NULL WHEN ({t}) IS NULL THEN 'no type' "
+        f"WHEN ({t}) NOT IN ({names}) THEN 'unknown type' "
+        f"WHEN NOT ({own_rules_sql(t)}) THEN 'bad fields' END")
     out = staged.select(*RECORD, F.when(F.col("_valid") & ~F.col("_unreadable"),
                                         F.col("pos")).alias("pos"),
                         "key", reason.alias("reason"))
@@ -154,9 +159,9 @@ def type_label(type_col: Column) -> Column:
 def ingest_quality_report(messages: DataFrame) -> DataFrame:
     """Per sensor type label: readings, valid, invalid and distinct devices."""
     r = explode_readings(filter_valid_keys(messages), "partition", "offset", "key")
-    t = reading_type()
-    labelled = r.select(*ARRIVAL, "key", type_label(t).alias("type_label"),
-                        F.coalesce(passes_own_rules(t), F.lit(False)).alias("ok"))
+    t = type_sql()
+    labelled = r.select(*ARRIVAL, "key", type_label(F.expr(t)).alias("type_label"),
+                        F.expr(f"coalesce({own_rules_sql(t)}, false)").alias("ok"))
     labelled = labelled.dropDuplicates(ARRIVAL)
     return (labelled.groupBy("type_label")
             .agg(F.count(F.lit(1)).alias("readings"),

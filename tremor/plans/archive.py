@@ -51,8 +51,8 @@ def replay_counts(messages: DataFrame) -> DataFrame:
     """(sensortype, readings, devices): readings passing their type's rules per
     type, zero rows included; every occurrence counts."""
     r = I.explode_readings(messages.where(is_valid_key(F.col("key"))), "key")
-    t = I.reading_type()
-    ok = r.select("key", t.alias("sensortype"), I.passes_own_rules(t).alias("ok")).where("ok")
+    ok = r.select("key", I.reading_type().alias("sensortype"),
+                  I.passes_own_rules().alias("ok")).where("ok")
     counts = ok.groupBy("sensortype").agg(F.count(F.lit(1)).alias("readings"),
                                           F.count_distinct("key").alias("devices"))
     spark = messages.sparkSession

@@ -108,7 +108,7 @@ def read_json_documents(files: DataFrame, type_name: str = "Accelerometer") -> D
     docs = files.where(F.col("path").startswith(CAPTURE_PREFIX)).select(
         "path", parse_document(F.col("content")).alias("_doc"))
     r = docs.select("path", F.posexplode(payload_items(F.col("_doc"))).alias("pos", "_r"))
-    return (r.where(string_at(F.col("_r"), "$.type") == F.lit(type_name))
+    return (r.where(string_at("_r", "$.type") == F.lit(type_name))
             .select("path", F.col("pos").cast("int").alias("pos"),
                     compact_json(F.col("_r")).alias("reading")))
 

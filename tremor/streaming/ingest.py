@@ -39,7 +39,7 @@ def route_rows(readings: DataFrame, sensors: tuple[Sensor, ...] = SENSORS,
     current-value table, resolved to the last arrival per device on read.
     """
     t = F.col("type")
-    r = F.col("reading")
+    r = "reading"
     values = {"deviceid": F.col("key"), "partition": F.col("partition"),
               "offset": F.col("offset"), "pos": F.col("pos")}
     dated = [s.type_name for s in sensors if s.dated_by_record]
