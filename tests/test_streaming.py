@@ -76,3 +76,20 @@ def test_buffer_state_keeps_last_two_minutes(spark, scratch_dir):
     want = V.recent_readings(feed, as_of_ms=newest).select("partition", "offset", "deviceid", "ms", "z")
     got = SS.current_buffer(spark, f"{scratch_dir}/buf")
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_resume_only_start_needs_a_checkpoint(spark, scratch_dir):
+    import pytest
+    src = os.path.join(data_dir("sf0.001"), "sensor_messages.parquet")
+    split_table(src, f"{scratch_dir}/in", 2)
+    topic = _topic(f"{scratch_dir}/in")
+    with pytest.raises(RuntimeError):
+        SI.read_messages(spark, topic, f"{scratch_dir}/out", f"{scratch_dir}/cp", start="none", once=True)
+    SI.read_messages(spark, topic, f"{scratch_dir}/out", f"{scratch_dir}/cp", start="earliest", once=True)
+    first = SI.landed_messages(spark, f"{scratch_dir}/out", MESSAGES_SCHEMA).count()
+    split_table(src, f"{scratch_dir}/more", 1)
+    os.rename(f"{scratch_dir}/more/part-000.parquet", f"{scratch_dir}/in/part-500.parquet")
+    SI.read_messages(spark, topic, f"{scratch_dir}/out", f"{scratch_dir}/cp", start="none", once=True)
+    landed = spark.read.parquet(f"{scratch_dir}/out")
+    assert landed.count() == 2 * spark.read.parquet(src).count()
+    assert SI.landed_messages(spark, f"{scratch_dir}/out", MESSAGES_SCHEMA).count() == first
