@@ -9,7 +9,7 @@ from ..functions.keys import is_valid_key
 from ..operators import ingest as I
 from ..operators.sensors import SENSORS
 from ..sources import archives as A
-from ..sources.tables import read_spread, read_table
+from ..sources.tables import read_spread
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import ingest as I
 from ..operators import series as S
 from ..operators.sensors import sensor
-from ..sources.tables import read_spread, read_table
+from ..sources.tables import read_spread
 
 MESSAGES = "sensor_messages"
 

@@ -12,7 +12,6 @@ from ..functions.payload import number_at, text_at
 from ..operators import ingest as I
 from ..operators.sensors import BATTERY, GYRO, SENSORS, Sensor, sensor as sensor_by_type
 from ..operators.stats import message_totals
-from ..operators.tables import current_values
 from ..sinks import tables as T
 from ..sinks.archive import archive_entries, write_archive_batch
 from ..sinks.http import Sender, forward_requests, send_all, urllib_sender
