@@ -93,3 +93,11 @@ def test_arima_matches_numpy_on_gappy_series(spark):
     css = A.fit_arima_css(obs).first()
     assert math.isclose(css.phi, phi, rel_tol=1e-6) and math.isclose(css.c, c, rel_tol=1e-6, abs_tol=1e-9)
     assert math.isclose(css.sse, float(np.sum((y - c - phi * x) ** 2)), rel_tol=1e-6)
+
+
+def test_forecasts_can_be_anchored_per_device(spark):
+    obs = obs_frame(spark, {"early": [0, 10, 16, 20, 23, None, None, None], "late": [1, 2, 4, 7, 11, 16, 22, 29]})
+    glob = {r.deviceid: r.timestamp for r in A.forecast_arima(obs).collect()}
+    own = {r.deviceid: r.timestamp for r in A.forecast_arima(obs, anchor="device").collect()}
+    assert glob["early"] == glob["late"] == own["late"]
+    assert own["early"] == own["late"] - 3000

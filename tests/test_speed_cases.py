@@ -95,3 +95,10 @@ def test_throughput_blocks(spark):
     assert got == [(2, 20.0, 2.0, "20", "2.00"), (4, 4.0, 0.4, "4", "0.40")]
     hist = {(r.metric, r.value): r["count"] for r in T.throughput_histogram(T.ingest_throughput(df, every=2)).collect()}
     assert hist == {("msgs_per_s", 20): 1, ("msgs_per_s", 4): 1, ("kb_per_s", 2): 1, ("kb_per_s", 0): 1}
+
+
+def test_expansion_can_start_one_second_later(spark):
+    latest = B.latest_forecasts(load_forecast_feed(messages(spark, [("a", "1000 ; a ; 10 ; 20")])))
+    first = [r.t for r in B.expand_forecasts(latest).orderBy("step").collect()]
+    later = [r.t for r in B.expand_forecasts(latest, first_step=1).orderBy("step").collect()]
+    assert [(b - a).total_seconds() for a, b in zip(first, later)] == [1.0, 1.0]

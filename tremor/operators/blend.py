@@ -23,11 +23,17 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
             .select("_b.timestamp", "deviceid", "_b.values", "_b.partition", "_b.offset"))
 
 
-def expand_forecasts(latest: DataFrame) -> DataFrame:
-    """(deviceid, step, t, value): value i (from 0) at forecast ms + 1000*i."""
+def expand_forecasts(latest: DataFrame, first_step: int = 0) -> DataFrame:
+    """(deviceid, step, t, value): value i (from 0) at forecast ms + 1000*(i + first_step).
+
+    With the default the first value falls on the forecast timestamp itself;
+    ``first_step=1`` puts it one second later, where a forecast of the next
+    seconds belongs.
+    """
     return (latest.select("deviceid", "timestamp", F.posexplode("values").alias("step", "value"))
             .select("deviceid", F.col("step").cast("int").alias("step"),
-                    F.timestamp_millis(F.col("timestamp") + F.lit(1000) * F.col("step")).alias("t"),
+                    F.timestamp_millis(F.col("timestamp")
+                                       + F.lit(1000) * (F.col("step") + F.lit(first_step))).alias("t"),
                     "value"))
 
 

@@ -131,12 +131,15 @@ def track_current(spark: SparkSession, source: Topic, type_name: str, root: str,
     return run(with_trigger(w, interval, once), once)
 
 
-def feed_candidates(rows: DataFrame, window: str = FEED_BATCH, take: int = FEED_TAKE) -> DataFrame:
+def feed_candidates(rows: DataFrame, window: str = FEED_BATCH, take: int | None = FEED_TAKE) -> DataFrame:
     """Per tumbling window of record time, the ``take`` readings with the smallest
-    arrival. Ranked first inside (window, topic partition) and then among those
-    candidates, so no window is sorted whole in one task."""
+    arrival (all of them when ``take`` is None). Ranked first inside (window,
+    topic partition) and then among those candidates, so no window is sorted
+    whole in one task."""
     from pyspark.sql import Window
     r = rows.withColumn("batch_start", F.window("date", window)["start"])
+    if take is None:
+        return r
     first = Window.partitionBy("batch_start", "partition").orderBy("offset", "pos")
     cand = r.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= take).drop("_r")
     final = Window.partitionBy("batch_start").orderBy(*I.ARRIVAL)
