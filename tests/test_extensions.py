@@ -80,3 +80,27 @@ def test_repaired_and_keyed_line_files_read_back(spark, scratch_dir):
                                                                      ("devB", '[{"x":2},{"x":3}]')]
     lines = sorted((r.key, r.value) for r in A.read_keyed_lines(back).collect())
     assert lines == [("a", '{"x":1}'), ("b", 'c;[1,2]')]
+
+
+def test_publish_forecasts_and_feed_lines(spark, scratch_dir):
+    from tremor.sinks.topics import accelerometer_feed_lines, write_topic
+    from tremor.sources.feeds import load_accelerometer_feed, load_forecast_feed
+
+    d = data_dir("sf0.01")
+    n = history.publish_batch_forecast(spark, d, scratch_dir, batch_id=3)
+    published = spark.read.parquet(f"{scratch_dir}/data-analytics")
+    assert published.count() == n
+    back = load_forecast_feed(published.selectExpr(
+        "key", "value", "topic", "0 AS partition", "CAST(0 AS BIGINT) AS offset",
+        "current_timestamp() AS timestamp"))
+    forecasts = {r.deviceid: r["values"] for r in history.batch_forecast(spark, d).collect()}
+    for r in back.collect():
+        assert r.valid and np.allclose(r["values"], forecasts[r.deviceid], rtol=1e-12)
+
+    rows = spark.createDataFrame([("dev A", 1.5e-4, -2.0, 0.25)], "deviceid string, x double, y double, z double")
+    rows = rows.selectExpr("deviceid", "timestamp_millis(1773475200123) AS date", "x", "y", "z")
+    write_topic(accelerometer_feed_lines(rows), scratch_dir, "sensor-reading-accelerometer", 0)
+    feed = spark.read.parquet(f"{scratch_dir}/sensor-reading-accelerometer").selectExpr(
+        "key", "value", "topic", "0 AS partition", "CAST(0 AS BIGINT) AS offset", "current_timestamp() AS timestamp")
+    r = load_accelerometer_feed(feed).first()
+    assert (r.valid, r.ms, r.deviceid, r.x, r.y, r.z) == (True, 1773475200123, "dev A", 1.5e-4, -2.0, 0.25)

@@ -33,10 +33,6 @@ def is_object(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
 
 
-def is_array(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$", "array<variant>").isNotNull()
-
-
 def payload_items(doc: Column) -> Column:
     """Readings of a document: [obj] for an object, the elements of an array.
 
