@@ -105,3 +105,11 @@ def test_rejects_have_reasons(spark):
     r = {(x.offset, x.pos): x.reason for x in I.rejected_readings(m).collect()}
     assert r == {(0, None): "bad key", (1, None): "unreadable payload", (2, 1): "no type",
                  (2, 2): "unknown type", (2, 3): "bad fields"}
+
+
+def test_record_dated_sensors_can_keep_the_payload_date(spark):
+    m = messages(spark, [("d", '{"type":"Barometer","relativeAltitude":1,"pressure":2,"date":"t1"}'),
+                         ("d", '{"type":"Barometer","relativeAltitude":1,"pressure":2}')])
+    r = I.explode_readings(m)
+    assert I.extract(r, "Barometer").count() == 2
+    assert [x.date for x in I.extract(r, "Barometer", time="payload").collect()] == ["t1"]

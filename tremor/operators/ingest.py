@@ -91,19 +91,23 @@ def passes_own_rules(type_expr: str | None = None, reading: str = "reading") ->
     return F.expr(own_rules_sql(type_expr or type_sql(reading), reading))
 
 
-def extract(readings: DataFrame, sensor: Sensor | str) -> DataFrame:
+def extract(readings: DataFrame, sensor: Sensor | str, time: str = "record") -> DataFrame:
     """Typed rows of one sensor: deviceid, date, fields..., partition, offset, pos.
 
     A reading with a missing or wrongly typed field is dropped whole; the
-    other readings of its message are unaffected. Record-dated sensors take
-    the message timestamp as date.
+    other readings of its message are unaffected. Record-dated sensors
+    (accelerometer, barometer) take the message timestamp as date, which is
+    replayable; ``time="payload"`` keeps their payload date text instead and
+    then requires it.
     """
     s = sensor_by_type(sensor) if isinstance(sensor, str) else sensor
+    if time not in ("record", "payload"):
+        raise ValueError(f"time must be 'record' or 'payload', not {time!r}")
     typed = filter_sensor_type(readings, s.type_name)
-    date = (F.col("timestamp") if s.dated_by_record else None)
     cols = [F.col("key").alias("deviceid")]
-    if date is not None:
-        cols.append(date.alias("date"))
+    if s.dated_by_record:
+        cols.append(F.col("timestamp").alias("date") if time == "record"
+                    else F.expr(text_sql("reading", "$.date")).alias("date"))
     cols += field_columns(s)
     out = typed.select(*cols, *ARRIVAL)
     return out.where(reduce(lambda a, b: a & b,
