@@ -17,18 +17,22 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restore_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed entries of the JSON backup files; files that do not parse are reported once."""
     return A.restore_archive(_files(spark, tables_dir))
 
 
 def repair_legacy_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed payload blocks recovered from legacy 'key: [ ... ]' dumps."""
     return A.repair_legacy_archive(_files(spark, tables_dir))
 
 
 def read_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed messages from captured 'key;json' .data files."""
     return A.read_keyed_lines(_files(spark, tables_dir))
 
 
 def read_json_documents(spark: SparkSession, tables_dir: str, type_name: str = "Accelerometer") -> DataFrame:
+    """Readings of one sensor type from captured payload files."""
     return A.read_json_documents(_files(spark, tables_dir), type_name)
 
 
@@ -39,6 +43,7 @@ def keyed_lines_from_backups(files: DataFrame) -> DataFrame:
 
 
 def export_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each backup entry as a 'key;json' line for reprocessing."""
     return keyed_lines_from_backups(_files(spark, tables_dir))
 
 
@@ -63,6 +68,7 @@ def replay_counts(messages: DataFrame) -> DataFrame:
 
 
 def replay_archive_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings and devices per sensor type restored from backups and key lines."""
     return replay_counts(replay_messages(_files(spark, tables_dir)))
 
 

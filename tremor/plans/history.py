@@ -17,6 +17,7 @@ HISTORY = "accel_history"
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored accelerometer table."""
     return read_table(spark, tables_dir, HISTORY)
 
 
@@ -26,14 +27,17 @@ def second_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_sensor_table(spark: SparkSession, tables_dir: str, device: str | None = None) -> DataFrame:
+    """Every stored accelerometer row, optionally of one device."""
     return scan(history(spark, tables_dir), device)
 
 
 def downsample_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean z per device and calendar second."""
     return S.downsample_mean(history(spark, tables_dir))
 
 
 def time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest whole second over all devices."""
     return S.time_bounds(history(spark, tables_dir))
 
 
@@ -42,22 +46,27 @@ def _obs(spark, tables_dir):
 
 
 def align_to_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device on the shared one-second grid, gaps NULL."""
     return S.align_to_grid(_obs(spark, tables_dir))
 
 
 def interpolate_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grid with inner gaps filled on straight lines."""
     return S.interpolate_linear(_obs(spark, tables_dir))
 
 
 def trim_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's dense series from its first to its last observed second."""
     return S.trim_series(_obs(spark, tables_dir))
 
 
 def fit_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ARIMA(1,1,0) with intercept per device by conditional least squares."""
     return A.fit_arima(_obs(spark, tables_dir))
 
 
 def fit_arima_css(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ARIMA(1,1,0) per device by iterative minimisation of the conditional sum of squares."""
     return A.fit_arima_css(_obs(spark, tables_dir))
 
 
@@ -127,10 +136,12 @@ def forecast_with(spark: SparkSession, tables_dir: str,
 
 
 def forecast_with_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """forecast_with using the forecaster that repeats each device's last value."""
     return forecast_with(spark, tables_dir, last_value_forecaster())
 
 
 def export_second_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-second mean dump as delimited text records with a header record."""
     return second_mean_lines(second_means(spark, tables_dir))
 
 
@@ -207,7 +218,7 @@ TRIM_SERIES_SQL = SECOND_MEANS_SQL + _INTERPOLATED + """
 SELECT deviceid, t, value FROM i WHERE value IS NOT NULL AND NOT isnan(value)
 """
 
-FIT_ARIMA_SQL = SECOND_MEANS_SQL + _INTERPOLATED + """
+_FIT_CTES = _INTERPOLATED + """
 , tr AS (SELECT * FROM i WHERE value IS NOT NULL AND NOT isnan(value))
 , d1 AS (SELECT *, value - lag(value) OVER (PARTITION BY deviceid ORDER BY t) AS d FROM tr)
 , d2 AS (SELECT *, lag(d) OVER (PARTITION BY deviceid ORDER BY t) AS dp FROM d1)
@@ -218,20 +229,21 @@ FIT_ARIMA_SQL = SECOND_MEANS_SQL + _INTERPOLATED + """
          arg_max(value, t) AS last_value, arg_max(d, t) AS last_diff
   FROM d2 GROUP BY 1)
 , f AS (SELECT *, coalesce(n_pairs >= 3 AND sxx > 1e-20 * sxx_plain, false) AS fitted FROM agg)
-SELECT deviceid, n_pairs, CASE WHEN fitted THEN c END AS c, CASE WHEN fitted THEN phi END AS phi,
-       last_value, last_diff, fitted
-FROM f
+, fit AS (
+  SELECT deviceid, n_pairs, CASE WHEN fitted THEN c END AS c, CASE WHEN fitted THEN phi END AS phi,
+         last_value, last_diff, fitted
+  FROM f)
 """
 
+FIT_ARIMA_SQL = SECOND_MEANS_SQL + _FIT_CTES + "SELECT * FROM fit"
+
 SCAN_SENSOR_TABLE_SQL = """
 SELECT deviceid, date, x, y, z, arrival_partition AS partition, arrival_offset AS "offset",
        arrival_pos AS pos
 FROM accel_history
 """
 
-_FIT = FIT_ARIMA_SQL.replace("SELECT deviceid, n_pairs, CASE WHEN fitted THEN c END AS c", ", fit AS (SELECT deviceid, n_pairs, CASE WHEN fitted THEN c END AS c", 1) + ")"
-
-BATCH_FORECAST_SQL = _FIT.replace("WITH h AS", "WITH RECURSIVE h AS", 1) + """
+BATCH_FORECAST_SQL = SECOND_MEANS_SQL.replace("WITH", "WITH RECURSIVE", 1) + _FIT_CTES + """
 , rec AS (
   SELECT deviceid, 0 AS h, last_value AS y, last_diff AS d, c, phi, []::DOUBLE[] AS vals
   FROM fit WHERE fitted

@@ -30,15 +30,18 @@ def accelerometer_second_means(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def filter_valid_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records with usable keys, each (partition, offset) once."""
     m = I.once_per_record(_messages(spark, tables_dir).select("partition", "offset", "key", "value"))
     return I.filter_valid_keys(m)
 
 
 def explode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading of every payload as compact JSON, keyed by its arrival."""
     return I.explode_readings_as_text(_messages(spark, tables_dir))
 
 
 def filter_sensor_type(spark: SparkSession, tables_dir: str, type_name: str = "Gyro") -> DataFrame:
+    """Arrivals of the readings of one type (default Gyro)."""
     r = I.explode_readings(I.once_per_record(_messages(spark, tables_dir)),
                            "partition", "offset", "key")
     return I.filter_sensor_type(r, type_name).select(*I.ARRIVAL, "key")
@@ -50,42 +53,52 @@ def extract_sensor(spark: SparkSession, tables_dir: str, type_name: str) -> Data
 
 
 def extract_barometer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed barometer rows dated by their message."""
     return extract_sensor(spark, tables_dir, "Barometer")
 
 
 def extract_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed battery rows with the payload date as text."""
     return extract_sensor(spark, tables_dir, "Battery")
 
 
 def extract_gyro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed gyroscope rows with the payload date as text."""
     return extract_sensor(spark, tables_dir, "Gyro")
 
 
 def extract_magnetometer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed magnetometer rows with the payload date as text."""
     return extract_sensor(spark, tables_dir, "Magnetometer")
 
 
 def extract_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed device-motion rows, attitude fields flattened."""
     return extract_sensor(spark, tables_dir, "DeviceMotion")
 
 
 def extract_microphone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed microphone rows with the payload date as text."""
     return extract_sensor(spark, tables_dir, "Microphone")
 
 
 def extract_light(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed light rows with the payload date as text."""
     return extract_sensor(spark, tables_dir, "Light")
 
 
 def extract_accelerometer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed accelerometer rows dated by their message."""
     return extract_sensor(spark, tables_dir, "Accelerometer")
 
 
 def rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything the ingest drops, with a reason per record or reading."""
     return I.rejected_readings(_messages(spark, tables_dir))
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, valid, invalid and devices per sensor type label."""
     return I.ingest_quality_report(_messages(spark, tables_dir))
 
 
@@ -105,11 +118,13 @@ def upsert_history(spark: SparkSession, tables_dir: str, table: str = "batteryhi
 
 
 def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's gyro history newest first, ranked by its date text."""
     from ..operators.tables import device_history as rank
     return rank(gyro_history(spark, tables_dir))
 
 
 def unify_xyz_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One x/y/z table of accelerometer, gyro and magnetometer readings."""
     from ..operators.tables import unify_xyz_readings as unify
     m = _messages(spark, tables_dir)
     return unify(I.sensor_readings(m, "Accelerometer", dedupe=False),
@@ -118,6 +133,7 @@ def unify_xyz_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records passed on unvalidated, an absent key replaced."""
     from ..sinks.topics import publish_messages as publish
     return publish(I.once_per_record(_messages(spark, tables_dir)))
 
@@ -130,6 +146,7 @@ def forward_messages(spark: SparkSession, tables_dir: str,
 
 
 def batch_counts(spark: SparkSession, tables_dir: str, interval: str = "30 seconds") -> DataFrame:
+    """Records per tumbling batch window of record time."""
     from ..operators.stats import batch_counts as counts
     return counts(_messages(spark, tables_dir), interval)
 
@@ -202,6 +219,7 @@ SELECT partition, "offset", pos, key FROM typed WHERE type = 'Gyro'
 
 
 def extract_sql(type_name: str) -> str:
+    """DuckDB rows of one sensor type, once per arrival."""
     return READINGS_SQL + sensor_rows_sql(type_name)
 
 

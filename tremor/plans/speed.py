@@ -15,66 +15,82 @@ _RECENT = ["partition", "offset", "deviceid", "ms", "z"]
 
 
 def accelerometer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accelerometer feed parsed, with each record's own time."""
     return load_accel(read_table(spark, tables_dir, "accel_feed"))
 
 
 def load_accelerometer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accelerometer feed parsed into typed rows, bad lines marked invalid."""
     return accelerometer_feed(spark, tables_dir).drop("timestamp")
 
 
 def load_forecast_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast feed parsed into forecast rows, bad lines marked invalid."""
     return load_forecasts(read_table(spark, tables_dir, "forecast_feed")).drop("arrived")
 
 
 def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's last arrived forecast."""
     return B.latest_forecasts(load_forecasts(read_table(spark, tables_dir, "forecast_feed")))
 
 
 def recent(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Feed readings of the two minutes before as_of, with their record time."""
     return V.recent_readings(accelerometer_feed(spark, tables_dir), as_of_ms)
 
 
 def latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's last arrived forecast, whatever its timestamp."""
     return latest(spark, tables_dir)
 
 
 def recent_readings(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Feed readings of the two minutes before as_of."""
     return recent(spark, tables_dir, as_of_ms).select(*_RECENT)
 
 
 def fit_trend(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Least-squares line of z on arrival position per device."""
     return V.fit_trend(recent(spark, tables_dir, as_of_ms))
 
 
 def trend_diagnostics(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Goodness of fit and standard errors of each trend line."""
     return V.trend_diagnostics(recent(spark, tables_dir, as_of_ms))
 
 
 def forecast_trend(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Each device's next five seconds from its trend line."""
     return V.forecast_trend(recent(spark, tables_dir, as_of_ms))
 
 
 def pack_recent_series(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Each device's recent z values in arrival order as one row."""
     return V.pack_recent_series(recent(spark, tables_dir, as_of_ms))
 
 
 def expand_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per batch forecast value and second."""
     return B.expand_forecasts(latest(spark, tables_dir))
 
 
 def device_coverage(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Which layers know each device."""
     return B.device_coverage(latest(spark, tables_dir), recent(spark, tables_dir, as_of_ms))
 
 
 def blend_forecasts(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """0.4 batch plus 0.6 speed for values and readings in the same second."""
     return B.blend_forecasts(latest(spark, tables_dir), recent(spark, tables_dir, as_of_ms))
 
 
 def combined_forecast(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Blend where both layers know a device, else whichever layer has it."""
     return B.combined_forecast(latest(spark, tables_dir), recent(spark, tables_dir, as_of_ms))
 
 
 def prediction_overview(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF) -> DataFrame:
+    """Batch forecasts, trend forecasts and recent readings in one result."""
     return B.prediction_overview(latest(spark, tables_dir), recent(spark, tables_dir, as_of_ms))
 
 
@@ -139,6 +155,7 @@ SELECT deviceid, i::INT AS step, make_timestamp((timestamp + 1000 * i) * 1000) A
 
 
 def recent_sql(as_of_ms: int = AS_OF) -> str:
+    """DuckDB recent readings before as_of."""
     return FEED_SQL + f"""
 , recent AS (SELECT partition, "offset", deviceid, ms, z, timestamp FROM feed
              WHERE valid AND ms > {as_of_ms} - 120000)
