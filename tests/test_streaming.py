@@ -93,3 +93,18 @@ def test_resume_only_start_needs_a_checkpoint(spark, scratch_dir):
     landed = spark.read.parquet(f"{scratch_dir}/out")
     assert landed.count() == 2 * spark.read.parquet(src).count()
     assert SI.landed_messages(spark, f"{scratch_dir}/out", MESSAGES_SCHEMA).count() == first
+
+
+def test_latest_start_skips_files_present_at_first_start(spark, scratch_dir):
+    import time
+    src = os.path.join(data_dir("sf0.001"), "sensor_messages.parquet")
+    split_table(src, f"{scratch_dir}/in", 2)
+    topic = _topic(f"{scratch_dir}/in")
+    out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    SI.read_messages(spark, topic, out, cp, start="latest", once=True)
+    assert spark.read.parquet(out).count() == 0 if os.path.exists(out) else True
+    time.sleep(1.1)
+    split_table(src, f"{scratch_dir}/more", 1)
+    os.rename(f"{scratch_dir}/more/part-000.parquet", f"{scratch_dir}/in/part-700.parquet")
+    SI.read_messages(spark, topic, out, cp, start="latest", once=True)
+    assert spark.read.parquet(out).count() == spark.read.parquet(src).count()

@@ -86,7 +86,7 @@ def route_sensors(spark: SparkSession, source: Topic, root: str, checkpoint: str
                   interval: str = ROUTE_INTERVAL, once: bool = False):
     """Main ingest: filter keys, parse once, write eight types to nine tables."""
     T.ensure_sensor_tables(spark, root, namespace, T.ROUTED_TABLES)
-    stream = read_stream(spark, source, start)
+    stream = read_stream(spark, source, start, checkpoint=checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: route_batch(df, bid, root, namespace)))
     return run(with_trigger(w, interval, once), once)
@@ -121,7 +121,8 @@ def track_current(spark: SparkSession, source: Topic, type_name: str, root: str,
     s = sensor_by_type(type_name)
     table = {BATTERY.type_name: "batterycurrent", GYRO.type_name: "gyrocurrent"}[s.type_name]
     T.ensure_sensor_tables(spark, root, namespace, (table,))
-    rows = I.extract(I.explode_readings(I.filter_valid_keys(read_stream(spark, source, start))), s)
+    stream = read_stream(spark, source, start, checkpoint=checkpoint)
+    rows = I.extract(I.explode_readings(I.filter_valid_keys(stream)), s)
     cols = [c for c in rows.columns if c != "deviceid"]
     latest = (rows.groupBy("deviceid")
               .agg(F.max_by(F.struct(*cols), F.struct(*I.ARRIVAL)).alias("_b"))
@@ -169,7 +170,7 @@ def store_and_feed_accelerometer(spark: SparkSession, source: Topic, root: str,
     """Store every accelerometer reading and publish the first 100 of each
     40-second batch as ``ms ; device ; x ; y ; z`` lines keyed by device."""
     T.ensure_sensor_tables(spark, root, namespace, ("accelerometer",))
-    stream = read_stream(spark, source, start, max_records)
+    stream = read_stream(spark, source, start, max_records, checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: store_and_feed_batch(df, bid, root, feed_target, namespace)))
     return run(with_trigger(w, interval, once), once)
@@ -199,7 +200,7 @@ def archive_messages(spark: SparkSession, source: Topic, root: str, index: str,
                      checkpoint: str, start: str = "latest",
                      interval: str = ARCHIVE_INTERVAL, once: bool = False):
     """Back up every raw record, unfiltered, as one JSON array per batch."""
-    stream = read_stream(spark, source, start)
+    stream = read_stream(spark, source, start, checkpoint=checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: archive_batch(df, bid, root, index)))
     return run(with_trigger(w, interval, once), once)
@@ -209,7 +210,7 @@ def message_totals_stream(spark: SparkSession, source: Topic, out: str, checkpoi
                           start: str = "latest", interval: str = CURRENT_INTERVAL,
                           once: bool = False):
     """Running (messages, chars) over every record, in complete mode."""
-    totals = message_totals(read_stream(spark, source, start))
+    totals = message_totals(read_stream(spark, source, start, checkpoint=checkpoint))
     w = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(out)))
     return run(with_trigger(w, interval, once), once)
@@ -222,9 +223,10 @@ def read_messages(spark: SparkSession, source: Topic, out: str, checkpoint: str,
     ``start`` is earliest, latest or none (resume only: fails without a checkpoint).
     """
     if start == "none":
+        # Resuming: the checkpoint alone decides where reading continues.
         require_checkpoint(spark, checkpoint)
-        start = "latest"
-    stream = read_stream(spark, source, start)
+        start = "earliest"
+    stream = read_stream(spark, source, start, checkpoint=checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={bid}")))
     return run(with_trigger(w, interval, once), once)
@@ -249,7 +251,7 @@ def forward_messages(spark: SparkSession, source: Topic, endpoint: str, user: st
                      once: bool = False):
     """POST each valid-key record to ``endpoint/<key>``; count acknowledged
     requests per batch. A failed request fails the batch (at least once)."""
-    stream = read_stream(spark, source, start)
+    stream = read_stream(spark, source, start, checkpoint=checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: forward_batch(df, bid, endpoint, user, password, counts, sender)))
     return run(with_trigger(w, interval, once), once)
@@ -264,7 +266,7 @@ def count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 def batch_counts_stream(spark: SparkSession, source: Topic, out: str, checkpoint: str,
                         start: str = "latest", interval: str = ARCHIVE_INTERVAL, once: bool = False):
     """Report the number of records of each micro-batch as it completes."""
-    stream = read_stream(spark, source, start)
+    stream = read_stream(spark, source, start, checkpoint=checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: count_batch(df, bid, out)))
     return run(with_trigger(w, interval, once), once)

@@ -30,13 +30,42 @@ class Topic:
     files_per_trigger: int = 1
 
 
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _folder_start_cutoff(spark: SparkSession, source: Topic, checkpoint: str) -> int:
+    """Modification time (ms) after which folder files count as new.
+
+    Fixed at the first start and kept in the checkpoint folder, so a restarted
+    query keeps the same starting point: the newest file present at the first
+    start (0 when the folder was empty).
+    """
+    marker = f"{checkpoint.rstrip('/')}/start-after-ms"
+    fs, path = _hadoop(spark, marker)
+    if fs.exists(path):
+        return int(spark.read.text(marker).first()[0])
+    glob_fs, glob = _hadoop(spark, f"{source.folder.rstrip('/')}/{source.pattern or '*'}")
+    found = glob_fs.globStatus(glob) or []
+    cutoff = max([f.getModificationTime() for f in found], default=0)
+    spark.createDataFrame([(str(cutoff),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{marker}.tmp")
+    fs.mkdirs(path.getParent())
+    fs.rename(_hadoop(spark, f"{marker}.tmp")[1], path)
+    return cutoff
+
+
 def read_stream(spark: SparkSession, source: Topic, start: str = "latest",
-                max_records: int = MAX_RECORDS_PER_TRIGGER) -> DataFrame:
+                max_records: int = MAX_RECORDS_PER_TRIGGER,
+                checkpoint: str | None = None) -> DataFrame:
     """A streaming messages DataFrame.
 
     Kafka honours ``start`` (earliest/latest) and caps each trigger at
     ``max_records``; a folder source reads files in order, ``files_per_trigger``
-    at a time (the cap for files).
+    at a time (the cap for files). For a folder, ``latest`` (with the query's
+    ``checkpoint``) skips the files present when the query first started.
     """
     if source.bootstrap:
         df = (spark.readStream.format("kafka")
@@ -50,6 +79,10 @@ def read_stream(spark: SparkSession, source: Topic, start: str = "latest",
     if source.pattern:
         reader = reader.option("pathGlobFilter", source.pattern)
     df = reader.parquet(source.folder)
+    if start == "latest" and checkpoint:
+        cutoff = _folder_start_cutoff(spark, source, checkpoint)
+        df = (df.withColumn("_modified", F.col("_metadata.file_modification_time"))
+              .where(F.unix_millis("_modified") > F.lit(cutoff)).drop("_modified"))
     if "topic" in df.columns and source.topics:
         wanted = [t.strip() for t in source.topics.split(",")]
         df = df.where(F.col("topic").isin(*wanted))
