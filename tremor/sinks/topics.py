@@ -53,9 +53,11 @@ def second_mean_lines(means: DataFrame) -> DataFrame:
     Columns deviceid, second, key, value, z_average; the header has key ''.
     """
     sec = F.col("t")
+    # Date parts of the UTC wall clock, whatever the session time zone.
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), sec.cast("timestamp_ntz"))
     value = join_fields(*[c.cast("string") for c in (
-        F.unix_millis(sec), F.year(sec), F.month(sec), F.dayofmonth(sec), F.hour(sec),
-        F.minute(sec), F.second(sec))], F.col("deviceid"), F.col("value").cast("string"))
+        F.unix_millis(sec), F.year(utc), F.month(utc), F.dayofmonth(utc), F.hour(utc),
+        F.minute(utc), F.second(utc))], F.col("deviceid"), F.col("value").cast("string"))
     rows = means.select("deviceid", sec.alias("second"), F.col("deviceid").alias("key"),
                         value.alias("value"), F.col("value").alias("z_average"))
     header = means.sparkSession.range(1).select(
