@@ -173,3 +173,32 @@ def ingest_quality_report(messages: DataFrame) -> DataFrame:
                  F.count_distinct("key").alias("devices"))
             .select("type_label", "readings", "valid",
                     (F.col("readings") - F.col("valid")).alias("invalid"), "devices"))
+
+
+# Payload dates are ISO local times with an offset, e.g. 2026-03-14T09:47:03.519+01:00.
+PAYLOAD_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+# A message whose newest reading is older than this was uploaded offline.
+OFFLINE_AFTER_MS = 3_600_000
+
+
+def upload_delays(messages: DataFrame, offline_after_ms: int = OFFLINE_AFTER_MS) -> DataFrame:
+    """Per device: how long readings wait between being taken and being sent.
+
+    A message's delay is its record time minus the newest payload date among
+    its readings (readings without a readable date are skipped). Output:
+    deviceid, messages (with a dated reading), mean_delay_s, max_delay_s and
+    offline_uploads (messages delayed more than ``offline_after_ms``).
+    Aggregated per message first, then per device, both partial aggregates.
+    """
+    r = explode_readings(once_per_record(filter_valid_keys(messages)))
+    taken = F.try_to_timestamp(F.expr(text_sql("reading", "$.date")), F.lit(PAYLOAD_DATE_FORMAT))
+    per_msg = (r.select(*RECORD, "key", "timestamp", taken.alias("_taken"))
+               .where(F.col("_taken").isNotNull())
+               .groupBy(*RECORD, "key", "timestamp").agg(F.max("_taken").alias("_newest")))
+    delay = (F.unix_millis("timestamp") - F.unix_millis("_newest")).alias("_delay")
+    return (per_msg.select("key", delay).groupBy(F.col("key").alias("deviceid"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 (F.avg("_delay") / 1000).alias("mean_delay_s"),
+                 (F.max("_delay") / 1000).alias("max_delay_s"),
+                 F.sum(F.when(F.col("_delay") > offline_after_ms, 1).otherwise(0)).cast("long")
+                 .alias("offline_uploads")))

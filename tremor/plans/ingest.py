@@ -341,3 +341,22 @@ SELECT partition, "offset", coalesce(key, '(none)') AS key,
 FROM sensor_messages
 QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1
 """
+
+
+def upload_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: delay between taking readings and sending them; offline uploads."""
+    return I.upload_delays(_messages(spark, tables_dir))
+
+
+UPLOAD_DELAYS_SQL = READINGS_SQL + f"""
+, dated AS (
+  SELECT partition, "offset", key, timestamp,
+         try_strptime({_text('$.date')}, '%Y-%m-%dT%H:%M:%S.%g%z') AS taken
+  FROM typed WHERE valid_key)
+, per_msg AS (
+  SELECT key, epoch_ms(timestamp) - epoch_ms(max(taken)) AS delay
+  FROM dated WHERE taken IS NOT NULL GROUP BY partition, "offset", key, timestamp)
+SELECT key AS deviceid, count(*) AS messages, avg(delay) / 1000 AS mean_delay_s,
+       max(delay) / 1000 AS max_delay_s, sum(CASE WHEN delay > 3600000 THEN 1 ELSE 0 END)::BIGINT AS offline_uploads
+FROM per_msg GROUP BY 1
+"""
