@@ -137,3 +137,33 @@ def trim_series(obs: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFra
                .where(F.col("_any").isNull())
                .select("deviceid", first.alias("t"), F.lit(0.0).alias("value")))
     return kept.unionByName(emptied)
+
+
+SESSION_GAP_SECONDS = 120
+
+
+def device_sessions(obs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Recording sessions per device: runs of observed seconds with no gap
+    longer than ``gap_seconds``.
+
+    (deviceid, sessions, first, last, active_seconds, observed_seconds).
+    A session starts at an observation with no predecessor within the gap and
+    ends at one with no successor within it; starts and ends alternate, so
+    the total session length is the sum of ends minus the sum of starts plus
+    one second per session. Only the neighbour search looks across
+    observations, so no device is gathered into one task.
+    """
+    nb = neighbours(obs, bucket_seconds)
+    starts = F.col("prev_s").isNull() | (F.col("s") - F.col("prev_s") > gap_seconds)
+    ends = F.col("next_s").isNull() | (F.col("next_s") - F.col("s") > gap_seconds)
+    g = nb.groupBy("deviceid").agg(
+        F.sum(F.when(starts, 1).otherwise(0)).cast("long").alias("sessions"),
+        F.min("s").alias("_first"), F.max("s").alias("_last"),
+        F.sum(F.when(starts, F.col("s")).otherwise(0)).alias("_start_sum"),
+        F.sum(F.when(ends, F.col("s")).otherwise(0)).alias("_end_sum"),
+        F.count(F.lit(1)).alias("observed_seconds"))
+    return g.select("deviceid", "sessions", F.timestamp_seconds("_first").alias("first"),
+                    F.timestamp_seconds("_last").alias("last"),
+                    (F.col("_end_sum") - F.col("_start_sum") + F.col("sessions")).alias("active_seconds"),
+                    "observed_seconds")

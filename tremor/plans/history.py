@@ -301,3 +301,23 @@ FROM j GROUP BY partition, "offset", deviceid, n_values
 UNION ALL
 SELECT partition, "offset", deviceid, 0, 0, NULL, NULL FROM v WHERE len(vals) = 0
 """
+
+
+def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recording sessions per device in the stored accelerometer table."""
+    return S.device_sessions(_obs(spark, tables_dir))
+
+
+DEVICE_SESSIONS_SQL = SECOND_MEANS_SQL + """
+, o AS (SELECT deviceid, epoch(t)::BIGINT AS s,
+               lag(epoch(t)::BIGINT) OVER (PARTITION BY deviceid ORDER BY t) AS prev_s FROM m)
+, k AS (SELECT *, CASE WHEN prev_s IS NULL OR s - prev_s > 120 THEN 1 ELSE 0 END AS start FROM o)
+, sess AS (SELECT *, sum(start) OVER (PARTITION BY deviceid ORDER BY s) AS sid FROM k)
+, per AS (SELECT deviceid, sid, max(s) - min(s) + 1 AS len FROM sess GROUP BY 1, 2)
+SELECT p.deviceid, count(*) AS sessions, make_timestamp(min(o2.first_s) * 1000000) AS first,
+       make_timestamp(max(o2.last_s) * 1000000) AS last, sum(len)::BIGINT AS active_seconds,
+       max(o2.n)::BIGINT AS observed_seconds
+FROM per p JOIN (SELECT deviceid, min(s) AS first_s, max(s) AS last_s, count(*) AS n FROM o GROUP BY 1) o2
+  USING (deviceid)
+GROUP BY p.deviceid
+"""
