@@ -108,3 +108,24 @@ def test_latest_start_skips_files_present_at_first_start(spark, scratch_dir):
     os.rename(f"{scratch_dir}/more/part-000.parquet", f"{scratch_dir}/in/part-700.parquet")
     SI.read_messages(spark, topic, out, cp, start="latest", once=True)
     assert spark.read.parquet(out).count() == spark.read.parquet(src).count()
+
+
+def test_live_views_in_batches_equal_the_batch_views(spark, scratch_dir):
+    from tremor.operators import blend as B
+    from tremor.sources.feeds import load_forecast_feed
+    d = data_dir("sf0.01")
+    split_table(os.path.join(d, "accel_feed.parquet"), f"{scratch_dir}/feed", 3)
+    split_table(os.path.join(d, "forecast_feed.parquet"), f"{scratch_dir}/fc", 3)
+    as_of = 1773482400000
+    SS.live_forecast_views(spark, Topic(topics="", folder=f"{scratch_dir}/feed", pattern="part-*.parquet"),
+                           Topic(topics="", folder=f"{scratch_dir}/fc", pattern="part-*.parquet"),
+                           f"{scratch_dir}/views", f"{scratch_dir}/cp", start="earliest",
+                           as_of_ms=as_of, once=True)
+    feed = load_accelerometer_feed(spark.read.parquet(os.path.join(d, "accel_feed.parquet")))
+    recent = V.recent_readings(feed, as_of)
+    latest = B.latest_forecasts(load_forecast_feed(spark.read.parquet(os.path.join(d, "forecast_feed.parquet"))))
+    want = B.combined_forecast(latest, recent)
+    got = spark.read.parquet(f"{scratch_dir}/views/views/combined")
+    assert_same_rows(got.collect(), want.select(*got.columns).collect())
+    got_overview = spark.read.parquet(f"{scratch_dir}/views/views/overview")
+    assert_same_rows(got_overview.collect(), B.prediction_overview(latest, recent).collect())
