@@ -104,3 +104,18 @@ def test_publish_forecasts_and_feed_lines(spark, scratch_dir):
         "key", "value", "topic", "0 AS partition", "CAST(0 AS BIGINT) AS offset", "current_timestamp() AS timestamp")
     r = load_accelerometer_feed(feed).first()
     assert (r.valid, r.ms, r.deviceid, r.x, r.y, r.z) == (True, 1773475200123, "dev A", 1.5e-4, -2.0, 0.25)
+
+
+def test_publish_stream_mirrors_records(spark, scratch_dir):
+    src = os.path.join(data_dir("sf0.001"), "sensor_messages.parquet")
+    split_table(src, f"{scratch_dir}/in", 2)
+    topic = Topic(folder=f"{scratch_dir}/in", pattern="part-*.parquet", schema=MESSAGES_SCHEMA)
+    SI.publish_stream(spark, topic, f"{scratch_dir}/out", "mirror", f"{scratch_dir}/cp",
+                      start="earliest", once=True)
+    got = spark.read.parquet(f"{scratch_dir}/out/mirror")
+    want = spark.read.parquet(src).dropDuplicates(["partition", "offset"])
+    assert got.count() == want.count()
+    assert got.where("key IS NULL").count() == 0
+    assert got.where("key = '(none)'").count() == want.where("key IS NULL").count()
+    SI.publish_stream(spark, topic, "", "mirror", f"{scratch_dir}/cp2", start="earliest",
+                      log_only=True, once=True)

@@ -15,7 +15,7 @@ from ..operators.stats import message_totals
 from ..sinks import tables as T
 from ..sinks.archive import archive_entries, write_archive_batch
 from ..sinks.http import Sender, forward_requests, send_all, urllib_sender
-from ..sinks.topics import ACCELEROMETER_TOPIC, accelerometer_feed_columns
+from ..sinks.topics import ACCELEROMETER_TOPIC, accelerometer_feed_columns, publish_messages, write_topic
 from ..sources.tables import spread
 from .runner import Topic, read_stream, require_checkpoint, run, with_trigger
 
@@ -270,3 +270,24 @@ def batch_counts_stream(spark: SparkSession, source: Topic, out: str, checkpoint
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: count_batch(df, bid, out)))
     return run(with_trigger(w, interval, once), once)
+
+
+def publish_batch(batch: DataFrame, batch_id: int, target: str, topic: str) -> None:
+    recs = publish_messages(I.once_per_record(batch))
+    write_topic(recs.select("key", "value"), target, topic, batch_id)
+
+
+def publish_stream(spark: SparkSession, source: Topic, target: str, topic: str, checkpoint: str,
+                   start: str = "latest", interval: str = CURRENT_INTERVAL,
+                   log_only: bool = False, once: bool = False):
+    """Mirror raw records to another topic unvalidated (an absent key becomes
+    '(none)'); with ``log_only`` the records are only printed by the driver's
+    console sink."""
+    stream = read_stream(spark, source, start, checkpoint=checkpoint)
+    if log_only:
+        w = (publish_messages(stream).writeStream.format("console").option("truncate", False)
+             .option("checkpointLocation", checkpoint))
+    else:
+        w = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(lambda df, bid: publish_batch(df, bid, target, topic)))
+    return run(with_trigger(w, interval, once), once)
