@@ -119,3 +119,16 @@ def test_publish_stream_mirrors_records(spark, scratch_dir):
     assert got.where("key = '(none)'").count() == want.where("key IS NULL").count()
     SI.publish_stream(spark, topic, "", "mirror", f"{scratch_dir}/cp2", start="earliest",
                       log_only=True, once=True)
+
+
+def test_refresh_with_a_swapped_forecaster(spark, scratch_dir):
+    from tremor.sources.tables import HISTORY_SCHEMA
+    from tremor.streaming import forecast as SF
+    src = os.path.join(data_dir("sf0.001"), "accel_history.parquet")
+    split_table(src, f"{scratch_dir}/in", 2, order=("arrival_partition", "arrival_offset", "arrival_pos"))
+    topic = Topic(topics="", folder=f"{scratch_dir}/in", pattern="part-*.parquet", schema=HISTORY_SCHEMA)
+    SF.refresh_forecasts(spark, topic, f"{scratch_dir}/state", f"{scratch_dir}/topics", f"{scratch_dir}/cp",
+                         forecaster=history.last_value_forecaster(), once=True)
+    got = {r.deviceid: r["values"] for r in SF.last_publication(spark, f"{scratch_dir}/state").collect()}
+    want = {r.deviceid: r["values"] for r in history.forecast_with_last_value(spark, data_dir("sf0.001")).collect()}
+    assert got == want

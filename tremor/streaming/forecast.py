@@ -14,8 +14,13 @@ from .runner import Topic, read_stream, run, with_trigger
 FORECAST_SCHEMA = "timestamp bigint, deviceid string, values array<double>, fitted boolean"
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, root: str, target: str) -> None:
-    """Keep the new rows, refit over everything received, publish the refit."""
+def refresh_batch(batch: DataFrame, batch_id: int, root: str, target: str,
+                  forecaster=None) -> None:
+    """Keep the new rows, refit over everything received, publish the refit.
+
+    ``forecaster`` (dense series → (deviceid, values)) replaces the built-in
+    ARIMA forecast; its rows are published with ``fitted`` NULL.
+    """
     if batch.isEmpty():
         return
     spark = batch.sparkSession
@@ -23,7 +28,13 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, target: str) -> No
     batch.write.mode("overwrite").parquet(f"{base}/received/batch={batch_id}")
     received = spark.read.schema(HISTORY_SCHEMA + ", batch bigint").parquet(f"{base}/received")
     obs = S.second_means(received.drop("batch")).select("deviceid", "t", "value")
-    forecasts = A.forecast_arima(obs).persist()
+    if forecaster is None:
+        forecasts = A.forecast_arima(obs)
+    else:
+        stamp = obs.agg(F.unix_millis(F.max("t"))).scalar()
+        forecasts = forecaster(S.trim_series(obs)).select(
+            stamp.alias("timestamp"), "deviceid", "values", F.lit(None).cast("boolean").alias("fitted"))
+    forecasts = forecasts.persist()
     try:
         forecasts.write.mode("overwrite").parquet(f"{base}/forecasts/batch={batch_id}")
         write_topic(forecast_lines(forecasts), target, FORECAST_TOPIC, batch_id)
@@ -32,11 +43,12 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, target: str) -> No
 
 
 def refresh_forecasts(spark: SparkSession, source: Topic, root: str, target: str,
-                      checkpoint: str, interval: str = "60 seconds", once: bool = False):
+                      checkpoint: str, interval: str = "60 seconds", forecaster=None,
+                      once: bool = False):
     """On every trigger that brings new rows, refit all devices and republish."""
     stream = read_stream(spark, source, "earliest")
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: refresh_batch(df, bid, root, target)))
+         .foreachBatch(lambda df, bid: refresh_batch(df, bid, root, target, forecaster)))
     return run(with_trigger(w, interval, once), once)
 
 
