@@ -129,3 +129,14 @@ def test_live_views_in_batches_equal_the_batch_views(spark, scratch_dir):
     assert_same_rows(got.collect(), want.select(*got.columns).collect())
     got_overview = spark.read.parquet(f"{scratch_dir}/views/views/overview")
     assert_same_rows(got_overview.collect(), B.prediction_overview(latest, recent).collect())
+
+
+def test_routing_can_quarantine_rejects(spark, scratch_dir):
+    src = os.path.join(data_dir("odd"), "sensor_messages.parquet")
+    split_table(src, f"{scratch_dir}/in", 2)
+    root = f"{scratch_dir}/tables"
+    SI.route_sensors(spark, _topic(f"{scratch_dir}/in"), root, f"{scratch_dir}/cp", start="earliest",
+                     quarantine=True, once=True)
+    got = SI.quarantined(spark, root)
+    want = I.rejected_readings(spark.read.parquet(src))
+    assert_same_rows(got.collect(), want.select(*got.columns).collect())

@@ -75,23 +75,40 @@ def route_rows(readings: DataFrame, sensors: tuple[Sensor, ...] = SENSORS,
 
 
 def route_batch(batch: DataFrame, batch_id: int, root: str, namespace: str = T.NAMESPACE,
-                sensors: tuple[Sensor, ...] = SENSORS, current: bool = True) -> None:
-    """Parse one micro-batch once and upsert every sensor table from it in one write."""
-    readings = I.with_type(I.explode_readings(I.filter_valid_keys(spread(batch))))
+                sensors: tuple[Sensor, ...] = SENSORS, current: bool = True,
+                quarantine: bool = False) -> None:
+    """Parse one micro-batch once and upsert every sensor table from it in one write.
+
+    With ``quarantine`` the batch's rejects (with reasons) are also written to
+    ``<namespace>/quarantine/batch=<id>``; that reads the payloads a second time.
+    """
+    batch = spread(batch)
+    readings = I.with_type(I.explode_readings(I.filter_valid_keys(batch)))
     T.write_wide(route_rows(readings, sensors, current), root, batch_id, namespace)
+    if quarantine:
+        (I.rejected_readings(batch).write.mode("overwrite")
+         .parquet(f"{T.namespace_path(root, namespace)}/quarantine/batch={batch_id}"))
 
 
 def route_sensors(spark: SparkSession, source: Topic, root: str, checkpoint: str,
                   namespace: str = T.NAMESPACE, start: str = "latest",
-                  interval: str = ROUTE_INTERVAL, once: bool = False):
-    """Main ingest: filter keys, parse once, write eight types to nine tables."""
+                  interval: str = ROUTE_INTERVAL, quarantine: bool = False, once: bool = False):
+    """Main ingest: filter keys, parse once, write eight types to nine tables
+    (and the rejects to a quarantine table when asked)."""
     T.ensure_sensor_tables(spark, root, namespace, T.ROUTED_TABLES)
     stream = read_stream(spark, source, start, checkpoint=checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: route_batch(df, bid, root, namespace)))
+         .foreachBatch(lambda df, bid: route_batch(df, bid, root, namespace, quarantine=quarantine)))
     return run(with_trigger(w, interval, once), once)
 
 
+def quarantined(spark: SparkSession, root: str, namespace: str = T.NAMESPACE) -> DataFrame:
+    """Rejects written by routing, each (partition, offset, pos) once."""
+    q = spark.read.schema("partition int, offset bigint, pos int, key string, reason string, batch bigint")
+    return q.parquet(f"{T.namespace_path(root, namespace)}/quarantine").drop("batch").dropDuplicates(
+        ["partition", "offset", "pos"])
+
+
 def table_counts(spark: SparkSession, root: str, tables=T.ROUTED_TABLES,
                  namespace: str = T.NAMESPACE) -> DataFrame:
     """(table_name, rows, devices) of each stored table as resolved on read."""
