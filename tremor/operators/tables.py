@@ -95,3 +95,25 @@ def unify_xyz_readings(accelerometer: DataFrame, gyro: DataFrame,
     other = latest_per_key(keyed[0].unionByName(keyed[1]),
                            ["deviceid", "sensortype", "date"]).select(*cols)
     return acc.select(*cols).unionByName(other)
+
+
+# Payload dates are ISO local times with an offset, e.g. 2026-03-14T09:47:03.519+01:00.
+PAYLOAD_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+
+
+def battery_drain(history: DataFrame) -> DataFrame:
+    """Per device: how fast the battery level falls, from the battery history.
+
+    (deviceid, readings, first, last, first_level, last_level, drain_per_hour):
+    readings with a readable payload date; drain_per_hour is minus the
+    least-squares slope of level over time, per hour (NULL with fewer than two
+    distinct times). One partial aggregate per device.
+    """
+    taken = F.try_to_timestamp(F.col("date"), F.lit(PAYLOAD_DATE_FORMAT))
+    r = history.select("deviceid", taken.alias("_t"), F.col("batterylevel").alias("_y")).where(
+        F.col("_t").isNotNull())
+    x = F.unix_micros("_t") / F.lit(1_000_000.0)
+    return r.groupBy("deviceid").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("_t").alias("first"), F.max("_t").alias("last"),
+        F.min_by("_y", "_t").alias("first_level"), F.max_by("_y", "_t").alias("last_level"),
+        (-F.regr_slope(F.col("_y"), x) * F.lit(3600.0)).alias("drain_per_hour"))

@@ -360,3 +360,20 @@ SELECT key AS deviceid, count(*) AS messages, avg(delay) / 1000 AS mean_delay_s,
        max(delay) / 1000 AS max_delay_s, sum(CASE WHEN delay > 3600000 THEN 1 ELSE 0 END)::BIGINT AS offline_uploads
 FROM per_msg GROUP BY 1
 """
+
+
+def battery_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: battery level drain per hour over its battery history."""
+    from ..operators.tables import battery_drain as drain
+    return drain(upsert_history(spark, tables_dir, "batteryhistory"))
+
+
+BATTERY_DRAIN_SQL = f"""
+WITH h AS ({UPSERT_HISTORY_SQL})
+, t AS (SELECT deviceid, try_strptime(date, '%Y-%m-%dT%H:%M:%S.%g%z') AS taken, batterylevel AS y FROM h)
+SELECT deviceid, count(*) AS readings, min(taken) AS first, max(taken) AS last,
+       arg_min(y, taken) AS first_level, arg_max(y, taken) AS last_level,
+       CASE WHEN count(DISTINCT taken) >= 2
+            THEN -regr_slope(y, epoch_us(taken) / 1000000.0) * 3600.0 END AS drain_per_hour
+FROM t WHERE taken IS NOT NULL GROUP BY 1
+"""
