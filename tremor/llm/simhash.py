@@ -1,8 +1,9 @@
 """SimHash fingerprints of documents and a search for near fingerprints.
 
-Runs of five words are hashed to 64 bits; each occurrence votes on every bit, so a
-term weighs as often as it occurs. A bit of the fingerprint is set if more than
-half the votes set it. Similar texts differ in few bits.
+Every word is hashed to 64 bits and votes on each of them with its weight: its length
+beyond three letters, so that the short words all texts share hardly count. A bit of
+the fingerprint is set if more than half the votes set it. Similar texts differ in
+few bits.
 
 Fingerprints within a Hamming radius r are found by cutting the 64 bits into r + 2
 blocks: two such fingerprints agree in at least two blocks, so one table per pair
@@ -19,24 +20,16 @@ from pyspark.sql import functions as F
 from tremor.llm.mixture import WORD
 from tremor.llm.tables import read, staged, text_or_empty
 
-SHINGLE = 5
 #: Bits i and i + 32 are counted in the two halves of one number.
 HALVES = (1 << 32) | 1
 
 
-def terms(text: Column) -> Column:
-    """Hashes of all runs of five words; a shorter text is one run."""
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda w: F.xxhash64(w))
-    runs = F.transform(words, lambda w, i: F.xxhash64(
-        w, *[F.get(words, i + k) for k in range(1, SHINGLE)]))
-    return F.slice(runs, 1, F.when(F.size(words) == 0, 0)
-                   .otherwise(F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1))))
-
-
-def votes(term: Column) -> list[Column]:
-    """32 sums that count, over all rows of a group, the terms setting each bit."""
-    return [F.sum(F.shiftrightunsigned(term, i).bitwiseAND(F.lit(HALVES))).alias(f"_v{i}")
-            for i in range(32)]
+def votes(word: Column) -> list[Column]:
+    """32 sums over all words of a text that count the votes for each bit, and the
+    sum of all votes."""
+    code, weight = F.xxhash64(word), F.greatest(F.length(word) - 3, F.lit(0)) * 8 + 1
+    return [*[F.sum(F.shiftrightunsigned(code, i).bitwiseAND(F.lit(HALVES)) * weight).alias(f"_v{i}")
+              for i in range(32)], F.sum(weight).alias("_total")]
 
 
 def majority(total: Column) -> Column:
@@ -54,8 +47,9 @@ def majority(total: Column) -> Column:
 
 def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``fingerprint`` (long), one row per distinct key."""
-    each = docs.select(*keys, F.explode_outer(terms(text_or_empty(text))).alias("_term"))
-    return (each.groupBy(*keys).agg(*votes(F.col("_term")), F.count("_term").alias("_total"))
+    found = F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
+    each = docs.select(*keys, F.explode_outer(found).alias("_word"))
+    return (each.groupBy(*keys).agg(*votes(F.col("_word")))
             .select(*keys, majority(F.col("_total")).alias("fingerprint")))
 
 
@@ -106,44 +100,39 @@ def next_documents(docs: DataFrame) -> DataFrame:
                     "next_id", "next_hash"))
 
 
-def edited_documents(docs: DataFrame) -> DataFrame:
-    """Distinct documents with ``edited``: the second half of the text replaced by
-    the beginning of the next document, and ``copies``, the rows they stand for."""
-    text = text_or_empty()
-    docs = docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(-1)).alias("_id"),
-                       F.xxhash64("doc_id", text).alias("_hash"))
-    links = staged(next_documents(docs), "successors")
-    texts = docs.groupBy("_id", "_hash").agg(
-        F.first("doc_id").alias("doc_id"), F.first("text").alias("text"),
-        F.count(F.lit(1)).alias("copies"))
-    lent = (links.join(texts.select(F.col("_id").alias("next_id"), F.col("_hash").alias("next_hash"),
-                                    "text"), ["next_id", "next_hash"])
-            .select("_id", "_hash", "_half", "next_id", "next_hash",
-                    F.substring("text", F.lit(1), F.col("_half")).alias("_lent")))
-    own = F.substring("text", F.lit(1), F.length("text") - F.col("_half"))
-    return (texts.join(lent, ["_id", "_hash"])
-            .withColumn("edited", F.concat(own, "_lent")).drop("_lent", "_half"))
+def edited_documents(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """(_id, _hash, text, edited): the second half of every text replaced by the
+    beginning of the next document."""
+    text = F.col("text")
+    lent = (links.join(docs.withColumnsRenamed({"_id": "next_id", "_hash": "next_hash"}),
+                       ["next_id", "next_hash"])
+            .groupBy("_id", "_hash").agg(F.first("_half").alias("_half"), F.first(
+                F.substring(text, F.lit(1), F.col("_half"))).alias("_lent")))
+    own = F.substring(text, F.lit(1), F.length(text) - F.col("_half"))
+    return docs.join(lent, ["_id", "_hash"]).select(
+        "_id", "_hash", "text", F.concat(own, "_lent").alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document, of an edited copy, and how near they are."""
-    docs = edited_documents(read(spark, tables_dir, "documents", "doc_id", "text"))
-    facts = ["_id", "_hash", "doc_id", "copies", "next_id", "next_hash", "n_chars",
-             "edited_sha256"]
-    both = docs.select(
-        *facts[:6], F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"), F.explode(F.array(
-            F.struct(F.lit(False).alias("new"), F.col("text")),
-            F.struct(F.lit(True).alias("new"), F.col("edited").alias("text")))).alias("_v"))
-    prints = fingerprints(both.select(*facts, "_v.*"), [*facts, "new"])
-    prints = staged(prints.groupBy(*facts).agg(
+    docs, text, keys = read(spark, tables_dir, "documents", "doc_id", "text"), text_or_empty(), ["_id", "_hash"]
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("_id"),
+                       F.xxhash64("doc_id", text).alias("_hash"), text.alias("text"))
+    links = staged(next_documents(docs), "successors")
+    edited = edited_documents(docs.select(*keys, "text"), links)
+    both = edited.select(*keys, F.explode(F.array(
+        F.struct(F.lit(False).alias("new"), "text"),
+        F.struct(F.lit(True).alias("new"), F.col("edited").alias("text")))).alias("_v"))
+    prints = fingerprints(both.select(*keys, "_v.*"), [*keys, "new"]).groupBy(*keys).agg(
         F.max(F.when(~F.col("new"), F.col("fingerprint"))).alias("own"),
-        F.max(F.when(F.col("new"), F.col("fingerprint"))).alias("changed")), "fingerprints")
-    following = prints.select(F.col("_id").alias("next_id"), F.col("_hash").alias("next_hash"),
-                              F.col("own").alias("following"))
+        F.max(F.when(F.col("new"), F.col("fingerprint"))).alias("changed"))
+    facts = edited.select(*keys, F.length("text").cast("long").alias("n_chars"),
+                          F.sha2("edited", 256).alias("edited_sha256")).dropDuplicates(keys)
+    found = staged(prints.join(facts, keys).join(links.drop("_half"), keys), "fingerprints")
+    following = found.select(F.col("_id").alias("next_id"), F.col("_hash").alias("next_hash"),
+                             F.col("own").alias("following"))
     as_text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return (prints.join(following, ["next_id", "next_hash"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return (docs.select("doc_id", *keys).join(found.join(following, ["next_id", "next_hash"]), keys)
             .select("doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"),
                     as_text("changed").alias("edited_fingerprint"),
                     likeness(F.col("own"), F.col("changed")).alias("near_edited"),
