@@ -266,18 +266,18 @@ def covered_words(spans: str = "spans") -> Column:
         lambda a: a["n"])
 
 
-def contaminated(share: float = 0.05) -> Column:
-    """Whether runs cover at least ``share`` of the words, and any at all."""
+def contaminated(percent: int = 5) -> Column:
+    """Whether runs cover at least ``percent`` of the words, and any at all."""
     hit = covered_words()
-    return (hit > 0) & (hit >= F.lit(share) * F.col("n_words"))
+    return (hit > 0) & (100 * hit >= percent * F.col("n_words"))
 
 
 def document_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document covered by benchmark passages."""
     found = find_overlap(read(spark, tables_dir, "documents", "doc_id", "text"),
                          read(spark, tables_dir, "benchmark", "item_id", "text"))
-    found = found.select("doc_id", "n_words", covered_words().alias("n_hit"), "items")
+    found = found.select("doc_id", "n_words", covered_words().alias("n_hit"), "items",
+                         contaminated().alias("contaminated"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tremor.llm import words as W
 from tremor.llm.labelled import fold, sample
@@ -223,23 +224,27 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     return Model(lexicon, persons, trees, *isotonic(trees.sum(x[first]), y[first]))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id and ``score`` (0 to 1) of every text; a null text counts as empty."""
+def score(docs: DataFrame, model: Model, *columns: str) -> DataFrame:
+    """The named ``columns`` of ``docs`` (text, ...) and ``score`` (0 to 1) of every
+    text; a null text counts as empty. A column named score is replaced."""
+    columns = [c for c in columns if c.lower() != "score"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for t in W.slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[t.first:t.last], pa.array(model.score(t))],
-                    ["doc_id", "score"])
+            for t in W.slices(batch.column(0)):
+                part = batch.slice(t.first, t.last - t.first)
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(model.score(t))],
+                                                 [*columns, "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(rate, "doc_id long, score double")
+    kept = docs.select(*columns)
+    return docs.select(F.col("text").alias("_text"), *columns).mapInArrow(
+        rate, StructType([*kept.schema, StructField("score", DoubleType())]))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; one fold in five is never learned from."""
     docs = read(spark, tables_dir, "documents", "doc_id", "text")
     labels = read(spark, tables_dir, "labels", "doc_id", "toxic")
-    scored = score(docs, fit(docs, labels, usable=fold(5) != 0))
+    scored = score(docs, fit(docs, labels, usable=fold(5) != 0), "doc_id")
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
