@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal digits with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal or exponent notation, NaN and Infinity, with an optional sign.
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
+DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -17,7 +17,7 @@ def split_fields(line: Column) -> Column:
     Trailing empty fields are those left by a run of ';' at the very end, as
     Java's String.split drops them; a trailing ' ' is a field and survives.
     """
-    cut = F.regexp_replace(line, ";+$", "")
+    cut = F.regexp_replace(line, r";+\z", "")
     return F.transform(F.split(cut, ";", -1), lambda f: F.trim(f))
 
 

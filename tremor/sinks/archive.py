@@ -48,14 +48,14 @@ def _hadoop_fs(spark: SparkSession, path: str):
 def write_single_text(lines: DataFrame, order: list[str], target: str) -> None:
     """Write the ``line`` column, sorted by ``order``, as one text file ``target``.
 
-    The sort is distributed; the final write streams the sorted partitions
-    through one task in order, so no line list is held in memory. The file is
+    One task sorts (spilling to disk) and writes, so the order is certain and no
+    line list is held in memory. The file is
     written to a scratch folder of this call and moved into place; an existing
     file at ``target`` (a retry of the same batch) is left as it is.
     """
     spark = lines.sparkSession
     scratch = f"{target}.tmp-{uuid.uuid4().hex[:8]}"
-    lines.orderBy(*order).select("line").coalesce(1).write.mode("overwrite").text(scratch)
+    lines.repartition(1).sortWithinPartitions(*order).select("line").write.mode("overwrite").text(scratch)
     fs, scratch_path = _hadoop_fs(spark, scratch)
     jvm = spark.sparkContext._jvm
     parts = [s.getPath() for s in fs.listStatus(scratch_path) if s.getPath().getName().startswith("part-")]

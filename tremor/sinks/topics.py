@@ -2,11 +2,14 @@
 
 A topic target is either a Kafka bootstrap (``kafka://host:port``) or a
 folder; folder topics hold Parquet files with the messages schema, one
-sub-folder per batch so that a retried batch overwrites itself.
+sub-folder per writer and batch so that a retried batch overwrites itself and
+nothing else.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,11 +70,14 @@ def second_mean_lines(means: DataFrame) -> DataFrame:
     return rows.unionByName(header)
 
 
-def write_topic(records: DataFrame, target: str, topic: str, batch_id: int | None = None) -> None:
+def write_topic(records: DataFrame, target: str, topic: str, batch_id: int | None = None,
+                writer: str = "job") -> None:
     """Append (key, value) records to a topic.
 
     ``kafka://bootstrap`` publishes through the Kafka sink; any other target is
-    a folder, written per batch id with overwrite so that retries are harmless.
+    a folder. There a record gets its arrival time and an offset that grows with
+    it; a numbered batch replaces only an earlier attempt of its own writer, and
+    records without a batch number are always added.
     """
     recs = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
     if target.startswith("kafka://"):
@@ -79,7 +85,13 @@ def write_topic(records: DataFrame, target: str, topic: str, batch_id: int | Non
          .option("kafka.bootstrap.servers", target[len("kafka://"):])
          .option("topic", topic).save())
         return
-    path = f"{target.rstrip('/')}/{topic}"
-    if batch_id is not None:
-        path = f"{path}/batch={batch_id}"
-    recs.withColumn("topic", F.lit(topic)).write.mode("overwrite").parquet(path)
+    if batch_id is None:
+        writer, batch_id = uuid.uuid4().hex, 0
+    row = F.monotonically_increasing_id()
+    (recs.select("key", "value", F.lit(topic).alias("topic"),
+                 F.shiftright(row, 33).cast("int").alias("partition"),
+                 (F.unix_millis(F.current_timestamp()) * (1 << 20)
+                  + row.bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
+                 F.current_timestamp().alias("timestamp"))
+     .write.mode("overwrite")
+     .parquet(f"{target.rstrip('/')}/{topic}/writer={writer}/batch={batch_id}"))

@@ -9,13 +9,13 @@ from ..operators import arima as A
 from ..operators import series as S
 from ..sinks.topics import FORECAST_TOPIC, forecast_lines, write_topic
 from ..sources.tables import HISTORY_SCHEMA
-from .runner import Topic, read_stream, run, with_trigger
+from .runner import Topic, read_stream, run, with_trigger, writer_id
 
 FORECAST_SCHEMA = "timestamp bigint, deviceid string, values array<double>, fitted boolean"
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, root: str, target: str,
-                  forecaster=None) -> None:
+                  forecaster=None, writer: str = "job") -> None:
     """Keep the new rows, refit over everything received, publish the refit.
 
     ``forecaster`` (dense series → (deviceid, values)) replaces the built-in
@@ -37,7 +37,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, target: str,
     forecasts = forecasts.persist()
     try:
         forecasts.write.mode("overwrite").parquet(f"{base}/forecasts/batch={batch_id}")
-        write_topic(forecast_lines(forecasts), target, FORECAST_TOPIC, batch_id)
+        write_topic(forecast_lines(forecasts), target, FORECAST_TOPIC, batch_id, writer)
     finally:
         forecasts.unpersist()
 
@@ -47,8 +47,10 @@ def refresh_forecasts(spark: SparkSession, source: Topic, root: str, target: str
                       once: bool = False):
     """On every trigger that brings new rows, refit all devices and republish."""
     stream = read_stream(spark, source, "earliest")
+    writer = writer_id(spark, checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: refresh_batch(df, bid, root, target, forecaster)))
+         .foreachBatch(lambda df, bid: refresh_batch(df, bid, root, target, forecaster,
+                                                   writer)))
     return run(with_trigger(w, interval, once), once)
 
 

@@ -3,6 +3,7 @@ the accelerometer feed, archiving, totals, forwarding and plain subscription."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from ..sinks.archive import archive_entries, write_archive_batch
 from ..sinks.http import Sender, forward_requests, send_all, urllib_sender
 from ..sinks.topics import ACCELEROMETER_TOPIC, accelerometer_feed_columns, publish_messages, write_topic
 from ..sources.tables import spread
-from .runner import Topic, read_stream, require_checkpoint, run, with_trigger
+from .runner import Topic, read_stream, require_checkpoint, run, with_trigger, writer_id
 
 ROUTE_INTERVAL = "40 seconds"
 BACKFILL_INTERVAL = "30 seconds"
@@ -76,18 +77,18 @@ def route_rows(readings: DataFrame, sensors: tuple[Sensor, ...] = SENSORS,
 
 def route_batch(batch: DataFrame, batch_id: int, root: str, namespace: str = T.NAMESPACE,
                 sensors: tuple[Sensor, ...] = SENSORS, current: bool = True,
-                quarantine: bool = False) -> None:
+                quarantine: bool = False, writer: str = "job") -> None:
     """Parse one micro-batch once and upsert every sensor table from it in one write.
 
     With ``quarantine`` the batch's rejects (with reasons) are also written to
-    ``<namespace>/quarantine/batch=<id>``; that reads the payloads a second time.
+    ``<namespace>/quarantine/writer=<w>/batch=<id>``; that reads the payloads a second time.
     """
     batch = spread(batch)
     readings = I.with_type(I.explode_readings(I.filter_valid_keys(batch)))
-    T.write_wide(route_rows(readings, sensors, current), root, batch_id, namespace)
+    T.write_wide(route_rows(readings, sensors, current), root, batch_id, namespace, writer)
     if quarantine:
         (I.rejected_readings(batch).write.mode("overwrite")
-         .parquet(f"{T.namespace_path(root, namespace)}/quarantine/batch={batch_id}"))
+         .parquet(f"{T.namespace_path(root, namespace)}/quarantine/writer={writer}/batch={batch_id}"))
 
 
 def route_sensors(spark: SparkSession, source: Topic, root: str, checkpoint: str,
@@ -97,15 +98,17 @@ def route_sensors(spark: SparkSession, source: Topic, root: str, checkpoint: str
     (and the rejects to a quarantine table when asked)."""
     T.ensure_sensor_tables(spark, root, namespace, T.ROUTED_TABLES)
     stream = read_stream(spark, source, start, checkpoint=checkpoint)
+    writer = writer_id(spark, checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: route_batch(df, bid, root, namespace, quarantine=quarantine)))
+         .foreachBatch(lambda df, bid: route_batch(df, bid, root, namespace, quarantine=quarantine,
+                                                 writer=writer)))
     return run(with_trigger(w, interval, once), once)
 
 
 def quarantined(spark: SparkSession, root: str, namespace: str = T.NAMESPACE) -> DataFrame:
     """Rejects written by routing, each (partition, offset, pos) once."""
-    q = spark.read.schema("partition int, offset bigint, pos int, key string, reason string, batch bigint")
-    return q.parquet(f"{T.namespace_path(root, namespace)}/quarantine").drop("batch").dropDuplicates(
+    q = spark.read.schema("partition int, offset bigint, pos int, key string, reason string, writer string, batch bigint")
+    return q.parquet(f"{T.namespace_path(root, namespace)}/quarantine").drop("writer", "batch").dropDuplicates(
         ["partition", "offset", "pos"])
 
 
@@ -122,8 +125,10 @@ def backfill_sensor(spark: SparkSession, source: Topic, type_name: str, root: st
     s = sensor_by_type(type_name)
     T.ensure_sensor_tables(spark, root, namespace, (s.table,))
     stream = read_stream(spark, source, "earliest")
+    writer = writer_id(spark, checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: route_batch(df, bid, root, namespace, (s,), current=False)))
+         .foreachBatch(lambda df, bid: route_batch(df, bid, root, namespace, (s,), current=False,
+                                                 writer=writer)))
     return run(with_trigger(w, interval, once), once)
 
 
@@ -144,8 +149,10 @@ def track_current(spark: SparkSession, source: Topic, type_name: str, root: str,
     latest = (rows.groupBy("deviceid")
               .agg(F.max_by(F.struct(*cols), F.struct(*I.ARRIVAL)).alias("_b"))
               .select("deviceid", *[F.col(f"_b.{c}").alias(c) for c in cols]))
+    writer = writer_id(spark, checkpoint)
     w = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: T.write_batch(df, root, table, bid, namespace)))
+         .foreachBatch(lambda df, bid: T.write_batch(df, root, table, bid, namespace,
+                                                    writer)))
     return run(with_trigger(w, interval, once), once)
 
 
@@ -169,13 +176,13 @@ def feed_records(taken: DataFrame) -> DataFrame:
 
 
 def store_and_feed_batch(batch: DataFrame, batch_id: int, root: str, feed_target: str,
-                         namespace: str = T.NAMESPACE) -> None:
+                         namespace: str = T.NAMESPACE, writer: str = "job") -> None:
     rows = I.extract(I.explode_readings(I.filter_valid_keys(batch)), "Accelerometer")
     rows = rows.dropDuplicates(I.ARRIVAL).persist()
     try:
-        T.write_batch(rows, root, "accelerometer", batch_id, namespace)
+        T.write_batch(rows, root, "accelerometer", batch_id, namespace, writer)
         taken = feed_records(feed_candidates(rows))
-        taken.write.mode("overwrite").parquet(f"{feed_target.rstrip('/')}/{ACCELEROMETER_TOPIC}/batch={batch_id}")
+        taken.write.mode("overwrite").parquet(f"{feed_target.rstrip('/')}/{ACCELEROMETER_TOPIC}/writer={writer}/batch={batch_id}")
     finally:
         rows.unpersist()
 
@@ -188,25 +195,34 @@ def store_and_feed_accelerometer(spark: SparkSession, source: Topic, root: str,
     40-second batch as ``ms ; device ; x ; y ; z`` lines keyed by device."""
     T.ensure_sensor_tables(spark, root, namespace, ("accelerometer",))
     stream = read_stream(spark, source, start, max_records, checkpoint)
+    writer = writer_id(spark, checkpoint)
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: store_and_feed_batch(df, bid, root, feed_target, namespace)))
+         .foreachBatch(lambda df, bid: store_and_feed_batch(df, bid, root, feed_target, namespace,
+                                                          writer)))
     return run(with_trigger(w, interval, once), once)
 
 
 def published_feed(spark: SparkSession, feed_target: str) -> DataFrame:
     """The published feed: per window the first 100 by arrival over all batches."""
     from pyspark.sql import Window
-    recs = spark.read.parquet(f"{feed_target.rstrip('/')}/{ACCELEROMETER_TOPIC}").drop("batch")
+    recs = spark.read.parquet(f"{feed_target.rstrip('/')}/{ACCELEROMETER_TOPIC}").drop("writer", "batch")
     recs = recs.dropDuplicates(I.ARRIVAL)
     w = Window.partitionBy("batch_start").orderBy(*I.ARRIVAL)
     return recs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= FEED_TAKE).drop("_r")
 
 
 def archive_batch(batch: DataFrame, batch_id: int, root: str, index: str) -> None:
-    """One backup file per non-empty batch plus an index row per archived record."""
-    records = I.once_per_record(batch).persist()
+    """One backup file per non-empty batch plus an index row per archived record.
+
+    ``_started`` is the batch's start, which a retry keeps, and names its folder.
+    """
+    started = batch.select(F.unix_millis("_started")).first()
+    if started is None:
+        return
+    records = I.once_per_record(batch.drop("_started")).persist()
     try:
-        if write_archive_batch(records, root, batch_id) is not None:
+        now = datetime.fromtimestamp(started[0] / 1000, timezone.utc)
+        if write_archive_batch(records, root, batch_id, now) is not None:
             (archive_entries(records).drop("entry")
              .write.mode("overwrite").parquet(f"{index.rstrip('/')}/batch={batch_id}"))
     finally:
@@ -218,6 +234,7 @@ def archive_messages(spark: SparkSession, source: Topic, root: str, index: str,
                      interval: str = ARCHIVE_INTERVAL, once: bool = False):
     """Back up every raw record, unfiltered, as one JSON array per batch."""
     stream = read_stream(spark, source, start, checkpoint=checkpoint)
+    stream = stream.withColumn("_started", F.current_timestamp())
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: archive_batch(df, bid, root, index)))
     return run(with_trigger(w, interval, once), once)
@@ -289,9 +306,9 @@ def batch_counts_stream(spark: SparkSession, source: Topic, out: str, checkpoint
     return run(with_trigger(w, interval, once), once)
 
 
-def publish_batch(batch: DataFrame, batch_id: int, target: str, topic: str) -> None:
+def publish_batch(batch: DataFrame, batch_id: int, target: str, topic: str, writer: str) -> None:
     recs = publish_messages(I.once_per_record(batch))
-    write_topic(recs.select("key", "value"), target, topic, batch_id)
+    write_topic(recs.select("key", "value"), target, topic, batch_id, writer)
 
 
 def publish_stream(spark: SparkSession, source: Topic, target: str, topic: str, checkpoint: str,
@@ -305,6 +322,8 @@ def publish_stream(spark: SparkSession, source: Topic, target: str, topic: str,
         w = (publish_messages(stream).writeStream.format("console").option("truncate", False)
              .option("checkpointLocation", checkpoint))
     else:
+        writer = writer_id(spark, checkpoint)
         w = (stream.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, bid: publish_batch(df, bid, target, topic)))
+             .foreachBatch(lambda df, bid: publish_batch(df, bid, target, topic,
+                                                       writer)))
     return run(with_trigger(w, interval, once), once)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,25 +38,32 @@ def _hadoop(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _folder_start_cutoff(spark: SparkSession, source: Topic, checkpoint: str) -> int:
-    """Modification time (ms) after which folder files count as new.
-
-    Fixed at the first start and kept in the checkpoint folder, so a restarted
-    query keeps the same starting point: the newest file present at the first
-    start (0 when the folder was empty).
-    """
-    marker = f"{checkpoint.rstrip('/')}/start-after-ms"
+def remembered(spark: SparkSession, checkpoint: str, name: str,
+               first: Callable[[], list[str]]) -> DataFrame:
+    """Lines (column value) fixed at a query's first start and kept in its
+    checkpoint folder, so that a restarted query sees the same ones."""
+    marker = f"{checkpoint.rstrip('/')}/{name}"
     fs, path = _hadoop(spark, marker)
-    if fs.exists(path):
-        return int(spark.read.text(marker).first()[0])
-    glob_fs, glob = _hadoop(spark, f"{source.folder.rstrip('/')}/{source.pattern or '*'}")
-    found = glob_fs.globStatus(glob) or []
-    cutoff = max([f.getModificationTime() for f in found], default=0)
-    spark.createDataFrame([(str(cutoff),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{marker}.tmp")
-    fs.mkdirs(path.getParent())
-    fs.rename(_hadoop(spark, f"{marker}.tmp")[1], path)
-    return cutoff
+    if not fs.exists(path):
+        attempt = f"{marker}-{uuid.uuid4().hex[:8]}"
+        spark.createDataFrame([(v,) for v in first()], "value string").write.text(attempt)
+        fs.rename(_hadoop(spark, attempt)[1], path)
+    return spark.read.text(marker)
+
+
+def writer_id(spark: SparkSession, checkpoint: str) -> str:
+    """The name under which a query writes to shared tables and topics. It survives
+    restarts; a query with a new checkpoint numbers its batches anew and gets
+    another one."""
+    return remembered(spark, checkpoint, "writer-id", lambda: [f"w{uuid.uuid4().hex}"]).first()[0]
+
+
+def _files_at_start(spark: SparkSession, source: Topic, checkpoint: str) -> DataFrame:
+    """Names of the folder's files when the query first started."""
+    def present() -> list[str]:
+        fs, glob = _hadoop(spark, f"{source.folder.rstrip('/')}/{source.pattern or '*'}")
+        return [f.getPath().getName() for f in fs.globStatus(glob) or []]
+    return remembered(spark, checkpoint, "files-at-start", present)
 
 
 def read_stream(spark: SparkSession, source: Topic, start: str = "latest",
@@ -80,9 +89,9 @@ def read_stream(spark: SparkSession, source: Topic, start: str = "latest",
         reader = reader.option("pathGlobFilter", source.pattern)
     df = reader.parquet(source.folder)
     if start == "latest" and checkpoint:
-        cutoff = _folder_start_cutoff(spark, source, checkpoint)
-        df = (df.withColumn("_modified", F.col("_metadata.file_modification_time"))
-              .where(F.unix_millis("_modified") > F.lit(cutoff)).drop("_modified"))
+        old = _files_at_start(spark, source, checkpoint).select(F.col("value").alias("_file"))
+        df = (df.withColumn("_file", F.url_decode("_metadata.file_name"))
+              .join(old, "_file", "left_anti").drop("_file"))
     if "topic" in df.columns and source.topics:
         wanted = [t.strip() for t in source.topics.split(",")]
         df = df.where(F.col("topic").isin(*wanted))
