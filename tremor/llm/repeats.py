@@ -27,7 +27,7 @@ from tremor.llm.tables import read, staged, text_or_empty
 LENGTH = 200
 GRAM = 40
 #: Starts that one range of fingerprints holds on average.
-RANGE_STARTS = 500_000
+RANGE_STARTS = 4_000_000
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -105,7 +105,7 @@ def passage_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
     """(id, starts): places in ``texts`` (distinct id, text) where a passage starts that
-    also starts elsewhere, as packed 64-bit integers, in several rows per text."""
+    also starts elsewhere, as packed 32-bit integers, in several rows per text."""
     found = staged(texts.mapInArrow(passage_grams, "id long, gram long, n long"), "grams")
     common = found.groupBy("gram").agg(F.sum("n").alias("_n")).filter("_n > 1").select("gram")
     wanted = staged(found.join(common, "gram").groupBy("id").agg(
@@ -128,12 +128,12 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                     [pa.array(np.full(len(pieces), ids[row])),
                      pa.array([int(part[p[0]]) for p in pieces], pa.int64()),
                      pa.array([codes[p].tobytes() for p in pieces], pa.binary()),
-                     pa.array([at[p].tobytes() for p in pieces], pa.binary())],
+                     pa.array([at[p].astype(np.uint32).tobytes() for p in pieces], pa.binary())],
                     ["id", "part", "codes", "starts"])
 
     def scan(table: pa.Table) -> pa.Table:
         codes = [np.frombuffer(c.as_buffer(), np.uint64) for c in table.column("codes")]
-        places = [np.frombuffer(c.as_buffer(), np.int64) for c in table.column("starts")]
+        places = [np.frombuffer(c.as_buffer(), np.uint32) for c in table.column("starts")]
         family, batch, size = Family(), [], 0
         for c in codes:
             batch.append(c)
@@ -168,7 +168,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for row, data in each_text(batch, 1):
-                found = [np.frombuffer(s, np.int64) for s in batch.column(3)[row].as_py() or ()]
+                found = [np.frombuffer(s, np.uint32).astype(np.int64)
+                         for s in batch.column(3)[row].as_py() or ()]
                 begin = np.concatenate([np.zeros(0, np.int64), *found])
                 if batch.column(2)[row].as_py() > 1:
                     begin = np.arange(max(len(data) - LENGTH + 1, 0))
