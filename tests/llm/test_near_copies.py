@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tests.llm.helpers import documents, saved, words
+from tremor.llm import near_copies as module
 from tremor.llm.components import components
-from tremor.llm.near_copies import document_near_copies, near_copies
+from tremor.llm.near_copies import document_near_copies, near_copies, parities
 
 
 def shingles(text):
@@ -33,7 +36,8 @@ def plain_groups(rows):
     return [(i, len(s), min(groups[find(a)])) for a, (i, s) in enumerate(sets)]
 
 
-def test_groups_match_all_pairs(spark, scratch_dir):
+def test_groups_match_all_pairs(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 8)
     rng = random.Random(11)
     word = lambda: rng.choice("abcdefghij") + str(rng.randrange(300))
     rows = [(i, " ".join(word() for _ in range(rng.randrange(3, 80)))) for i in range(60)]
@@ -49,6 +53,17 @@ def test_groups_match_all_pairs(spark, scratch_dir):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == sorted(want)
 
 
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 30, 400, 5000):
+        a = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        b = np.concatenate([a[size // 5:], rng.integers(0, 1 << 63, size // 7, np.uint64)])
+        x, y = parities(np.concatenate([a, b]), np.array([0, len(a), len(a), len(a) + len(b)]))
+        flips = int(np.bitwise_count(x ^ y).sum())
+        assert flips <= len(np.setxor1d(a, b))
+        assert flips > 0 or size == 1
+
+
 def test_one_keeper_per_group_and_odd_rows(spark):
     text = "the same text in many rows of the table"
     rows = [(None, text), (4, text), (4, text + " again"), (3, text), (None, None), (None, "")]

@@ -8,9 +8,10 @@ coordinates share a bucket.
 Buckets are not expanded into pairs. In each of a few rounds every bucket names one
 pivot, and every node is compared with its likeliest pivot of another component;
 confirmed links merge components. In a large group of near copies almost all nodes
-are connected that way. Whatever still lies apart in a bucket is then compared
-exhaustively, if a sketch of the signatures does not rule the pair out. Links are
-confirmed on the full sets.
+are connected that way. What still lies apart in a bucket meets there, but a pair
+only becomes a row if two sketches allow it: one of the signatures, and one of parities,
+whose differing bits never outnumber the differing runs. Links are confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ COORDINATES = 64
 #: this are ruled out; with similarity 0.75, 16 are expected and 3.5 deviations allowed.
 MOST_DIFFERENT = 28
 PIVOT_ROUNDS = 3
+#: 64-bit numbers of a parity sketch.
+PARITIES = 8
+#: Nodes of a bucket, on average, that are compared at a time.
+BLOCK = 256
 
 
 def shingles(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +79,18 @@ def signatures(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One row of ``PARITIES`` numbers per non-empty set: every code flips one bit."""
+    starts = at[:-1][np.diff(at) > 0]
+    place = codes >> np.uint64(32)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    group = (place >> np.uint64(6)) % np.uint64(PARITIES)
+    out = np.zeros((len(starts), PARITIES), np.uint64)
+    for k in range(PARITIES if len(starts) else 0):
+        out[:, k] = np.bitwise_xor.reduceat(np.where(group == k, bit, np.uint64(0)), starts)
+    return out
+
+
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for t in W.slices(batch.column(0)):
@@ -91,12 +108,15 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketch = np.zeros((len(full), COORDINATES // 16), np.uint64)
             for k in range(COORDINATES):
                 sketch[full, k // 16] |= (rows[:, k] & np.uint64(15)) << np.uint64(4 * (k % 16))
+            parity = np.zeros((len(full), PARITIES), np.uint64)
+            parity[full] = parities(codes, at)
             as_lists = lambda x: pa.FixedSizeListArray.from_arrays(
                 pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*batch.slice(t.first, len(full)).columns[1:], pa.array(np.diff(at)),
-                 pa.array(node.view(np.int64), mask=~full), as_lists(bands), as_lists(sketch)],
-                [*batch.schema.names[1:], "n_shingles", "node", "bands", "sketch"])
+                 pa.array(node.view(np.int64), mask=~full), as_lists(bands), as_lists(sketch),
+                 as_lists(parity)],
+                [*batch.schema.names[1:], "n_shingles", "node", "bands", "sketch", "parity"])
 
 
 def different(a: Column, b: Column) -> Column:
@@ -153,20 +173,58 @@ def pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
             .groupBy(F.col("node").alias("a")).agg(F.min("_c").alias("_c")).select("a", "_c.b"))
 
 
-def remaining_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of one bucket in different components that the sketches allow. Nodes of
-    each bucket's main component only meet nodes outside it."""
+def allowed(a: pa.StructArray, b: pa.StructArray, percent: int) -> np.ndarray:
+    """Which pairs of two blocks lie in different components and pass both sketches."""
+    size = lambda block: block.field("n_shingles").to_numpy()
+    bits = lambda block: (block.field("bits").flatten().to_numpy().view(np.uint64)
+                          .reshape(len(block), -1).T)
+    nibbles, lowest = COORDINATES // 16, np.uint64(0x1111111111111111)
+    unlike = np.zeros((len(a), len(b)), np.int64)
+    flipped = np.zeros((len(a), len(b)), np.int64)
+    for i, (x, y) in enumerate(zip(bits(a), bits(b))):
+        x = x[:, None] ^ y
+        if i < nibbles:
+            x |= x >> np.uint64(1)
+            x |= x >> np.uint64(2)
+            unlike += np.bitwise_count(x & lowest)
+        else:
+            flipped += np.bitwise_count(x)
+    return ((a.field("root").to_numpy()[:, None] != b.field("root").to_numpy())
+            & (unlike <= MOST_DIFFERENT)
+            & ((100 + percent) * flipped <= (100 - percent) * (size(a)[:, None] + size(b))))
+
+
+def remaining_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket in different components that both sketches allow. Nodes
+    outside each bucket's main component meet all nodes, block by block, so that a
+    large bucket is spread over many tasks."""
     sizes = members.groupBy("key", "root").count()
-    main = sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("_main"),
-                                    F.count("root").alias("_n")).filter("_n > 1").drop("_n")
-    split = members.join(main, "key")
-    a = split.filter("root <> _main").select("key", F.col("node").alias("a"),
-                                             F.col("root").alias("_ra"), F.col("sketch").alias("_sa"))
-    b = split.select("key", F.col("node").alias("b"), F.col("root").alias("_rb"),
-                     F.col("sketch").alias("_sb"), (F.col("root") == F.col("_main")).alias("_in"))
-    apart = ((F.col("_ra") != F.col("_rb")) & (F.col("_in") | (F.col("a") < F.col("b")))
-             & (different(F.col("_sa"), F.col("_sb")) <= MOST_DIFFERENT))
-    return (a.join(b, (a["key"] == b["key"]) & apart).select("a", "b").distinct())
+    main = sizes.groupBy("key").agg(
+        F.max_by("root", F.struct("count", "root")).alias("_main"),
+        F.ceil(F.sum("count") / BLOCK).alias("_blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("_outer")).filter("_outer > 0")
+    item = F.struct("node", "root", "n_shingles", F.concat("sketch", "parity").alias("bits"))
+    split = (members.join(main, "key").join(nodes.select("node", "n_shingles", "parity"), "node")
+             .withColumn("_item", item))
+    part = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
+    every = split.groupBy("key", part("_blocks").alias("_block")).agg(
+        F.collect_list("_item").alias("b"))
+    outer = (split.filter("root <> _main").groupBy("key", "_blocks", part("_outer").alias("_part"))
+             .agg(F.collect_list("_item").alias("a"))
+             .select("key", "a", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for x, y in zip(batch.column(0), batch.column(1)):
+                i, j = np.nonzero(allowed(x.values, y.values, percent))
+                found.append(np.sort([x.values.field("node").to_numpy()[i],
+                                      y.values.field("node").to_numpy()[j]], axis=0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ends) for ends in np.concatenate(found, axis=1)], ["a", "b"])
+
+    return (outer.join(every, ["key", "_block"]).select("a", "b")
+            .mapInArrow(compare, "a long, b long").distinct())
 
 
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -180,11 +238,12 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     text = text_or_empty()
     rows = staged(docs.select(text.alias("text"), "doc_id", F.xxhash64(text).alias("text_hash"))
                   .mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, node long,"
-                                        " bands array<long>, sketch array<long>"), "signatures")
+                                        " bands array<long>, sketch array<long>, parity array<long>"), "signatures")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash"))
     nodes = rows.filter("node is not null").groupBy("node").agg(
         first.alias("first"), F.any_value("bands").alias("bands"),
-        F.any_value("sketch").alias("sketch"))
+        F.any_value("sketch").alias("sketch"), F.any_value("parity").alias("parity"),
+        F.any_value("n_shingles").alias("n_shingles"))
     held = nodes.select("node", "sketch", F.explode("bands").alias("key"))
     shared = held.groupBy("key").count().filter("count > 1").select("key")
     members = staged(held.join(shared, "key").select(
@@ -206,7 +265,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
                   .mapInArrow(encode, "node long, codes binary").dropDuplicates(["node"]), "sets")
     for turn in range(PIVOT_ROUNDS):
         members = merged(members, confirmed(pivot_pairs(members, turn), sets, percent))
-    members = merged(members, confirmed(remaining_pairs(members), sets, percent))
+    members = merged(members, confirmed(remaining_pairs(members, nodes, percent), sets, percent))
 
     roots = members.select("node", F.col("root").alias("_root")).distinct()
     parts = nodes.select("node", "first").join(roots, "node", "left").withColumn(
