@@ -174,7 +174,8 @@ def pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
 
 
 def allowed(a: pa.StructArray, b: pa.StructArray, percent: int) -> np.ndarray:
-    """Which pairs of two blocks lie in different components and pass both sketches."""
+    """Which pairs of two blocks lie in different components and pass both sketches.
+    Two nodes outside the main component meet twice; one of the meetings counts."""
     size = lambda block: block.field("n_shingles").to_numpy()
     bits = lambda block: (block.field("bits").flatten().to_numpy().view(np.uint64)
                           .reshape(len(block), -1).T)
@@ -189,7 +190,9 @@ def allowed(a: pa.StructArray, b: pa.StructArray, percent: int) -> np.ndarray:
             unlike += np.bitwise_count(x & lowest)
         else:
             flipped += np.bitwise_count(x)
-    return ((a.field("root").to_numpy()[:, None] != b.field("root").to_numpy())
+    once = (b.field("inner").to_numpy(zero_copy_only=False)
+            | (a.field("node").to_numpy()[:, None] < b.field("node").to_numpy()))
+    return (once & (a.field("root").to_numpy()[:, None] != b.field("root").to_numpy())
             & (unlike <= MOST_DIFFERENT)
             & ((100 + percent) * flipped <= (100 - percent) * (size(a)[:, None] + size(b))))
 
@@ -203,7 +206,8 @@ def remaining_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataF
         F.max_by("root", F.struct("count", "root")).alias("_main"),
         F.ceil(F.sum("count") / BLOCK).alias("_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("_outer")).filter("_outer > 0")
-    item = F.struct("node", "root", "n_shingles", F.concat("sketch", "parity").alias("bits"))
+    item = F.struct("node", "root", "n_shingles", F.concat("sketch", "parity").alias("bits"),
+                    (F.col("root") == F.col("_main")).alias("inner"))
     split = (members.join(main, "key").join(nodes.select("node", "n_shingles", "parity"), "node")
              .withColumn("_item", item))
     part = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
