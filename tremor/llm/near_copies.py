@@ -200,15 +200,15 @@ def allowed(a: pa.StructArray, b: pa.StructArray, percent: int) -> np.ndarray:
 def remaining_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket in different components that both sketches allow. Nodes
     outside each bucket's main component meet all nodes, block by block, so that a
-    large bucket is spread over many tasks."""
+    large bucket is spread over many tasks. A pair counts in its first common bucket."""
     sizes = members.groupBy("key", "root").count()
     main = sizes.groupBy("key").agg(
         F.max_by("root", F.struct("count", "root")).alias("_main"),
         F.ceil(F.sum("count") / BLOCK).alias("_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("_outer")).filter("_outer > 0")
     item = F.struct("node", "root", "n_shingles", F.concat("sketch", "parity").alias("bits"),
-                    (F.col("root") == F.col("_main")).alias("inner"))
-    split = (members.join(main, "key").join(nodes.select("node", "n_shingles", "parity"), "node")
+                    "bands", (F.col("root") == F.col("_main")).alias("inner"))
+    split = (members.join(main, "key").join(nodes.select("node", "n_shingles", "parity", "bands"), "node")
              .withColumn("_item", item))
     part = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
     every = split.groupBy("key", part("_blocks").alias("_block")).agg(
@@ -220,14 +220,19 @@ def remaining_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataF
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((2, 0), np.int64)]
-            for x, y in zip(batch.column(0), batch.column(1)):
+            for key, x, y in zip(*batch.columns):
                 i, j = np.nonzero(allowed(x.values, y.values, percent))
+                x_keys, y_keys = (v.values.field("bands").flatten().to_numpy().reshape(-1, BANDS)[at]
+                                  for v, at in ((x, i), (y, j)))
+                first = np.argmax(x_keys == y_keys, axis=1)
+                here = x_keys[np.arange(len(i)), first] == key.as_py()
+                i, j = i[here], j[here]
                 found.append(np.sort([x.values.field("node").to_numpy()[i],
                                       y.values.field("node").to_numpy()[j]], axis=0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ends) for ends in np.concatenate(found, axis=1)], ["a", "b"])
 
-    return (outer.join(every, ["key", "_block"]).select("a", "b")
+    return (outer.join(every, ["key", "_block"]).select("key", "a", "b")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
