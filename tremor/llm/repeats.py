@@ -93,23 +93,43 @@ def each_text(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, np.ndar
 
 
 def passage_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams of each text and their number of places; a task lists equal texts once."""
+    seen = set()
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for row, text in each_text(batch, 1):
-            if len(text) >= LENGTH:
+            if len(text) >= LENGTH and ids[row] not in seen:
+                seen.add(ids[row])
                 codes, times = np.unique(grams(text)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(codes), ids[row])), pa.array(codes.view(np.int64)),
                      pa.array(times)], ["id", "gram", "n"])
 
 
-def repeated_starts(texts: DataFrame) -> DataFrame:
-    """(id, starts): places in ``texts`` (distinct id, text) where a passage starts that
-    also starts elsewhere, as packed 32-bit integers, in several rows per text."""
-    found = staged(texts.mapInArrow(passage_grams, "id long, gram long, n long"), "grams")
-    common = found.groupBy("gram").agg(F.sum("n").alias("_n")).filter("_n > 1").select("gram")
+def packed(places: np.ndarray) -> bytes:
+    """Ascending numbers as steps from one to the next, as narrow as the widest step."""
+    steps = np.diff(places, prepend=places[:1])
+    return steps.astype(np.min_scalar_type(int(steps.max(initial=0)))).tobytes()
+
+
+def unpacked(steps: pa.Scalar, first: int, count: int) -> np.ndarray:
+    data = steps.as_buffer()
+    return first + np.cumsum(np.frombuffer(data, f"u{data.size // count}"), dtype=np.int64)
+
+
+def repeated_starts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, starts): places where a passage starts that also starts elsewhere, as packed
+    32-bit integers, in several rows per text. ``texts`` (id, text) holds every text of
+    ``rows`` once."""
+    found = staged(rows.select("id", "text").mapInArrow(
+        passage_grams, "id long, gram long, n long"), "grams")
+    common = found.groupBy("gram").agg(
+        F.min("id").alias("_low"), F.max("id").alias("_high"), F.max("n").alias("_n")
+    ).filter("_low <> _high or _n > 1").select("gram")
     wanted = staged(found.join(common, "gram").groupBy("id").agg(
-        F.collect_list("gram").alias("grams"), F.sum("n").alias("n")), "common-grams")
+        F.collect_set(F.struct("gram", "n")).alias("_grams")).select(
+        "id", F.col("_grams.gram").alias("grams"),
+        F.aggregate("_grams.n", F.lit(0).cast("long"), lambda a, n: a + n).alias("n")), "common-grams")
     starts = (wanted.agg(F.sum("n")).first()[0] or 0) * (LENGTH - GRAM) // 2
     ranges = int(starts // RANGE_STARTS) + 1
 
@@ -128,12 +148,12 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                     [pa.array(np.full(len(pieces), ids[row])),
                      pa.array([int(part[p[0]]) for p in pieces], pa.int64()),
                      pa.array([codes[p].tobytes() for p in pieces], pa.binary()),
-                     pa.array([at[p].astype(np.uint32).tobytes() for p in pieces], pa.binary())],
-                    ["id", "part", "codes", "starts"])
+                     pa.array([int(at[p[0]]) for p in pieces], pa.int64()),
+                     pa.array([packed(at[p]) for p in pieces], pa.binary())],
+                    ["id", "part", "codes", "first", "steps"])
 
     def scan(table: pa.Table) -> pa.Table:
         codes = [np.frombuffer(c.as_buffer(), np.uint64) for c in table.column("codes")]
-        places = [np.frombuffer(c.as_buffer(), np.uint32) for c in table.column("starts")]
         family, batch, size = Family(), [], 0
         for c in codes:
             batch.append(c)
@@ -142,13 +162,14 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                 family.add(np.concatenate(batch))
                 batch, size = [], 0
         family.add(np.concatenate([np.zeros(0, np.uint64), *batch]))
-        kept = [p[family.repeated(c)].tobytes() for c, p in zip(codes, places)]
+        kept = [unpacked(steps, first.as_py(), len(c))[family.repeated(c)].astype(np.uint32).tobytes()
+                for c, first, steps in zip(codes, table.column("first"), table.column("steps"))]
         return pa.table({"id": table.column("id"), "starts": pa.array(kept, pa.binary())})
 
-    return (texts.join(wanted, "id").select("id", "text", "grams")
-            .mapInArrow(fingerprints, "id long, part long, codes binary, starts binary")
-            .groupBy("part").applyInArrow(scan, "id long, starts binary")
-            .filter(F.length("starts") > 0))
+    return staged(texts.join(wanted, "id").select("id", "text", "grams")
+                  .mapInArrow(fingerprints, "id long, part long, codes binary, first long, steps binary")
+                  .groupBy("part").applyInArrow(scan, "id long, starts binary")
+                  .filter(F.length("starts") > 0), "repeated-starts")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -161,7 +182,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
     rows = docs.select("doc_id", F.xxhash64(text).alias("id"), text.alias("text"))
     texts = rows.groupBy("id").agg(F.first("text").alias("text"), F.count("id").alias("copies"))
-    starts = repeated_starts(texts.select("id", "text")).groupBy("id").agg(
+    starts = repeated_starts(rows, texts.select("id", "text")).groupBy("id").agg(
         F.collect_list("starts").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tremor.session import new_run_dir
 
+#: Whether Spark removes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of one table, so that clashing extra ones never matter."""
@@ -17,11 +20,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once below ``spark.checkpoint.dir`` and read back.
 
     Later steps read the files, so they neither repeat the work nor depend on an
-    executor that may be lost.
+    executor that may be lost. The shuffle files of the finished step are removed at
+    once instead of filling the executors' disks until the job ends.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, name), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_or_empty(name: str = "text") -> Column:
