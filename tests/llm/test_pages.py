@@ -46,3 +46,12 @@ def test_blocks_keep_order_and_links():
     texts, paths, links = blocks("<ul><li><a href='x'>one</a><li>two<br>three</ul><p class='a-b'>four")
     assert texts == ["one", "two three", "four"]
     assert paths[2] == ["p", "a", "b"] and np.allclose(links, [1, 0, 0])
+
+
+def test_only_whole_hidden_elements_are_dropped():
+    hidden = "<svg class='a/b'><text>no</text></svg><template>no</template><title>no</title>"
+    for tag in ("<svg/>", "<svg viewBox='0 > 1' />", "<svg-icon></svg-icon>", "<title-bar></title-bar>",
+                "<template-x>", "<svg>", "<noscript>", "<SVG width=1>"):
+        texts = blocks(f"{hidden}<p>One</p>{tag}<p>Two</p><p>Three</p>")[0]
+        assert texts == ["One", "Two", "Three"], tag
+    assert blocks("<p>One <svg/>two<svg><text>no</text></svg> three</p>")[0] == ["One two three"]

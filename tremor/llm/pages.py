@@ -38,15 +38,29 @@ OTHER_NAMES, WORD_BUCKETS, HIDDEN = 16, 16, 12
 WIDTH = len(NAMES) + OTHER_NAMES + WORD_BUCKETS + 3
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
-                   "q s samp small span strike strong sub sup time tt u var wbr".split())
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+                   "q s samp small span strike strong sub sup svg time tt u var wbr".split())
+EMPTY = frozenset("area base br col embed hr img input link meta param source svg track wbr".split())
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title|textarea)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?!svg(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|/)(?<=/)>)"
+    r"(script|style|noscript|template|svg|iframe|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s>/]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>|([^<]+|<)", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Elements that hide their content only if they are closed, and any end of them.
+CLOSED = {name: (re.compile(rf"<{name}(?=[\s/>])", re.I), re.compile(rf"</{name}\s*>", re.I))
+          for name in ("noscript", "template", "svg")}
 SAMPLE_PAGES = 400
 
 
+def without_unclosed(html: str) -> str:
+    """The page with opening tags that no closing tag follows made empty elements, so
+    that they do not hide the rest of the page."""
+    for begin, end in CLOSED.values():
+        if begin.search(html):
+            last = max((m.start() for m in end.finditer(html)), default=0)
+            html = html[:last] + begin.sub("<wbr", html[last:])
+    return html
+
+
 def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
     """Text, surrounding names and share of linked text of every block, in order."""
     texts, paths, links = [], [], []
@@ -64,7 +78,7 @@ def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
         parts.clear()
         linked = 0
 
-    for raw, ending, tag, rest, text in TOKEN.findall(html):
+    for raw, ending, tag, rest, text in TOKEN.findall(without_unclosed(html)):
         if text:
             parts.append(text)
             linked += len(text) if any(t == "a" for t, _ in stack[-3:]) else 0
