@@ -9,7 +9,7 @@ import numpy as np
 
 from tests.conftest import data_dir
 from tests.llm.helpers import saved
-from tremor.llm.pages import blocks, fit, main_text, page_texts
+from tremor.llm.pages import blocks, fit, main_text, named_labels, page_texts
 
 
 def test_articles_of_the_sample_pages(spark):
@@ -55,3 +55,24 @@ def test_only_whole_hidden_elements_are_dropped():
         texts = blocks(f"{hidden}<p>One</p>{tag}<p>Two</p><p>Three</p>")[0]
         assert texts == ["One", "Two", "Three"], tag
     assert blocks("<p>One <svg/>two<svg><text>no</text></svg> three</p>")[0] == ["One two three"]
+
+
+def test_names_around_the_whole_text_do_not_count(spark):
+    story = ("<h1>A title</h1><p>First part of the text, long enough to read.</p>"
+             "<p class='share-price'>Second part of the text, long enough to read.</p>")
+    want = ["A title", "First part of the text, long enough to read.",
+            "Second part of the text, long enough to read."]
+    comments = "<div class='comments'><article class='comment'><p>I liked it.</p></article></div>"
+    nav = "<nav><a href='/'>Home</a></nav>"
+    pages = [f"<body class='has-sidebar'>{nav}<article>{story}</article>{comments}</body>",
+             f"<body class='sidebar'><main class='no-header'>{nav}<article>{story}</article>{comments}</main></body>",
+             f"<body><form>{nav}<article class='widget'>{story}</article>{comments}</form></body>",
+             f"<body class='social'><form>{nav}<div>{story}</div><div class='comments'>Good.</div></form></body>"]
+    for page in pages:
+        texts, paths, _ = blocks(page)
+        assert [t for t, y in zip(texts, named_labels(paths)) if y] == want, page
+    train = spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet")
+    odd = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages[:3])],
+                                "page_id long, url string, html string")
+    for r in main_text(odd, fit(train)).collect():
+        assert r.text == "\n\n".join(want), pages[r.page_id]

@@ -33,6 +33,7 @@ UNWANTED = ("nav", "header", "footer", "aside", "form", "button", "select", "men
             "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "cookie",
             "consent", "disqus", "newsletter", "notice", "popup", "promo", "related", "share",
             "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget")
+MAIN_NAMES = frozenset(MAIN)
 NAMES = {n: i for i, n in enumerate(MAIN + UNWANTED)}
 OTHER_NAMES, WORD_BUCKETS, HIDDEN = 16, 16, 12
 WIDTH = len(NAMES) + OTHER_NAMES + WORD_BUCKETS + 3
@@ -61,10 +62,45 @@ def without_unclosed(html: str) -> str:
     return html
 
 
+class Element:
+    """An open element: tag, names it gives its blocks, and length of the text inside."""
+
+    __slots__ = ("tag", "names", "parent", "size")
+
+    def __init__(self, tag: str, found: str, parent: Element | None) -> None:
+        self.tag, self.parent, self.size = tag, parent, 0
+        self.names = [tag]
+        for name in found.split():
+            if name in NAMES:
+                self.names.append(name)
+            else:
+                # A listed word inside a longer name, as in share-price, is another name.
+                self.names += [n + "-" if n in NAMES else n for n in re.split(r"[^a-z0-9]+", name) if n]
+
+
+def clear_wrappers(elements: list[Element]) -> None:
+    """Take the names from all elements around the page's text, which say nothing about
+    single blocks: those around the longest article or, on a page without one, those
+    around its first heading that hold most of the text."""
+    main = [e for e in elements if e.tag in MAIN or not MAIN_NAMES.isdisjoint(e.names)]
+    if main:
+        inner = max(main, key=lambda e: (e.tag == "article", e.size))
+        least = 0
+    else:
+        least = sum(e.size for e in elements if e.parent is None) / 2
+        large = [e for e in elements if e.size > least]
+        inner = next((e for e in elements if e.tag == "h1"), large[-1] if large else None)
+    while inner is not None:
+        if inner.size > least or main:
+            inner.names = [n for n in inner.names if n in MAIN or n == inner.tag and n not in UNWANTED]
+        inner = inner.parent
+
+
 def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
     """Text, surrounding names and share of linked text of every block, in order."""
     texts, paths, links = [], [], []
-    stack: list[tuple[str, list[str]]] = []
+    stack: list[Element] = []
+    elements: list[Element] = []
     parts: list[str] = []
     linked = 0
 
@@ -73,7 +109,9 @@ def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             texts.append(text)
-            paths.append([n for _, names in stack for n in names])
+            paths.append(stack[:])
+            for e in stack:
+                e.size += len(text)
             links.append(min(linked / len(text), 1.0))
         parts.clear()
         linked = 0
@@ -81,7 +119,7 @@ def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
     for raw, ending, tag, rest, text in TOKEN.findall(without_unclosed(html)):
         if text:
             parts.append(text)
-            linked += len(text) if any(t == "a" for t, _ in stack[-3:]) else 0
+            linked += len(text) if any(e.tag == "a" for e in stack[-3:]) else 0
             continue
         tag = tag.lower()
         if tag == "br":
@@ -90,7 +128,7 @@ def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
             continue
         if tag not in INLINE:
             close()
-        open_tags = [t for t, _ in stack]
+        open_tags = [e.tag for e in stack]
         if ending:
             if tag in open_tags:
                 del stack[len(open_tags) - 1 - open_tags[::-1].index(tag):]
@@ -102,9 +140,15 @@ def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
                 if inner is not None and open_tags[inner] == last:
                     del stack[inner:]
             found = " ".join(a or b or c for a, b, c in NAMED.findall(rest)).lower()
-            stack.append((tag, [tag, *re.split(r"[^a-z0-9]+", found)] if found else [tag]))
+            stack.append(Element(tag, found, stack[-1] if stack else None))
+            elements.append(stack[-1])
     close()
-    return texts, paths, links
+    clear_wrappers(elements)
+    named = [[n for e in path for n in e.names] for path in paths]
+    if any(not MAIN_NAMES.isdisjoint(p) for p in named):
+        # Outside a named article, parts of longer names tell what a block is.
+        named = [[n.rstrip("-") for n in p] if MAIN_NAMES.isdisjoint(p) else p for p in named]
+    return texts, named, links
 
 
 def describe(texts: list[str], paths: list[list[str]], links: list[float]) -> np.ndarray:
@@ -210,7 +254,8 @@ def example(html: str, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray
     for _ in range(rng.integers(0, 6) if texts else 0):
         at, name = rng.integers(len(texts)), UNWANTED[rng.integers(len(UNWANTED))]
         texts.insert(at, texts[rng.integers(len(texts))])
-        paths.insert(at, [*paths[at], "div", name])
+        # Some are longer names that only hold a listed word and decide nothing.
+        paths.insert(at, [*paths[at], "div", name if rng.random() < 0.8 else name + "-"])
         links.insert(at, float(rng.random() < 0.3))
     y, x = named_labels(paths), describe(texts, paths, links)
     if rng.random() < 0.2:
