@@ -13,6 +13,10 @@ TABLES = ("sensor_messages", "accel_history", "accel_feed", "forecast_feed",
           "ingest_requests", "archive_files")
 
 
+# A backup of 140 MB needs more than the usual heap of 1 GB.
+os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 4g pyspark-shell")
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 

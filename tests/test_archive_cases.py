@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from tremor.plans.archive import keyed_lines_from_backups, replay_counts
 from tremor.sinks.archive import write_archive_batch
@@ -25,6 +28,29 @@ def test_restore_backup(spark):
     assert [(r.path, r.idx) for r in rows if not r.parsed] == [("archive/y/part-00000.json", None)]
 
 
+def test_restore_backup_above_the_variant_limit(spark, scratch_dir):
+    # Made-up backup of 140 MB: 140 messages of one million characters.
+    folder = Path(scratch_dir, "archive")
+    folder.mkdir()
+    entry = '{"k" : {"s":"' + "x" * 1_000_000 + '"}}'
+    (folder / "part-00000.json").write_text("[" + ",\n".join([entry] * 140) + "]")
+    got = A.restore_archive(A.read_archive_files(spark, scratch_dir)).groupBy("parsed", "key").agg(
+        F.count("*").alias("n"), F.sum(F.length("value")).alias("chars")).collect()
+    assert [tuple(r) for r in got] == [(True, "k", 140, 140 * 1_000_008)]
+
+
+def test_only_whole_arrays_of_objects_parse(spark):
+    # Deliberately broken backups, made up for the test.
+    broken = ['[{"a":1}', '[{"a":1}] x', '[{"a":1},]', '[,{"a":1}]', '[{"a":1} {"b":2}]', '{"a":1}', "",
+              '[{"a":NaN}]', '["{}"]', "[null]", '[{"a":1,"a":2}]', "[{'a':1}]", None]
+    f = files(spark, [(f"archive/{i}.json", text) for i, text in enumerate(broken)]
+              + [("archive/empty.json", " [ ] "), ("archive/good.json", ' [ {"a":[1,"],["]} , {} ]\n')])
+    rows = A.restore_archive(f).collect()
+    assert sorted(r.path for r in rows if not r.parsed) == sorted(f"archive/{i}.json" for i in range(len(broken)))
+    assert [(r.path, r.idx, r.key, r.value) for r in rows if r.parsed] == [
+        ("archive/good.json", 0, "a", '[1,"],["]')]
+
+
 def test_repair_legacy_blocks(spark):
     f = files(spark, [("legacy/t/part-00001", 'dev A: [ {"x": 1} ]devB: [{"x": 2},\n{"x": 3}]')])
     rows = [(r.idx, r.key, r.value, r.valid) for r in A.repair_legacy_archive(f).orderBy("idx").collect()]

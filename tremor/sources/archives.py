@@ -7,6 +7,11 @@ files works just as well. Paths are relative to the archive root.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from json import JSONDecoder
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,9 @@ KEYED_LINES_SUFFIX = ".data"
 # ']' that is followed by the end or by anything but ','.
 LEGACY_BLOCK = r"([^:]*):\s*(\[.*?\])(?!,)"
 LINE_BREAK = r"\r\n|\r|\n"
+BLANKS = re.compile(r"[ \t\r\n]*")
+#: Text of the elements that are passed on at a time.
+ELEMENT_CHARS = 4_000_000
 
 
 def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
@@ -40,24 +48,75 @@ def is_backup_file(path) -> F.Column:
     return F.col(path).startswith(BACKUP_PREFIX) & F.col(path).endswith(".json")
 
 
+def _distinct(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    if len(found := dict(pairs)) < len(pairs):
+        raise ValueError("repeated key")
+    return found
+
+
+def _refuse(name: str) -> None:
+    raise ValueError(name)
+
+
+#: Strict JSON without repeated keys; numbers stay text, as only their form matters.
+READER = JSONDecoder(object_pairs_hook=_distinct, parse_int=str, parse_float=str, parse_constant=_refuse)
+
+
+def array_elements(text: str | None) -> list[str] | None:
+    """The texts of the objects in a JSON array; None if the text is anything else."""
+    skip = lambda at: BLANKS.match(text, at).end()
+    if text is None or text[(at := skip(0)):at + 1] != "[":
+        return None
+    found, at = [], skip(at + 1)
+    if text[at:at + 1] != "]":
+        while True:
+            try:
+                value, end = READER.raw_decode(text, at)
+            except (ValueError, RecursionError):
+                return None
+            if not isinstance(value, dict):
+                return None
+            found.append(text[at:end])
+            at = skip(end)
+            if text[at:at + 1] != ",":
+                break
+            at = skip(at + 1)
+    return found if text[at:at + 1] == "]" and skip(at + 1) == len(text) else None
+
+
+def split_backups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, idx, element) of each file; one row without idx if it does not parse."""
+    for batch in batches:
+        for path, content in zip(*batch.columns):
+            elements = array_elements(content.as_py())
+            first, size = 0, 0
+            for i, e in enumerate([None] if elements is None else elements, 1):
+                size += len(e or "")
+                if size >= ELEMENT_CHARS or i == len(elements or [None]):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path.as_py()] * (i - first), pa.string()),
+                         pa.array([None] if elements is None else range(first, i), pa.int32()),
+                         pa.array([None] if elements is None else elements[first:i], pa.string())],
+                        ["path", "idx", "element"])
+                    first, size = i, 0
+
+
 def restore_archive(files: DataFrame) -> DataFrame:
     """(path, idx, key, value, parsed) from JSON backup files.
 
     A file parses when its content is one JSON array of objects; it then gives
     one row per (element, entry) with the entry value as compact JSON. A file
-    that does not parse gives one row with parsed = false. Each file is parsed
-    once; the per-file explode keeps both outcomes in a single pass.
+    that does not parse gives one row with parsed = false. A VARIANT has a size
+    limit, so every element is parsed on its own and a file may be larger.
     """
-    docs = files.where(is_backup_file("path")).select(
-        "path", F.try_variant_get(parse_document(F.col("content")), "$",
-                                  "array<map<string,variant>>").alias("_arr"))
-    parsed = F.coalesce(F.col("_arr").isNotNull()
-                        & F.forall("_arr", lambda e: e.isNotNull()), F.lit(False))
-    s = docs.select("path", parsed.alias("parsed"),
-                    F.posexplode_outer(F.when(parsed, F.col("_arr"))).alias("idx", "_m"))
-    s = s.select("path", "parsed", "idx", F.explode_outer("_m").alias("key", "_v"))
+    docs = files.where(is_backup_file("path")).select("path", "content").mapInArrow(
+        split_backups, "path string, idx int, element string").select(
+        "path", "idx", F.try_variant_get(parse_document(F.col("element")), "$",
+                                         "map<string,variant>").alias("_m"))
+    s = docs.select("path", "idx", F.col("_m").isNotNull().alias("parsed"),
+                    F.explode_outer("_m").alias("key", "_v"))
     return (s.where(~F.col("parsed") | F.col("key").isNotNull())
-            .select("path", F.when(F.col("parsed"), F.col("idx")).cast("int").alias("idx"),
+            .select("path", F.when(F.col("parsed"), F.col("idx")).alias("idx"),
                     "key", compact_json(F.col("_v")).alias("value"), "parsed"))
 
 
