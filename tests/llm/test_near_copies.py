@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.helpers import documents, saved, words
 from tremor.llm import near_copies as module
@@ -77,3 +79,20 @@ def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 9)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {7: 7, 9: 7}
+
+
+def test_the_sketch_rules_out_fewer_true_links_than_the_bands():
+    size, share = module.COORDINATES, 0.25
+    lost = sum(math.comb(size, k) * share ** k * (1 - share) ** (size - k)
+               for k in range(module.MOST_DIFFERENT + 1, size + 1))
+    assert lost < (1 - 0.75 ** module.ROWS) ** module.BANDS / 10
+
+
+def test_pairs_with_many_unlike_coordinates_are_still_compared():
+    def node(number, unlike):
+        nibbles = [int("1" * max(0, min(16, unlike - 16 * i)) or "0", 16) for i in range(4)]
+        return {"node": number, "root": number, "n_shingles": 100, "inner": False,
+                "bits": nibbles + [0] * module.PARITIES}
+
+    a, b = pa.array([node(1, 0)]), pa.array([node(2, 31), node(3, 60)])
+    assert module.allowed(a, b, 75).tolist() == [[True, False]]

@@ -32,8 +32,9 @@ SHINGLE = 5
 BANDS, ROWS = 21, 3
 COORDINATES = 64
 #: Sketches hold 4 bits of every coordinate. Pairs differing in more coordinates than
-#: this are ruled out; with similarity 0.75, 16 are expected and 3.5 deviations allowed.
-MOST_DIFFERENT = 28
+#: this are ruled out; with similarity 0.75, 16 are expected and more than 34 occur in
+#: fewer than 1 in 10 million cases, far below what the bands lose.
+MOST_DIFFERENT = 34
 PIVOT_ROUNDS = 3
 #: 64-bit numbers of a parity sketch.
 PARITIES = 8
