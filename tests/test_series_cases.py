@@ -101,3 +101,35 @@ def test_forecasts_can_be_anchored_per_device(spark):
     own = {r.deviceid: r.timestamp for r in A.forecast_arima(obs, anchor="device").collect()}
     assert glob["early"] == glob["late"] == own["late"]
     assert own["early"] == own["late"] - 3000
+
+
+def test_fits_follow_the_trimmed_series(spark):
+    nan = float("nan")
+    series = {"one hole": [0.0, 1.0, 3.0, nan, 4.0, 9.0, 7.0], "empty": [nan, nan],
+              "edges": [nan, 0.0, 10.0, 16.0, 20.0, 23.0, nan], "pair": [1.0, nan]}
+    obs = obs_frame(spark, series)
+    for bucket in (2, 3600):
+        fits = {r.deviceid: r for r in A.fit_arima(obs, bucket).collect()}
+        kept = {}
+        for r in S.trim_series(obs).orderBy("deviceid", "t").collect():
+            kept.setdefault(r.deviceid, []).append(r.value)
+        assert fits.keys() == kept.keys() == series.keys()
+        for device, y in kept.items():
+            d = np.diff(y)
+            assert fits[device].n_pairs == max(0, len(d) - 1)
+            assert fits[device].last_value == y[-1]
+            assert fits[device].last_diff == (d[-1] if len(d) else None)
+            if fits[device].fitted:
+                phi, c = np.polyfit(d[:-1], d[1:], 1)
+                assert math.isclose(fits[device].phi, phi) and math.isclose(fits[device].c, c)
+        assert fits["one hole"].fitted and fits["edges"].fitted and not fits["empty"].fitted
+
+
+def test_long_gaps_stay_cheap(spark):
+    years = 2 * 365 * 86400
+    values = [0.0, 1.0, 3.0, 2.0, 5.0]
+    rows = [("a", dt.datetime.fromtimestamp(t, dt.timezone.utc), v)
+            for t, v in zip([0, 1, 2, years, years + 1], values)]
+    fit = A.fit_arima(spark.createDataFrame(rows, "deviceid string, t timestamp, value double")).first()
+    assert fit.n_pairs == years and fit.fitted
+    assert S.CHUNK_SECONDS < 10_000  # seconds of a gap that one row holds at most

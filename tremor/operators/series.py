@@ -52,37 +52,68 @@ def _seconds(obs: DataFrame) -> DataFrame:
     return obs.select("deviceid", F.unix_seconds("t").alias("s"), "value")
 
 
-def neighbours(obs: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def neighbours(obs: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
+               skip_nan: bool = False) -> DataFrame:
     """Each observed second with the previous and next observed second of its device.
 
     Input ``(deviceid, t, value)``, one row per observed second. Output adds
     ``s`` (epoch seconds), ``prev_s, prev_v, next_s, next_v`` (NULL at the ends).
+    With ``skip_nan`` seconds without a number count as not observed, and
+    ``prev_hole, next_hole`` tell whether one lies before the neighbour.
     """
     o = _seconds(obs).withColumn("b", F.floor(F.col("s") / F.lit(bucket_seconds)))
-    w = Window.partitionBy("deviceid", "b").orderBy("s")
-    o = o.select("*",
-                 F.lag("s").over(w).alias("prev_s"), F.lag("value").over(w).alias("prev_v"),
-                 F.lead("s").over(w).alias("next_s"), F.lead("value").over(w).alias("next_v"))
+    no_number = F.col("value").isNull() | F.isnan("value")
+    o = o.withColumns({"hole": no_number if skip_nan else F.lit(False),
+                       "at": F.when(~no_number, F.col("s")) if skip_nan else F.col("s"),
+                       "v": F.when(~no_number, F.col("value")) if skip_nan else F.col("value")})
+    nulls = "IGNORE NULLS" if skip_nan else ""
+
+    def near(function: str, column: str, within: str) -> Column:
+        return F.expr(f"{function}({column}) {nulls if column != 'hole' else ''} OVER ({within})")
+
+    inside, across = "PARTITION BY deviceid, b ORDER BY s", "PARTITION BY deviceid ORDER BY b"
+    o = o.select("*", *[near(f, c, inside).alias(f"{name}_{c}") for f, name in
+                        (("lag", "prev"), ("lead", "next")) for c in ("at", "v", "hole")])
     ends = o.groupBy("deviceid", "b").agg(
-        F.min("s").alias("head_s"), F.min_by("value", "s").alias("head_v"),
-        F.max("s").alias("tail_s"), F.max_by("value", "s").alias("tail_v"))
-    wb = Window.partitionBy("deviceid").orderBy("b")
-    links = ends.select(
-        "deviceid", "b",
-        F.lag("tail_s").over(wb).alias("pb_s"), F.lag("tail_v").over(wb).alias("pb_v"),
-        F.lead("head_s").over(wb).alias("nb_s"), F.lead("head_v").over(wb).alias("nb_v"))
-    cols = ["deviceid", "s", "value", "prev_s", "prev_v", "next_s", "next_v"]
-    inner = o.where(F.col("prev_s").isNotNull() & F.col("next_s").isNotNull()).select(*cols)
-    edge = (o.where(F.col("prev_s").isNull() | F.col("next_s").isNull())
+        F.min("at").alias("head_at"), F.min_by("v", "at").alias("head_v"),
+        F.min_by("hole", "s").alias("head_hole"), F.max("at").alias("tail_at"),
+        F.max_by("v", "at").alias("tail_v"), F.max_by("hole", "s").alias("tail_hole"))
+    before = [F.expr(f"lag(tail_{c}) {nulls if c != 'hole' else ''} OVER ({across})").alias(f"pb_{c}")
+              for c in ("at", "v", "hole")]
+    after = [F.expr(f"lead(head_{c}) {nulls if c != 'hole' else ''} OVER ({across})").alias(f"nb_{c}")
+             for c in ("at", "v", "hole")]
+    links = ends.select("deviceid", "b", *before, *after)
+    o = o.where(~F.col("hole"))
+    names = ["prev_at", "prev_v", "next_at", "next_v", "prev_hole", "next_hole"]
+    inner = o.where(F.col("prev_at").isNotNull() & F.col("next_at").isNotNull())
+
+    def linked(name: str) -> Column:
+        side, what = name.split("_")
+        own = "prev_at" if side == "prev" else "next_at"
+        link = F.col(f"{side[0]}b_{what}")
+        if what == "hole":
+            return F.coalesce(name, link, F.lit(False)).alias(name)
+        return F.when(F.col(own).isNotNull(), F.col(name)).otherwise(link).alias(name)
+
+    edge = (o.where(F.col("prev_at").isNull() | F.col("next_at").isNull())
             .join(links, ["deviceid", "b"], "left")
-            .select("deviceid", "s", "value",
-                    F.coalesce("prev_s", "pb_s").alias("prev_s"),
-                    F.when(F.col("prev_s").isNotNull(), F.col("prev_v"))
-                     .otherwise(F.col("pb_v")).alias("prev_v"),
-                    F.coalesce("next_s", "nb_s").alias("next_s"),
-                    F.when(F.col("next_s").isNotNull(), F.col("next_v"))
-                     .otherwise(F.col("nb_v")).alias("next_v")))
-    return inner.unionByName(edge)
+            .select("deviceid", "s", "value", *[linked(n) for n in names]))
+    found = inner.select("deviceid", "s", "value", *names).unionByName(edge)
+    found = found.withColumnsRenamed({"prev_at": "prev_s", "next_at": "next_s"})
+    return found if skip_nan else found.drop("prev_hole", "next_hole")
+
+
+#: Seconds that a gap is cut into before it is filled, so that no row holds a long one.
+CHUNK_SECONDS = 3600
+
+
+def each_second(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """``rows`` once per whole number from ``first`` to ``last`` (none if it is smaller)."""
+    step = F.lit(CHUNK_SECONDS).cast("long")
+    ranges = rows.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    chunks = ranges.withColumn("_from", F.explode(F.sequence("_first", "_last", step)))
+    to = F.least(F.col("_from") + step - 1, "_last")
+    return chunks.withColumn(name, F.explode(F.sequence("_from", to))).drop("_first", "_last", "_from")
 
 
 def _expand_segments(nb: DataFrame, fill: bool) -> DataFrame:
@@ -91,8 +122,8 @@ def _expand_segments(nb: DataFrame, fill: bool) -> DataFrame:
     k = F.col("k")
     interp = F.col("value") + (F.col("next_v") - F.col("value")) * k / (F.col("next_s") - F.col("s"))
     value = F.when(k == 0, F.col("value")).otherwise(interp if fill else F.lit(None))
-    return (nb.select("deviceid", "s", "value", "next_s", "next_v",
-                      F.explode(F.sequence(F.lit(0).cast("long"), gap - 1)).alias("k"))
+    return (each_second(nb.select("deviceid", "s", "value", "next_s", "next_v"),
+                        F.lit(0).cast("long"), gap - 1, "k")
             .select("deviceid", F.timestamp_seconds(F.col("s") + k).alias("t"),
                     value.cast("double").alias("value")))
 
@@ -104,11 +135,11 @@ def _outer_gaps(obs: DataFrame) -> DataFrame:
     g = sec.agg(F.min("s").alias("gf"), F.max("s").alias("gl"))
     gf, gl = g.select("gf").scalar(), g.select("gl").scalar()
     dev = sec.groupBy("deviceid").agg(F.min("s").alias("df"), F.max("s").alias("dl"))
-    empty = F.array().cast("array<bigint>")
-    lead_in = F.when(F.col("df") > gf, F.sequence(gf, F.col("df") - 1)).otherwise(empty)
-    lead_out = F.when(F.col("dl") < gl, F.sequence(F.col("dl") + 1, gl)).otherwise(empty)
-    return dev.select("deviceid", F.explode(F.concat(lead_in, lead_out)).alias("s")).select(
-        "deviceid", F.timestamp_seconds("s").alias("t"), F.lit(None).cast("double").alias("value"))
+    bounds = dev.withColumns({"gf": gf, "gl": gl})
+    outside = each_second(bounds, F.col("gf"), F.col("df") - 1, "s").unionByName(
+        each_second(bounds, F.col("dl") + 1, F.col("gl"), "s"))
+    return outside.select("deviceid", F.timestamp_seconds("s").alias("t"),
+                          F.lit(None).cast("double").alias("value"))
 
 
 def align_to_grid(obs: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

@@ -15,6 +15,7 @@ from ..operators.sensors import BATTERY, GYRO, SENSORS, Sensor, sensor as sensor
 from ..operators.stats import message_totals
 from ..sinks import tables as T
 from ..sinks.archive import archive_entries, write_archive_batch
+from ..sinks.compaction import Compactor
 from ..sinks.http import Sender, forward_requests, send_all, urllib_sender
 from ..sinks.topics import ACCELEROMETER_TOPIC, accelerometer_feed_columns, publish_messages, write_topic
 from ..sources.tables import spread
@@ -93,15 +94,21 @@ def route_batch(batch: DataFrame, batch_id: int, root: str, namespace: str = T.N
 
 def route_sensors(spark: SparkSession, source: Topic, root: str, checkpoint: str,
                   namespace: str = T.NAMESPACE, start: str = "latest",
-                  interval: str = ROUTE_INTERVAL, quarantine: bool = False, once: bool = False):
+                  interval: str = ROUTE_INTERVAL, quarantine: bool = False, once: bool = False,
+                  compactor: Compactor | None = None):
     """Main ingest: filter keys, parse once, write eight types to nine tables
-    (and the rejects to a quarantine table when asked)."""
+    (and the rejects to a quarantine table when asked). A ``compactor`` merges the
+    files of finished batches from time to time."""
     T.ensure_sensor_tables(spark, root, namespace, T.ROUTED_TABLES)
     stream = read_stream(spark, source, start, checkpoint=checkpoint)
     writer = writer_id(spark, checkpoint)
-    w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: route_batch(df, bid, root, namespace, quarantine=quarantine,
-                                                 writer=writer)))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        route_batch(batch, batch_id, root, namespace, quarantine=quarantine, writer=writer)
+        if compactor:
+            compactor.wrote(writer, batch_id)
+
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     return run(with_trigger(w, interval, once), once)
 
 
