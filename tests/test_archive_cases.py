@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tremor.operators.ingest import explode_readings_as_text
 from tremor.plans.archive import keyed_lines_from_backups, replay_counts
-from tremor.sinks.archive import write_archive_batch
+from tremor.sinks.archive import (compact_archive, compacted_archive, repaired_files,
+                                  write_archive_batch)
 from tremor.sources import archives as A
 
 from .helpers import messages
@@ -42,7 +45,7 @@ def test_restore_backup_above_the_variant_limit(spark, scratch_dir):
 def test_only_whole_arrays_of_objects_parse(spark):
     # Deliberately broken backups, made up for the test.
     broken = ['[{"a":1}', '[{"a":1}] x', '[{"a":1},]', '[,{"a":1}]', '[{"a":1} {"b":2}]', '{"a":1}', "",
-              '[{"a":NaN}]', '["{}"]', "[null]", '[{"a":1,"a":2}]', "[{'a':1}]", None]
+              '[{"a":NaN}]', '["{}"]', "[null]", "[{'a':1}]", None]
     f = files(spark, [(f"archive/{i}.json", text) for i, text in enumerate(broken)]
               + [("archive/empty.json", " [ ] "), ("archive/good.json", ' [ {"a":[1,"],["]} , {} ]\n')])
     rows = A.restore_archive(f).collect()
@@ -51,6 +54,22 @@ def test_only_whole_arrays_of_objects_parse(spark):
         ("archive/good.json", 0, "a", '[1,"],["]')]
 
 
+def test_repeated_names_lose_no_message(spark):
+    f = files(spark, [("archive/a.json", '[{"k":{"x":1,"x": 2}},{"k2":{"s":"a \\" b"}, "k2" : [ ]}]')])
+    rows = sorted((r.idx, r.key, r.value) for r in A.restore_archive(f).collect())
+    assert rows == [(0, "k", '{"x":1,"x":2}'), (1, "k2", '[]'), (1, "k2", '{"s":"a \\" b"}')]
+    m = messages(spark, [("a", '[{"type":"Gyro","x":1,"x":2,"y":0,"z":0,"date":"d"},{"type":"Light"}]')])
+    assert [(r.pos, json.loads(r.reading)["type"]) for r in explode_readings_as_text(m).collect()] == [
+        (0, "Gyro"), (1, "Light")]
+
+
+def test_repaired_files_always_parse(spark):
+    f = files(spark, [("legacy/t/part-00001", 'a: [{"x": 1}]b: [{"x": tru]')])
+    done = repaired_files(A.repair_legacy_archive(f)).first()
+    assert done.path == "legacy/t/part-00001.json"
+    assert json.loads(done.text) == [{"a": [{"x": 1}]}, {"b": '[{"x":tru]'}]
+
+
 def test_repair_legacy_blocks(spark):
     f = files(spark, [("legacy/t/part-00001", 'dev A: [ {"x": 1} ]devB: [{"x": 2},\n{"x": 3}]')])
     rows = [(r.idx, r.key, r.value, r.valid) for r in A.repair_legacy_archive(f).orderBy("idx").collect()]
@@ -86,3 +105,25 @@ def test_export_and_replay(spark):
         A.archived_messages(f).unionByName(A.read_keyed_lines(f).select("key", "value"))).collect()}
     assert counts["Gyro"] == (1, 1) and counts["Light"] == (1, 1) and counts["Battery"] == (0, 0)
     assert len(counts) == 8
+
+
+def test_hourly_files_replace_each_other(spark, scratch_dir):
+    at = lambda minute: dt.datetime(2026, 3, 14, 8 + minute // 60, minute % 60, tzinfo=dt.timezone.utc)
+    rows = [("archive/b.json", at(1), '[{"k": 1}, {"k": 1}]'), ("archive/a.json", at(1), '[{"a" : "x  y"}]'),
+            ("archive/c.json", at(0), "[{]"), ("archive/d.json", at(2), "[]"), ("archive/e.json", at(61), "[{}]")]
+    f = spark.createDataFrame(rows, "path string, modified timestamp, content string")
+    for _ in range(2):
+        compact_archive(f, scratch_dir)
+        got = compacted_archive(spark, scratch_dir).orderBy("hour", "idx").collect()
+        assert [(r.hour.hour, r.idx, r.path[8], r.entry, r.readable) for r in got] == [
+            (8, None, "c", None, False), (8, 0, "a", '{"a":"x  y"}', True), (8, 1, "b", '{"k":1}', True),
+            (8, 2, "b", '{"k":1}', True), (9, 0, "e", "{}", True)]
+    found = sorted(str(p.relative_to(scratch_dir)) for p in Path(scratch_dir, "files").rglob("*.*")
+                   if p.is_file() and not p.name.startswith("."))
+    assert found == ["files/archive/sensor-reading/2026-03-14T08/part-00000.json",
+                     "files/archive/sensor-reading/2026-03-14T09/part-00000.json",
+                     "files/quarantine/archive/c.json"]
+    assert Path(scratch_dir, "files/quarantine/archive/c.json").read_text() == "[{]"
+    whole = A.read_archive_files(spark, f"{scratch_dir}/files")
+    pairs = lambda files: sorted((r.key, r.value) for r in A.archived_messages(files).collect())
+    assert pairs(whole) == pairs(f)

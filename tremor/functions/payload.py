@@ -3,7 +3,7 @@
 Rules the jobs share:
 
 * a text is a document only if it holds exactly one JSON value; trailing text,
-  NaN, single quotes or duplicate object keys make it unreadable;
+  NaN or single quotes make it unreadable; of repeated object keys the last counts;
 * an object payload is one reading, an array payload one reading per element
   (of any kind), anything else none;
 * a number field must be a JSON number (integers allowed); a text field any
@@ -12,12 +12,28 @@ Rules the jobs share:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+# Payload dates are ISO local times with an offset, e.g. 2026-03-14T09:47:03.519+01:00.
+PAYLOAD_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+PAYLOAD_DATE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d\d:\d\d$"
+
+
+def payload_time(text: Column) -> Column:
+    """The instant of a payload date; NULL for text of any other form."""
+    return F.when(text.rlike(PAYLOAD_DATE), F.try_to_timestamp(text, F.lit(PAYLOAD_DATE_FORMAT)))
+
+
+def with_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, its session told to read JSON objects in which a key repeats."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse_document(text: Column) -> Column:
     """VARIANT of a text holding exactly one JSON document, else NULL.
 

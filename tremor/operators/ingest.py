@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import is_valid_key
-from ..functions.payload import (compact_json, number_sql, parse_document,
-                                 payload_items, string_sql, text_sql)
+from ..functions.payload import (PAYLOAD_DATE_FORMAT, compact_json, number_sql, parse_document,
+                                 payload_items, string_sql, text_sql, with_repeated_keys)
 from .sensors import SENSORS, Sensor, sensor as sensor_by_type
 
 RECORD = ["partition", "offset"]
@@ -39,7 +39,7 @@ def explode_readings(messages: DataFrame, *carry: str) -> DataFrame:
     scalars, NULL and text that is not one JSON document give none.
     """
     carry = carry or ("partition", "offset", "key", "timestamp")
-    docs = messages.select(*carry, parse_document(F.col("value")).alias("_doc"))
+    docs = with_repeated_keys(messages).select(*carry, parse_document(F.col("value")).alias("_doc"))
     return docs.select(*carry, F.posexplode(payload_items(F.col("_doc"))).alias("pos", "reading"))
 
 
@@ -135,7 +135,7 @@ def rejected_readings(messages: DataFrame) -> DataFrame:
     type' or 'bad fields'.
     """
     valid = is_valid_key(F.col("key"))
-    docs = messages.select(*RECORD, "key", valid.alias("_valid"),
+    docs = with_repeated_keys(messages).select(*RECORD, "key", valid.alias("_valid"),
                            F.when(valid, parse_document(F.col("value"))).alias("_doc"))
     staged = docs.select(*RECORD, "key", "_valid",
                          F.when(F.col("_valid"), payload_items(F.col("_doc"))).alias("_items"))
@@ -175,8 +175,6 @@ def ingest_quality_report(messages: DataFrame) -> DataFrame:
                     (F.col("readings") - F.col("valid")).alias("invalid"), "devices"))
 
 
-# Payload dates are ISO local times with an offset, e.g. 2026-03-14T09:47:03.519+01:00.
-PAYLOAD_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 # A message whose newest reading is older than this was uploaded offline.
 OFFLINE_AFTER_MS = 3_600_000
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.payload import PAYLOAD_DATE_FORMAT
 from .ingest import ARRIVAL
 from .ranking import positions
 from .sensors import BY_TABLE, CURRENT_TABLES, Sensor
@@ -97,10 +98,6 @@ def unify_xyz_readings(accelerometer: DataFrame, gyro: DataFrame,
     return acc.select(*cols).unionByName(other)
 
 
-# Payload dates are ISO local times with an offset, e.g. 2026-03-14T09:47:03.519+01:00.
-PAYLOAD_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
-
-
 def battery_drain(history: DataFrame) -> DataFrame:
     """Per device: how fast the battery level falls, from the battery history.
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from ..functions.keys import is_valid_key
 from ..operators import ingest as I
 from ..operators.sensors import SENSORS
+from ..session import new_run_dir
+from ..sinks.archive import compact_archive as write_compacted
+from ..sinks.archive import compacted_archive
 from ..sources import archives as A
-from ..sources.tables import read_spread
+from ..sources.tables import read_table
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_spread(spark, tables_dir, "archive_files").select("path", "content")
+    return read_table(spark, tables_dir, "archive_files").select("path", "content")
 
 
 def restore_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +75,13 @@ def replay_archive_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_counts(replay_messages(_files(spark, tables_dir)))
 
 
+def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One backup file per hour in place of one per batch; every element as written."""
+    run = new_run_dir(spark, "compact-archive")
+    write_compacted(read_table(spark, tables_dir, "archive_files"), run)
+    return compacted_archive(spark, run)
+
+
 # DuckDB statements of what the archive jobs return, over a view named
 # archive_files; tests compare the jobs with them.
 BACKUP_DOCS_SQL = """
@@ -106,6 +116,18 @@ KEYED_LINES_SQL = r"""
             FROM kl WHERE strpos(line, ';') > 0)
 """
 
+COMPACT_ARCHIVE_SQL = BACKUP_DOCS_SQL + """
+, whole AS (SELECT date_trunc('hour', modified) AS hour, modified, path, i,
+                json_extract(doc, '$[' || i || ']')::VARCHAR AS entry
+         FROM (SELECT *, unnest(range(json_array_length(doc)::BIGINT)) AS i FROM k WHERE parsed)
+         JOIN archive_files USING (path))
+SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY modified, path, i) - 1 AS idx,
+       path, entry, true AS readable FROM whole
+UNION ALL
+SELECT date_trunc('hour', modified), NULL, path, NULL, false
+FROM k JOIN archive_files USING (path) WHERE NOT parsed
+"""
+
 READ_KEYED_LINES_SQL = "WITH " + KEYED_LINES_SQL.lstrip().lstrip(",") + """
 SELECT path, line_no, key, value FROM keyed
 """

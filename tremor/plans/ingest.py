@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as I
 from ..operators import series as S
+from ..operators.fusion import MAX_AGE_MS, fuse_motion, timed_xyz
 from ..operators.sensors import sensor
-from ..sources.tables import read_spread
+from ..sources.tables import read_table
 
 MESSAGES = "sensor_messages"
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_spread(spark, tables_dir, MESSAGES)
+    return read_table(spark, tables_dir, MESSAGES)
 
 
 def accelerometer_second_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +53,14 @@ def extract_sensor(spark: SparkSession, tables_dir: str, type_name: str) -> Data
     return I.sensor_readings(_messages(spark, tables_dir), sensor(type_name))
 
 
+def fuse_motion_sensors(spark: SparkSession, tables_dir: str,
+                        max_age_ms: int = MAX_AGE_MS) -> DataFrame:
+    """Nine-axis rows: each gyro reading with the phone's latest accelerometer and
+    magnetometer readings."""
+    readings = timed_xyz(_messages(spark, tables_dir), "Gyro", "Accelerometer", "Magnetometer")
+    return fuse_motion(readings, max_age_ms)
+
+
 def extract_barometer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed barometer rows dated by their message."""
     return extract_sensor(spark, tables_dir, "Barometer")
@@ -197,6 +206,28 @@ def sensor_rows_sql(type_name: str) -> str:
     return f"SELECT * FROM ({inner}) WHERE {cond}"
 
 
+FUSE_MOTION_SENSORS_SQL = READINGS_SQL + rf"""
+, dated AS (SELECT *, json_extract_string(r, '$.date') AS d FROM typed
+            WHERE valid_key AND json_type(r, '$.date') = 'VARCHAR')
+, xyz AS (SELECT key AS deviceid, type, partition, "offset", pos, epoch_ms(try_cast(d AS TIMESTAMPTZ)) AS ms,
+                 {_num('$.x')} AS x, {_num('$.y')} AS y, {_num('$.z')} AS z
+          FROM dated WHERE regexp_full_match(
+            d, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{3}}[+-]\d\d:\d\d'))
+, ok AS (SELECT * FROM xyz WHERE ms IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL)
+, best AS (SELECT * FROM ok QUALIFY row_number() OVER (
+             PARTITION BY deviceid, type, ms ORDER BY partition DESC, "offset" DESC, pos DESC) = 1)
+, a AS (SELECT * FROM best WHERE type = 'Accelerometer')
+, m AS (SELECT * FROM best WHERE type = 'Magnetometer')
+SELECT g.partition, g."offset", g.pos, g.deviceid, make_timestamp(g.ms * 1000) AS t,
+       g.x AS gx, g.y AS gy, g.z AS gz,
+       CASE WHEN g.ms - a.ms <= 1000 THEN a.x END, CASE WHEN g.ms - a.ms <= 1000 THEN a.y END,
+       CASE WHEN g.ms - a.ms <= 1000 THEN a.z END, CASE WHEN g.ms - m.ms <= 1000 THEN m.x END,
+       CASE WHEN g.ms - m.ms <= 1000 THEN m.y END, CASE WHEN g.ms - m.ms <= 1000 THEN m.z END
+FROM (SELECT * FROM ok WHERE type = 'Gyro') g
+ASOF LEFT JOIN a ON g.deviceid = a.deviceid AND g.ms >= a.ms
+ASOF LEFT JOIN m ON g.deviceid = m.deviceid AND g.ms >= m.ms
+"""
+
 ACCELEROMETER_SECOND_MEANS_SQL = READINGS_SQL + f"""
 , acc AS ({sensor_rows_sql('Accelerometer')})
 SELECT deviceid, date_trunc('second', date) AS second, avg(z) AS z_mean, count(*) AS n

@@ -13,11 +13,15 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import key_or_absent
-from ..functions.payload import compact_json, json_string, parse_document
+from ..functions.payload import compact_json, json_string, parse_document, with_repeated_keys
+from ..operators.tables import utc_text
+from ..sources.archives import backup_elements, compact, read_archive_files
 
 # Backup folders are named by batch time at UTC+2.
 ARCHIVE_ZONE = timezone(timedelta(hours=2))
@@ -29,7 +33,7 @@ def archive_entries(messages: DataFrame) -> DataFrame:
     key = key_or_absent(F.col("key"))
     payload = F.coalesce(compact_json(parse_document(F.col("value"))),
                          json_string(F.col("value")), F.lit("null"))
-    return messages.select("partition", "offset", key.alias("key"), payload.alias("payload")).select(
+    return with_repeated_keys(messages).select("partition", "offset", key.alias("key"), payload.alias("payload")).select(
         "*", F.concat(F.lit("{"), json_string(F.col("key")), F.lit(" : "), F.col("payload"),
                       F.lit("}")).alias("entry"))
 
@@ -92,17 +96,22 @@ def write_archive_batch(messages: DataFrame, root: str, batch_id: int,
 WRITTEN_SCHEMA = "path string, chars bigint"
 
 
+def arrow_files(root: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system for a folder (local, HDFS, S3, GCS) and the folder's path in it."""
+    base = root.rstrip("/")
+    return pafs.FileSystem.from_uri(base) if "://" in base or base.startswith("file:") else (
+        pafs.LocalFileSystem(), base)
+
+
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each (path, text) row as the file ``<root>/<path>`` from the executors.
 
     Uses Arrow's file systems (local, HDFS, S3, GCS); returns (path, chars).
     Each row is one whole file, so rows must stay file-sized.
     """
-    base = root.rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        filesystem, prefix = pafs.FileSystem.from_uri(base) if "://" in base else (pafs.LocalFileSystem(), base)
+        filesystem, prefix = arrow_files(root)
         for pdf in batches:
             for rel, text in zip(pdf["path"], pdf["text"]):
                 full = f"{prefix}/{rel}"
@@ -117,9 +126,11 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 def repaired_files(repaired: DataFrame) -> DataFrame:
     """(path, text): each legacy file's blocks as a JSON array, path + '.json'.
 
+    A block that is not valid JSON is stored as a JSON string, so the file always parses.
     The array holds one file's blocks, so its size is bounded by that file.
     """
-    entry = F.concat(F.lit("{"), json_string(F.col("key")), F.lit(" : "), F.col("value"), F.lit("}"))
+    value = F.when(F.col("valid"), F.col("value")).otherwise(json_string(F.col("value")))
+    entry = F.concat(F.lit("{"), json_string(F.col("key")), F.lit(" : "), value, F.lit("}"))
     per_file = repaired.groupBy("path").agg(
         F.sort_array(F.collect_list(F.struct("idx", entry.alias("e")))).alias("_es"))
     text = F.concat(F.lit("[\n"), F.array_join(F.transform("_es", lambda x: x["e"]), ",\n"),
@@ -134,3 +145,67 @@ def keyed_line_files(lines: DataFrame) -> DataFrame:
     text = F.concat(F.array_join(F.transform("_ls", lambda x: x["line"]), "\n"), F.lit("\n"))
     name = F.regexp_replace("path", r"\.json$", ".data")
     return per_file.select(name.alias("path"), text.alias("text"))
+
+
+HOURLY_FILE = "archive/sensor-reading/{}/part-00000.json"
+
+
+def compact_archive(files: DataFrame, root: str) -> None:
+    """Merge the backup files of each hour (path, modified, content) into one below ``root``.
+
+    An hour's elements are written one by one, in the order of their files, so its size does
+    not matter. The file replaces an earlier one when it is complete. Files that do not parse
+    are copied to ``files/quarantine``. ``sources`` keeps which file each element came from.
+    """
+    stamp = utc_text(F.col("modified"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    elements = backup_elements(files.withColumn("stamp", stamp), "stamp").withColumn(
+        "hour", F.substring("stamp", 1, 13))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = arrow_files(f"{root}/files")
+        hour, out, idx, target, draft = None, None, 0, "", ""
+
+        def finish() -> None:
+            if out:
+                out.write(b"\n]\n")
+                out.close()
+                filesystem.move(draft, target)
+
+        for batch in batches:
+            ids = []
+            for path, i, element, of in zip(*(c.to_pylist() for c in batch.columns)):
+                ids.append(None if i is None else (idx if of == hour else 0))
+                if i is None:
+                    copy = f"{base}/quarantine/{path}"
+                    filesystem.create_dir(copy.rsplit("/", 1)[0], recursive=True)
+                    with filesystem.open_output_stream(copy) as whole:
+                        whole.write((element or "").encode())
+                    continue
+                if of != hour:
+                    finish()
+                    hour, idx, target = of, 0, f"{base}/{HOURLY_FILE.format(of)}"
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    draft = f"{target}.{uuid.uuid4().hex}.draft"
+                    out = filesystem.open_output_stream(draft)
+                out.write((b",\n" if idx else b"[\n") + compact(element).encode())
+                idx += 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(3), pa.array(ids, pa.int64()), batch.column(0)], ["hour", "idx", "path"])
+        finish()
+
+    written = (elements.repartition("hour").sortWithinPartitions("hour", "stamp", "path", "idx")
+               .select("path", "idx", "element", "hour")
+               .mapInArrow(write, "hour string, idx long, path string"))
+    (written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour").parquet(f"{root}/sources"))
+
+
+def compacted_archive(spark: SparkSession, root: str) -> DataFrame:
+    """(hour, idx, path, entry, readable) as ``compact_archive`` left them below ``root``."""
+    hour = F.to_timestamp("hour", "yyyy-MM-dd'T'HH")
+    sources = spark.read.schema("idx long, path string, hour string").parquet(f"{root}/sources")
+    of = F.regexp_extract("path", HOURLY_FILE.format("([^/]*)"), 1)
+    found = backup_elements(read_archive_files(spark, f"{root}/files")).select(
+        of.alias("hour"), F.col("idx").cast("long").alias("idx"), F.col("element").alias("entry"))
+    return sources.join(found, ["hour", "idx"], "left").select(
+        hour.alias("hour"), "idx", "path", "entry", F.col("idx").isNotNull().alias("readable"))

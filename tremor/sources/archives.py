@@ -8,14 +8,15 @@ files works just as well. Paths are relative to the archive root.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from json import JSONDecoder
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.payload import compact_json, parse_document, payload_items, string_at
+from ..functions.payload import (compact_json, parse_document, payload_items, string_at,
+                                 with_repeated_keys)
 
 BACKUP_PREFIX = "archive/"
 CAPTURE_PREFIX = "capture/"
@@ -48,57 +49,104 @@ def is_backup_file(path) -> F.Column:
     return F.col(path).startswith(BACKUP_PREFIX) & F.col(path).endswith(".json")
 
 
-def _distinct(pairs: list[tuple[str, object]]) -> dict[str, object]:
-    if len(found := dict(pairs)) < len(pairs):
-        raise ValueError("repeated key")
-    return found
-
-
 def _refuse(name: str) -> None:
     raise ValueError(name)
 
 
-#: Strict JSON without repeated keys; numbers stay text, as only their form matters.
-READER = JSONDecoder(object_pairs_hook=_distinct, parse_int=str, parse_float=str, parse_constant=_refuse)
+#: Strict JSON; numbers stay text, as only their form matters.
+READER = JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
+#: A JSON string, kept as it is, or white space between the tokens.
+STRING_OR_BLANKS = re.compile(r'("(?:[^"\\]|\\.)*")|[ \t\r\n]+')
+
+
+def compact(text: str) -> str:
+    return STRING_OR_BLANKS.sub(lambda m: m[1] or "", text)
+
+
+def _skip(text: str, at: int) -> int:
+    return BLANKS.match(text, at).end()
+
+
+def _members(text: str, at: int, close: str, member: Callable[[int], int]) -> int:
+    """Pass the start of each comma-separated member to ``member``, which returns its end,
+    up to the closing bracket; returns the end of that."""
+    at = _skip(text, at)
+    while text[at:at + 1] != close:
+        at = _skip(text, member(at))
+        if text[at:at + 1] == ",":
+            at = _skip(text, at + 1)
+            if text[at:at + 1] == close:
+                raise ValueError("no member after a comma")
+        elif text[at:at + 1] != close:
+            raise ValueError("no comma")
+    return at + 1
 
 
 def array_elements(text: str | None) -> list[str] | None:
     """The texts of the objects in a JSON array; None if the text is anything else."""
-    skip = lambda at: BLANKS.match(text, at).end()
-    if text is None or text[(at := skip(0)):at + 1] != "[":
+    found = []
+
+    def element(at: int) -> int:
+        value, end = READER.raw_decode(text, at)
+        if not isinstance(value, dict):
+            raise ValueError("not an object")
+        found.append(text[at:end])
+        return end
+
+    try:
+        at = _skip(text or "", 0)
+        whole = (text or "")[at:at + 1] == "["
+        return found if whole and _skip(text, _members(text, at + 1, "]", element)) == len(text) else None
+    except (ValueError, RecursionError):
         return None
-    found, at = [], skip(at + 1)
-    if text[at:at + 1] != "]":
-        while True:
-            try:
-                value, end = READER.raw_decode(text, at)
-            except (ValueError, RecursionError):
-                return None
-            if not isinstance(value, dict):
-                return None
-            found.append(text[at:end])
-            at = skip(end)
-            if text[at:at + 1] != ",":
-                break
-            at = skip(at + 1)
-    return found if text[at:at + 1] == "]" and skip(at + 1) == len(text) else None
-
-
-def split_backups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(path, idx, element) of each file; one row without idx if it does not parse."""
-    for batch in batches:
-        for path, content in zip(*batch.columns):
-            elements = array_elements(content.as_py())
-            first, size = 0, 0
-            for i, e in enumerate([None] if elements is None else elements, 1):
-                size += len(e or "")
-                if size >= ELEMENT_CHARS or i == len(elements or [None]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([path.as_py()] * (i - first), pa.string()),
-                         pa.array([None] if elements is None else range(first, i), pa.int32()),
-                         pa.array([None] if elements is None else elements[first:i], pa.string())],
-                        ["path", "idx", "element"])
-                    first, size = i, 0
+
+
+def object_entries(text: str) -> list[tuple[str, str]]:
+    """Names and compact value texts of a JSON object, repeated names included."""
+    found = []
+
+    def entry(at: int) -> int:
+        name, at = READER.raw_decode(text, at)
+        start = _skip(text, _skip(text, at) + 1)
+        end = READER.raw_decode(text, start)[1]
+        found.append((name.encode("utf-8", "replace").decode(), compact(text[start:end])))
+        return end
+
+    _members(text, 1, "}", entry)
+    return found
+
+
+def in_batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of about ELEMENT_CHARS characters of their last text column."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 50 + max((len(x) for x in row if isinstance(x, str)), default=0)
+        if size >= ELEMENT_CHARS:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
+
+
+def backup_elements(files: DataFrame, *carry: str) -> DataFrame:
+    """(path, idx, element) of each backup file, and text columns of ``files`` to ``carry``.
+
+    A file that does not parse gives one row without idx; its element is the whole content.
+    """
+
+    def numbered(content: str | None) -> Iterable[tuple[int | None, str | None]]:
+        found = array_elements(content)
+        return [(None, content)] if found is None else enumerate(found)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((path.as_py(), i, e, *(m.as_py() for m in more)) for batch in batches
+                for path, content, *more in zip(*batch.columns) for i, e in numbered(content.as_py()))
+        yield from in_batches(rows, ["path", "idx", "element", *carry],
+                              [pa.string(), pa.int32(), pa.string(), *[pa.string()] * len(carry)])
+
+    return files.where(is_backup_file("path")).select("path", "content", *carry).mapInArrow(
+        split, "path string, idx int, element string" + "".join(f", {c} string" for c in carry))
 
 
 def restore_archive(files: DataFrame) -> DataFrame:
@@ -106,18 +154,19 @@ def restore_archive(files: DataFrame) -> DataFrame:
 
     A file parses when its content is one JSON array of objects; it then gives
     one row per (element, entry) with the entry value as compact JSON. A file
-    that does not parse gives one row with parsed = false. A VARIANT has a size
-    limit, so every element is parsed on its own and a file may be larger.
+    that does not parse gives one row with parsed = false. Entries pass as text,
+    so neither a large one nor one with repeated names is lost.
     """
-    docs = files.where(is_backup_file("path")).select("path", "content").mapInArrow(
-        split_backups, "path string, idx int, element string").select(
-        "path", "idx", F.try_variant_get(parse_document(F.col("element")), "$",
-                                         "map<string,variant>").alias("_m"))
-    s = docs.select("path", "idx", F.col("_m").isNotNull().alias("parsed"),
-                    F.explode_outer("_m").alias("key", "_v"))
-    return (s.where(~F.col("parsed") | F.col("key").isNotNull())
-            .select("path", F.when(F.col("parsed"), F.col("idx")).alias("idx"),
-                    "key", compact_json(F.col("_v")).alias("value"), "parsed"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((path, i, name, value, i is not None) for batch in batches
+                for path, i, element in zip(*(c.to_pylist() for c in batch.columns))
+                for name, value in (object_entries(element) if i is not None else [(None, None)]))
+        yield from in_batches(rows, ["path", "idx", "key", "value", "parsed"],
+                              [pa.string(), pa.int32(), pa.string(), pa.string(), pa.bool_()])
+
+    return backup_elements(files).mapInArrow(
+        split, "path string, idx int, key string, value string, parsed boolean")
 
 
 def archived_messages(files: DataFrame) -> DataFrame:
@@ -131,7 +180,7 @@ def repair_legacy_archive(files: DataFrame) -> DataFrame:
     Files named ``part-*`` (not ``.json``); line breaks are removed first, the
     key is trimmed and all white space is removed from the payload.
     """
-    legacy = files.where(_file_name(F.col("path")).startswith("part-")
+    legacy = with_repeated_keys(files).where(_file_name(F.col("path")).startswith("part-")
                          & ~F.col("path").endswith(".json"))
     text = F.regexp_replace("content", r"[\r\n]", "")
     pattern = F.lit(LEGACY_BLOCK)
@@ -164,7 +213,7 @@ def read_json_documents(files: DataFrame, type_name: str = "Accelerometer") -> D
 
     Each ``capture/`` file is one payload; garbage files give nothing.
     """
-    docs = files.where(F.col("path").startswith(CAPTURE_PREFIX)).select(
+    docs = with_repeated_keys(files).where(F.col("path").startswith(CAPTURE_PREFIX)).select(
         "path", parse_document(F.col("content")).alias("_doc"))
     r = docs.select("path", F.posexplode(payload_items(F.col("_doc"))).alias("pos", "_r"))
     return (r.where(string_at("_r", "$.type") == F.lit(type_name))

@@ -31,20 +31,3 @@ def scan_sensor_table(history: DataFrame, device: str | None = None) -> DataFram
                        F.col("arrival_partition").alias("partition"),
                        F.col("arrival_offset").alias("offset"),
                        F.col("arrival_pos").alias("pos"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    A small file held in one row group is read by one task; JSON parsing after
-    it would then run on one core. Large inputs already arrive split and are
-    returned unchanged, so they pay no extra exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(read_table(spark, folder, name))

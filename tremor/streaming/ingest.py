@@ -18,7 +18,6 @@ from ..sinks.archive import archive_entries, write_archive_batch
 from ..sinks.compaction import Compactor
 from ..sinks.http import Sender, forward_requests, send_all, urllib_sender
 from ..sinks.topics import ACCELEROMETER_TOPIC, accelerometer_feed_columns, publish_messages, write_topic
-from ..sources.tables import spread
 from .runner import Topic, read_stream, require_checkpoint, run, with_trigger, writer_id
 
 ROUTE_INTERVAL = "40 seconds"
@@ -84,7 +83,6 @@ def route_batch(batch: DataFrame, batch_id: int, root: str, namespace: str = T.N
     With ``quarantine`` the batch's rejects (with reasons) are also written to
     ``<namespace>/quarantine/writer=<w>/batch=<id>``; that reads the payloads a second time.
     """
-    batch = spread(batch)
     readings = I.with_type(I.explode_readings(I.filter_valid_keys(batch)))
     T.write_wide(route_rows(readings, sensors, current), root, batch_id, namespace, writer)
     if quarantine:
