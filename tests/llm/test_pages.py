@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import numpy as np
 
@@ -76,3 +77,28 @@ def test_names_around_the_whole_text_do_not_count(spark):
                                 "page_id long, url string, html string")
     for r in main_text(odd, fit(train)).collect():
         assert r.text == "\n\n".join(want), pages[r.page_id]
+
+
+def test_long_comments_and_teasers_are_not_the_article(spark):
+    post = "<article><h1>A title</h1><p>The post, which is short.</p></article>"
+    long = "<p>" + "Something else, and much longer than the post. " * 9 + "</p>"
+    for beside in (f"<section class='comments'><article>{long}</article></section>",
+                   f"<article class='comment'>{long}</article>", f"<aside><article>{long}</article></aside>"):
+        for page in (f"<body>{post}{beside}</body>", f"<body>{beside}{post}</body>",
+                     f"<body class='has-sidebar sidebar'>{post}{beside}</body>"):
+            texts, paths, _ = blocks(page)
+            found = [t for t, y in zip(texts, named_labels(paths)) if y]
+            assert found == ["A title", "The post, which is short."], page
+
+
+def test_stray_quotes_end_with_their_tag():
+    assert blocks("<a title='it's'>link</a><p>Two don't lose me.</p><p>Three</p>")[0] == [
+        "link", "Two don't lose me.", "Three"]
+    assert blocks("<p class=\"a>b\" id = 'c>d'>One</p><p \">Two</p>")[0] == ["One", "Two"]
+
+
+def test_unclosed_elements_take_linear_time():
+    for tag in ("<div>", "<b>", "<div><b>"):
+        start = time.process_time()
+        assert len(blocks((tag + "x ") * 40_000)[0]) >= 1
+        assert time.process_time() - start < 20, tag

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ UNWANTED = ("nav", "header", "footer", "aside", "form", "button", "select", "men
             "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "cookie",
             "consent", "disqus", "newsletter", "notice", "popup", "promo", "related", "share",
             "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget")
-MAIN_NAMES = frozenset(MAIN)
+MAIN_NAMES, UNWANTED_NAMES = frozenset(MAIN), frozenset(UNWANTED)
 NAMES = {n: i for i, n in enumerate(MAIN + UNWANTED)}
 OTHER_NAMES, WORD_BUCKETS, HIDDEN = 16, 16, 12
 WIDTH = len(NAMES) + OTHER_NAMES + WORD_BUCKETS + 3
@@ -41,10 +42,12 @@ WIDTH = len(NAMES) + OTHER_NAMES + WORD_BUCKETS + 3
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup svg time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source svg track wbr".split())
+#: The rest of a tag. A quote counts only where a value begins.
+REST = r"(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?!svg(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|/)(?<=/)>)"
+    rf"<!--.*?(?:-->|\Z)|<(?!svg(?:\s{REST}|/)(?<=/)>)"
     r"(script|style|noscript|template|svg|iframe|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s>/]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>|([^<]+|<)", re.S | re.I)
+    rf"|<(/?)([a-z][^\s>/]*)({REST})>|<[/!?][^>]*>|([^<]+|<)", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that hide their content only if they are closed, and any end of them.
 CLOSED = {name: (re.compile(rf"<{name}(?=[\s/>])", re.I), re.compile(rf"</{name}\s*>", re.I))
@@ -63,12 +66,15 @@ def without_unclosed(html: str) -> str:
 
 
 class Element:
-    """An open element: tag, names it gives its blocks, and length of the text inside."""
+    """An open element: tag, names it gives its blocks, number of elements around it (and
+    itself) with unwanted names, and length of the text inside. ``block`` is the innermost
+    element around it, or itself, that starts a block."""
 
-    __slots__ = ("tag", "names", "parent", "size")
+    __slots__ = ("tag", "names", "parent", "block", "unwanted", "path", "size")
 
     def __init__(self, tag: str, found: str, parent: Element | None) -> None:
-        self.tag, self.parent, self.size = tag, parent, 0
+        self.tag, self.parent, self.size, self.path = tag, parent, 0, ()
+        self.block = self if tag not in INLINE else parent and parent.block
         self.names = [tag]
         for name in found.split():
             if name in NAMES:
@@ -76,15 +82,18 @@ class Element:
             else:
                 # A listed word inside a longer name, as in share-price, is another name.
                 self.names += [n + "-" if n in NAMES else n for n in re.split(r"[^a-z0-9]+", name) if n]
+        self.unwanted = (parent.unwanted if parent else 0) + (
+            not UNWANTED_NAMES.isdisjoint(self.names))
 
 
 def clear_wrappers(elements: list[Element]) -> None:
     """Take the names from all elements around the page's text, which say nothing about
-    single blocks: those around the longest article or, on a page without one, those
-    around its first heading that hold most of the text."""
+    single blocks: those around its article or, on a page without one, those around its
+    first heading that hold most of the text. Of several articles, it is the longest with
+    the fewest unwanted names around it, so never a long comment or a teaser beside it."""
     main = [e for e in elements if e.tag in MAIN or not MAIN_NAMES.isdisjoint(e.names)]
     if main:
-        inner = max(main, key=lambda e: (e.tag == "article", e.size))
+        inner = max(main, key=lambda e: (-e.unwanted, e.tag == "article", e.size))
         least = 0
     else:
         least = sum(e.size for e in elements if e.parent is None) / 2
@@ -97,11 +106,16 @@ def clear_wrappers(elements: list[Element]) -> None:
 
 
 def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
-    """Text, surrounding names and share of linked text of every block, in order."""
-    texts, paths, links = [], [], []
+    """Text, surrounding names and share of linked text of every block, in order.
+
+    Elements keep a link to the one around them, so a page of elements that are never
+    closed takes no longer than any other.
+    """
+    texts, around, links = [], [], []
     stack: list[Element] = []
     elements: list[Element] = []
     parts: list[str] = []
+    opened: Counter[str] = Counter()
     linked = 0
 
     def close() -> None:
@@ -109,13 +123,21 @@ def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             texts.append(text)
-            paths.append(stack[:])
-            for e in stack:
-                e.size += len(text)
+            around.append(stack[-1] if stack else None)
+            if stack:
+                stack[-1].size += len(text)
             links.append(min(linked / len(text), 1.0))
         parts.clear()
         linked = 0
 
+    def leave(last: Callable[[Element], bool]) -> None:
+        """Close open elements up to the innermost one that is ``last``."""
+        while True:
+            element = stack.pop()
+            opened[element.tag] -= 1
+            if last(element):
+                return
+
     for raw, ending, tag, rest, text in TOKEN.findall(without_unclosed(html)):
         if text:
             parts.append(text)
@@ -128,23 +150,26 @@ def blocks(html: str) -> tuple[list[str], list[list[str]], list[float]]:
             continue
         if tag not in INLINE:
             close()
-        open_tags = [e.tag for e in stack]
         if ending:
-            if tag in open_tags:
-                del stack[len(open_tags) - 1 - open_tags[::-1].index(tag):]
+            if opened[tag]:
+                leave(lambda e: e.tag == tag)
         elif tag not in EMPTY:
-            if tag not in INLINE:
-                last = "li" if tag == "li" else "p"
-                inner = next((i for i in reversed(range(len(stack)))
-                              if open_tags[i] not in INLINE), None)
-                if inner is not None and open_tags[inner] == last:
-                    del stack[inner:]
+            inner = stack[-1].block if stack else None
+            if tag not in INLINE and inner and inner.tag == ("li" if tag == "li" else "p"):
+                leave(lambda e: e is inner)
             found = " ".join(a or b or c for a, b, c in NAMED.findall(rest)).lower()
             stack.append(Element(tag, found, stack[-1] if stack else None))
             elements.append(stack[-1])
+            opened[tag] += 1
     close()
+    for e in reversed(elements):
+        if e.parent:
+            e.parent.size += e.size
     clear_wrappers(elements)
-    named = [[n for e in path for n in e.names] for path in paths]
+    for e in elements:
+        outer = e.parent.path if e.parent else ()
+        e.path = outer + tuple(n for n in dict.fromkeys(e.names) if n not in outer)
+    named = [list(e.path) if e else [] for e in around]
     if any(not MAIN_NAMES.isdisjoint(p) for p in named):
         # Outside a named article, parts of longer names tell what a block is.
         named = [[n.rstrip("-") for n in p] if MAIN_NAMES.isdisjoint(p) else p for p in named]
