@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 
+from tests.conftest import data_dir
 from tests.helpers import messages
+from tremor.plans import archive, history, requests
+from tremor.session import work_root
 from tremor.sinks import tables as T
-from tremor.sinks.topics import write_topic
+from tremor.sinks.topics import ACCELEROMETER_TOPIC, write_topic
 from tremor.sources.feeds import load_forecast_feed
 from tremor.sources.tables import MESSAGES_SCHEMA
 from tremor.streaming import ingest as SI
+from tremor.streaming.ingest import published_feed, store_and_feed_batch, table_counts
 from tremor.streaming.runner import Topic
 
 
@@ -53,3 +58,36 @@ def test_a_second_publication_is_added(spark, scratch_dir):
         write_topic(lines, scratch_dir, "data-analytics")
     feed = load_forecast_feed(spark.read.parquet(f"{scratch_dir}/data-analytics"))
     assert sorted(r["values"][0] for r in feed.collect()) == [1.5, 1.5]
+
+
+def test_a_window_publishes_at_most_its_share(spark, scratch_dir):
+    T.ensure_sensor_tables(spark, scratch_dir, tables=("accelerometer",))
+    reading = '{"type":"Accelerometer","x":1,"y":2,"z":%d}'
+    for n, size in enumerate((60, 70, 30)):  # made-up readings of one 40-second window
+        batch = messages(spark, [("a", reading % i, n * 100 + i, 0) for i in range(size)])
+        for _ in range(2):  # a retry publishes nothing more
+            store_and_feed_batch(batch, n, scratch_dir, f"{scratch_dir}/topics", writer="w")
+    sent = spark.read.parquet(f"{scratch_dir}/topics/{ACCELEROMETER_TOPIC}")
+    assert [r["count"] for r in sent.groupBy("batch").count().orderBy("batch").collect()] == [60, 40]
+    assert published_feed(spark, f"{scratch_dir}/topics").count() == 100
+
+
+def test_a_second_replay_changes_nothing(spark, scratch_dir):
+    root, folder = f"{scratch_dir}/tables", data_dir("sf0.001")
+    counts = [r.asDict() for r in archive.replay_archive_to_tables(spark, folder, root).collect()]
+    stored = table_counts(spark, root).orderBy("table_name").collect()
+    archive.replay_archive_to_tables(spark, folder, root)
+    assert table_counts(spark, root).orderBy("table_name").collect() == stored
+    rows = {r.table_name: r.rows for r in stored}
+    accelerometer = next(c for c in counts if c["sensortype"] == "Accelerometer")
+    assert rows["accelerometer"] == accelerometer["readings"] > 0 and rows["gyro"] > 0
+
+
+def test_jobs_publish_what_they_return(spark):
+    folder = data_dir("sf0.001")
+    before = set(glob.glob(f"{work_root(spark)}/*/topics/*"))
+    sent = {"sensor-reading": requests.ingest_http_requests(spark, folder).count(),
+            "dump": history.export_second_means(spark, folder).count()}
+    new = {os.path.basename(p): spark.read.parquet(p).count()
+           for p in set(glob.glob(f"{work_root(spark)}/*/topics/*")) - before}
+    assert new == sent

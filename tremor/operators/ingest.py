@@ -188,7 +188,7 @@ def upload_delays(messages: DataFrame, offline_after_ms: int = OFFLINE_AFTER_MS)
     offline_uploads (messages delayed more than ``offline_after_ms``).
     Aggregated per message first, then per device, both partial aggregates.
     """
-    r = explode_readings(once_per_record(filter_valid_keys(messages)))
+    r = explode_readings(filter_valid_keys(messages))
     taken = F.try_to_timestamp(F.expr(text_sql("reading", "$.date")), F.lit(PAYLOAD_DATE_FORMAT))
     per_msg = (r.select(*RECORD, "key", "timestamp", taken.alias("_taken"))
                .where(F.col("_taken").isNotNull())

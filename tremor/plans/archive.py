@@ -11,8 +11,11 @@ from ..operators.sensors import SENSORS
 from ..session import new_run_dir
 from ..sinks.archive import compact_archive as write_compacted
 from ..sinks.archive import compacted_archive
+from ..sinks import tables as T
 from ..sources import archives as A
 from ..sources.tables import read_table
+from ..streaming.ingest import route_batch
+from ..streaming.runner import DEFAULT_TOPIC
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +73,31 @@ def replay_counts(messages: DataFrame) -> DataFrame:
                     F.coalesce("devices", F.lit(0)).cast("long").alias("devices")))
 
 
-def replay_archive_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid readings and devices per sensor type restored from backups and key lines."""
-    return replay_counts(replay_messages(_files(spark, tables_dir)))
+def replayed_records(files: DataFrame) -> DataFrame:
+    """Restored messages as topic records (path, modified, content files in).
+
+    They are dated by their file. Each gets a negative partition from its file and key, and
+    an offset from its file's time and its place, so that a second replay changes nothing
+    and records that the topic delivered count as later ones.
+    """
+    found = A.restore_archive(files).where("parsed").select("path", F.col("idx").alias("_at"), "key", "value")
+    found = found.unionByName(A.read_keyed_lines(files).select(
+        "path", F.col("line_no").alias("_at"), "key", "value"))
+    place = F.unix_millis("modified") * (1 << 20) + F.col("_at")
+    return found.join(files.select("path", "modified"), "path").select(
+        "key", "value", F.lit(DEFAULT_TOPIC).alias("topic"),
+        (-1 - F.pmod(F.hash("path", "key"), F.lit((1 << 31) - 1))).cast("int").alias("partition"),
+        place.alias("offset"), F.col("modified").alias("timestamp"))
+
+
+def replay_archive_to_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert the readings of backups and key lines into the sensor tables below ``root``
+    (default: a new folder); valid readings and devices per sensor type."""
+    root = root or f"{new_run_dir(spark, 'replay')}/tables"
+    files = read_table(spark, tables_dir, "archive_files")
+    T.ensure_sensor_tables(spark, root, tables=T.ROUTED_TABLES)
+    route_batch(replayed_records(files), 0, root, writer="replay")
+    return replay_counts(replay_messages(files))
 
 
 def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ..operators import arima as A
 from ..operators import series as S
-from ..sinks.topics import FORECAST_TOPIC, forecast_lines, second_mean_lines, write_topic
+from ..session import new_run_dir
+from ..sinks.topics import (DUMP_TOPIC, FORECAST_TOPIC, forecast_lines, second_mean_lines,
+                            write_topic)
 from ..sources.feeds import load_forecast_feed
 from ..sources.tables import read_table, scan_sensor_table as scan
 
@@ -141,8 +143,11 @@ def forecast_with_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_second_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-second mean dump as delimited text records with a header record."""
-    return second_mean_lines(second_means(spark, tables_dir))
+    """Publish the per-second means as delimited text records with a header record to the
+    dump topic; the records."""
+    lines = second_mean_lines(second_means(spark, tables_dir))
+    write_topic(lines, f"{new_run_dir(spark, 'second-means')}/topics", DUMP_TOPIC)
+    return lines
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

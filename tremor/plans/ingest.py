@@ -9,6 +9,9 @@ from ..operators import ingest as I
 from ..operators import series as S
 from ..operators.fusion import MAX_AGE_MS, fuse_motion, timed_xyz
 from ..operators.sensors import sensor
+from ..operators.tables import UNIFIED_TABLE
+from ..session import new_run_dir
+from ..sinks import tables as T
 from ..sources.tables import read_table
 
 MESSAGES = "sensor_messages"
@@ -32,8 +35,8 @@ def accelerometer_second_means(spark: SparkSession, tables_dir: str) -> DataFram
 
 def filter_valid_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records with usable keys, each (partition, offset) once."""
-    m = I.once_per_record(_messages(spark, tables_dir).select("partition", "offset", "key", "value"))
-    return I.filter_valid_keys(m)
+    m = _messages(spark, tables_dir).select("partition", "offset", "key", "value")
+    return I.once_per_record(I.filter_valid_keys(m))
 
 
 def explode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +46,8 @@ def explode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_sensor_type(spark: SparkSession, tables_dir: str, type_name: str = "Gyro") -> DataFrame:
     """Arrivals of the readings of one type (default Gyro)."""
-    r = I.explode_readings(I.once_per_record(_messages(spark, tables_dir)),
-                           "partition", "offset", "key")
-    return I.filter_sensor_type(r, type_name).select(*I.ARRIVAL, "key")
+    r = I.explode_readings(_messages(spark, tables_dir), "partition", "offset", "key")
+    return I.filter_sensor_type(r, type_name).select(*I.ARRIVAL, "key").dropDuplicates(I.ARRIVAL)
 
 
 def extract_sensor(spark: SparkSession, tables_dir: str, type_name: str) -> DataFrame:
@@ -133,12 +135,13 @@ def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unify_xyz_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One x/y/z table of accelerometer, gyro and magnetometer readings."""
-    from ..operators.tables import unify_xyz_readings as unify
-    m = _messages(spark, tables_dir)
-    return unify(I.sensor_readings(m, "Accelerometer", dedupe=False),
-                 I.sensor_readings(m, "Gyro", dedupe=False),
-                 I.sensor_readings(m, "Magnetometer", dedupe=False))
+    """Upsert accelerometer, gyro and magnetometer readings into one x/y/z table; the table
+    as stored."""
+    from ..streaming.ingest import unified_rows
+    root = f"{new_run_dir(spark, 'unify-xyz')}/tables"
+    T.ensure_sensor_tables(spark, root, tables=(UNIFIED_TABLE,))
+    T.write_batch(unified_rows(_messages(spark, tables_dir)), root, UNIFIED_TABLE, 0)
+    return T.read_resolved(spark, root, UNIFIED_TABLE)
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +154,8 @@ def forward_messages(spark: SparkSession, tables_dir: str,
                      endpoint: str = "http://ingest.example.org/sensorReading/") -> DataFrame:
     """The POST requests forwarding would send (url, body) per valid record."""
     from ..sinks.http import forward_requests
-    return forward_requests(I.once_per_record(_messages(spark, tables_dir)), endpoint)
+    valid = I.filter_valid_keys(_messages(spark, tables_dir))
+    return forward_requests(I.once_per_record(valid), endpoint)
 
 
 def batch_counts(spark: SparkSession, tables_dir: str, interval: str = "30 seconds") -> DataFrame:

@@ -13,6 +13,7 @@ from ..functions.payload import number_at, text_at
 from ..operators import ingest as I
 from ..operators.sensors import BATTERY, GYRO, SENSORS, Sensor, sensor as sensor_by_type
 from ..operators.stats import message_totals
+from ..operators.tables import UNIFIED_DATE_FORMAT, UNIFIED_TABLE, XYZ_TYPES, utc_text
 from ..sinks import tables as T
 from ..sinks.archive import archive_entries, write_archive_batch
 from ..sinks.compaction import Compactor
@@ -110,6 +111,17 @@ def route_sensors(spark: SparkSession, source: Topic, root: str, checkpoint: str
     return run(with_trigger(w, interval, once), once)
 
 
+def unified_rows(messages: DataFrame) -> DataFrame:
+    """Rows of the unified x/y/z table, from one pass over the payloads."""
+    sensors = {s.table: s for s in SENSORS if s.type_name in XYZ_TYPES}
+    readings = I.with_type(I.explode_readings(I.filter_valid_keys(messages)))
+    wide = route_rows(readings, tuple(sensors.values()), current=False)
+    kind = F.element_at(F.create_map(*[F.lit(x) for t, s in sensors.items() for x in (t, s.type_name)]),
+                        F.col("table"))
+    date = F.coalesce("date", utc_text(F.col("recorded"), UNIFIED_DATE_FORMAT))
+    return wide.withColumns({"sensortype": kind, "date": date}).select(*T.table_columns(UNIFIED_TABLE))
+
+
 def quarantined(spark: SparkSession, root: str, namespace: str = T.NAMESPACE) -> DataFrame:
     """Rejects written by routing, each (partition, offset, pos) once."""
     q = spark.read.schema("partition int, offset bigint, pos int, key string, reason string, writer string, batch bigint")
@@ -180,14 +192,36 @@ def feed_records(taken: DataFrame) -> DataFrame:
     return taken.select("batch_start", "partition", "offset", "pos", *accelerometer_feed_columns())
 
 
+CANDIDATES = ("batch_start timestamp, partition int, offset bigint, pos int, key string, value string, "
+              "writer string, batch bigint")
+
+
+def candidates_path(feed_target: str) -> str:
+    return f"{feed_target.rstrip('/')}/feed-candidates"
+
+
+def still_free(candidates: DataFrame, writer: str, batch_id: int) -> DataFrame:
+    """A batch's candidates that its windows still have room for. Earlier batches took as
+    many as they had, so their candidates tell how much room is left."""
+    from pyspark.sql import Window
+    mine = candidates.where((F.col("writer") == writer) & (F.col("batch") <= batch_id))
+    place = F.row_number().over(Window.partitionBy("batch_start").orderBy("batch", *I.ARRIVAL))
+    now = mine.where(F.col("batch") == batch_id).select("batch_start").distinct()
+    return (mine.join(now, "batch_start", "left_semi").withColumn("_place", place)
+            .where((F.col("_place") <= FEED_TAKE) & (F.col("batch") == batch_id)))
+
+
 def store_and_feed_batch(batch: DataFrame, batch_id: int, root: str, feed_target: str,
                          namespace: str = T.NAMESPACE, writer: str = "job") -> None:
     rows = I.extract(I.explode_readings(I.filter_valid_keys(batch)), "Accelerometer")
     rows = rows.dropDuplicates(I.ARRIVAL).persist()
     try:
         T.write_batch(rows, root, "accelerometer", batch_id, namespace, writer)
-        taken = feed_records(feed_candidates(rows))
-        taken.write.mode("overwrite").parquet(f"{feed_target.rstrip('/')}/{ACCELEROMETER_TOPIC}/writer={writer}/batch={batch_id}")
+        candidates = candidates_path(feed_target)
+        found = feed_records(feed_candidates(rows))
+        found.write.mode("overwrite").parquet(f"{candidates}/writer={writer}/batch={batch_id}")
+        new = still_free(rows.sparkSession.read.schema(CANDIDATES).parquet(candidates), writer, batch_id)
+        write_topic(new, feed_target, ACCELEROMETER_TOPIC, batch_id, writer)
     finally:
         rows.unpersist()
 
@@ -210,7 +244,7 @@ def store_and_feed_accelerometer(spark: SparkSession, source: Topic, root: str,
 def published_feed(spark: SparkSession, feed_target: str) -> DataFrame:
     """The published feed: per window the first 100 by arrival over all batches."""
     from pyspark.sql import Window
-    recs = spark.read.parquet(f"{feed_target.rstrip('/')}/{ACCELEROMETER_TOPIC}").drop("writer", "batch")
+    recs = spark.read.schema(CANDIDATES).parquet(candidates_path(feed_target)).drop("writer", "batch")
     recs = recs.dropDuplicates(I.ARRIVAL)
     w = Window.partitionBy("batch_start").orderBy(*I.ARRIVAL)
     return recs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= FEED_TAKE).drop("_r")
