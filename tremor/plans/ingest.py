@@ -232,6 +232,27 @@ ASOF LEFT JOIN a ON g.deviceid = a.deviceid AND g.ms >= a.ms
 ASOF LEFT JOIN m ON g.deviceid = m.deviceid AND g.ms >= m.ms
 """
 
+def _sensor_dashboard_sql() -> str:
+    from ..operators.sensors import SENSORS
+    parts = []
+    for s in SENSORS:
+        time = "date::TIMESTAMP" if s.dated_by_record else (
+            r"CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d\d:\d\d') "
+            "THEN make_timestamp(epoch_us(try_cast(date AS TIMESTAMPTZ))) END")
+        fields = ", ".join(f"{{'field': '{f.column}', 'v': {f.column}}}"
+                           for f in s.fields if f.kind == "number")
+        parts.append(f"SELECT deviceid, '{s.type_name}' AS sensortype, {time} AS t, "
+                     f"unnest([{fields}]) AS f FROM ({sensor_rows_sql(s.type_name)})")
+    return READINGS_SQL + f"""
+, readings_by_field AS ({" UNION ALL ".join(parts)})
+SELECT deviceid, sensortype, f.field, date_trunc('minute', t) AS minute, count(*) AS n,
+       avg(f.v) AS mean, min(f.v) AS lowest, max(f.v) AS highest
+FROM readings_by_field WHERE t IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+SENSOR_DASHBOARD_SQL = _sensor_dashboard_sql()
+
 ACCELEROMETER_SECOND_MEANS_SQL = READINGS_SQL + f"""
 , acc AS ({sensor_rows_sql('Accelerometer')})
 SELECT deviceid, date_trunc('second', date) AS second, avg(z) AS z_mean, count(*) AS n
