@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tremor.operators import ingest as I
 from tremor.operators import speed as V
@@ -18,6 +19,7 @@ from tremor.streaming.runner import Topic
 
 from .compare import assert_same_rows
 from .conftest import data_dir
+from .helpers import messages
 
 
 def split_table(src: str, out_dir: str, parts: int, order=("partition", "offset")) -> None:
@@ -129,6 +131,29 @@ def test_live_views_in_batches_equal_the_batch_views(spark, scratch_dir):
     assert_same_rows(got.collect(), want.select(*got.columns).collect())
     got_overview = spark.read.parquet(f"{scratch_dir}/views/views/overview")
     assert_same_rows(got_overview.collect(), B.prediction_overview(latest, recent).collect())
+    rows = SS.view_rows(spark, f"{scratch_dir}/views")
+    for view, want in (("trend", V.forecast_trend(recent)), ("batch", B.expand_forecasts(latest)),
+                       ("recent", recent.selectExpr("deviceid", "timestamp_millis(ms) AS t", "z AS value"))):
+        got = rows.where(rows.view == view).select("deviceid", "t", "value")
+        assert_same_rows(got.collect(), want.select("deviceid", "t", "value").collect())
+    # Nothing older than two minutes is kept.
+    oldest = spark.read.parquet(f"{scratch_dir}/views/feed").agg({"ms": "min"}).first()[0]
+    assert oldest > as_of - V.RETENTION_MS
+
+
+def test_a_moving_clock_removes_expired_readings(spark, scratch_dir):
+    from tremor.sinks.replaced import Replaced
+    replaced, folders = Replaced(spark), []
+    os.makedirs(f"{scratch_dir}/feed")
+    for n in range(8):  # made-up feed lines, one every 100 seconds
+        line = [(f"{n * 100_000 + 60_000_000} ; a ; 1.0 ; 2.0 ; {n}.0", "accelerometer")]
+        batch = messages(spark, [("a", text) for text, _ in line]).withColumn("feed", F.lit("accelerometer"))
+        SS.views_batch(batch, n, scratch_dir, None, replaced)
+        folders.append(len(os.listdir(f"{scratch_dir}/latest")))
+    assert max(folders) <= 4
+    kept = [r.z for r in spark.read.parquet(f"{scratch_dir}/views/recent").collect()]
+    assert sorted(kept) == [6.0, 7.0]
+    assert spark.read.parquet(f"{scratch_dir}/feed").count() < 8
 
 
 def test_routing_can_quarantine_rejects(spark, scratch_dir):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.payload import payload_time
 from ..operators import ingest as I
 from ..operators.sensors import SENSORS
+from ..sinks.replaced import Replaced
 from ..sinks.tables import file_system
 from .ingest import route_rows
 from .runner import Topic, read_stream, run, with_trigger
@@ -69,16 +70,13 @@ def read_hours(spark: SparkSession, table: str, folders: list[str]) -> DataFrame
 
 
 class Dashboard:
-    """The table as one running job writes it.
-
-    Versions that this job has replaced are removed two batches later, so that readers who
-    began with them can finish. Other files are left alone.
-    """
+    """The table as one running job writes it. Versions that it has replaced itself are
+    removed; other files are left alone."""
 
     def __init__(self, spark: SparkSession, table: str):
         self.spark, self.table = spark, table
         self.written: dict[str, int] = {}
-        self.replaced: list[tuple[int, str]] = []
+        self.replaced = Replaced(spark)
 
     def update(self, messages: DataFrame, batch_id: int) -> None:
         """Merge the readings of one batch into their hours."""
@@ -97,11 +95,7 @@ class Dashboard:
              .partitionBy("hour", "version").parquet(self.table))
         finally:
             new.unpersist()
-        for path in [p for b, p in self.replaced if b < batch_id - 1]:
-            fs, folder = file_system(self.spark, path)
-            fs.delete(folder, True)
-        self.replaced = [(b, p) for b, p in self.replaced if b >= batch_id - 1]
-        self.replaced += [(batch_id, f) for h, (v, f) in old.items() if self.written.get(h) == v]
+        self.replaced.add(batch_id, *[f for h, (v, f) in old.items() if self.written.get(h) == v])
         self.written |= dict.fromkeys(hours, batch_id)
 
 
