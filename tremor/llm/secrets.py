@@ -37,7 +37,10 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
     Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
 )
-LEDGER = "blob string, rules string, findings array<struct<start:int,rank:int,kind:string,end:int>>"
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+LEDGER = f"blob string, rules string, findings {SPANS}"
+#: Matches whose positions are added up together.
+RUN = 256
 
 
 def rules_version(rules: tuple[Rule, ...]) -> str:
@@ -49,7 +52,8 @@ def matches(text: Column, rule: Rule, rank: int) -> Column:
     points, those that are too short left out.
 
     Splitting at the pattern gives the text between matches; the lengths of both
-    add up to each match's position.
+    add up to each match's position. They are added up in runs, since a list that grows
+    by one match at a time is copied at each.
     """
     found = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
     between = F.transform(F.split(text, rule.pattern, -1), F.length)
@@ -66,10 +70,26 @@ def matches(text: Column, rule: Rule, rank: int) -> Column:
                         F.when(x["match"].isNull(), state["spans"])
                         .otherwise(F.concat(state["spans"], kept)).alias("spans"))
 
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(rule.pattern),
-                  F.aggregate(steps, start, step, lambda s: s["spans"])).otherwise(none)
+    runs = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs"))
+
+    def join(state: Column, run: Column) -> Column:
+        """Add a run's spans, which count from its own beginning."""
+        moved = F.transform(run["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["rank"].alias("rank"),
+            s["kind"].alias("kind"), (s["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + run["at"]).alias("at"),
+                        F.concat(state["runs"], F.array(moved)).alias("runs"))
+
+    def spans(all_steps: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.size(all_steps), F.lit(RUN))
+        folded = F.transform(begins, lambda i: F.aggregate(F.slice(all_steps, i, F.lit(RUN)), start, step))
+        return F.aggregate(folded, runs, join, lambda s: F.flatten(s["runs"]))
+
+    # Inside a lambda the steps are a value, worked out once.
+    found = F.get(F.transform(F.array(steps), spans), F.lit(0))
+    return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
 def findings(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -97,7 +117,7 @@ def scan_versions(versions: DataFrame, ledger: str,
     held = (spark.read.schema(LEDGER).parquet(ledger)
             .filter((F.col("rules") == version) & (F.size("findings") > 0))
             .dropDuplicates(["blob"]).select("blob", "findings"))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
     return (versions.drop("findings").join(held, "blob", "left")
             .withColumn("findings", F.coalesce("findings", none)))
 
