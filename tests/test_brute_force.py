@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 import re
@@ -92,3 +93,39 @@ def test_second_mean_dump(spark):
         assert f[7] == r.deviceid == r.key
         assert math.isclose(float(f[8]), r.z_average, rel_tol=1e-12)
         assert int(f[0]) % 1000 == 0
+
+
+def _refuse(name):
+    raise ValueError(name)
+
+
+def _document(content):
+    try:
+        value = json.loads(content, parse_constant=_refuse)
+    except ValueError:
+        return []
+    values = value if isinstance(value, list) else [value]
+    return [(i, v) for i, v in enumerate(values) if isinstance(v, dict)]
+
+
+def test_inferred_members(spark):
+    names = {int: "bigint", float: "double", bool: "boolean", str: "string", dict: "object", list: "array"}
+    for folder in ("sf0.01", "odd"):
+        path = data_dir(folder)
+        docs = spark.read.parquet(f"{path}/capture_documents.parquet").collect()
+        readings = [(d.path, i, r) for d in docs for i, r in _document(d.content or "")]
+        kinds = {}
+        for _, _, r in readings:
+            for field, value in r.items():
+                if value is not None:
+                    kinds.setdefault(field, set()).add(names[type(value)])
+        one = lambda k: next(iter(k)) if len(k) == 1 else "double" if k == {"bigint", "double"} else "string"
+        want = [(p, i, field, one(kinds[field]), json.dumps(value, sort_keys=True))
+                for p, i, r in readings if r.get("type") == "Gyro" for field, value in r.items()
+                if value is not None]
+        got = [(r.path, r.pos, r.field, r.field_type, json.dumps(json.loads(r.value), sort_keys=True))
+               for r in archive.read_json_inferred_rows(spark, path).collect()]
+        assert want and len(got) == len(want)
+        plain = lambda rows: sorted((*r[:4], str(float(r[4])) if re.fullmatch(r"[-0-9.e+]+", r[4]) else r[4])
+                                    for r in rows)
+        assert plain(got) == plain(want)

@@ -42,6 +42,11 @@ def read_json_documents(spark: SparkSession, tables_dir: str, type_name: str = "
     return A.read_json_documents(_files(spark, tables_dir), type_name)
 
 
+def read_json_inferred_rows(spark: SparkSession, tables_dir: str, type_name: str = "Gyro") -> DataFrame:
+    """Members of one sensor type's readings in captured documents, with inferred types."""
+    return A.inferred_members(read_table(spark, tables_dir, "capture_documents"), type_name)
+
+
 def keyed_lines_from_backups(files: DataFrame) -> DataFrame:
     """(path, idx, key, line): each backup entry as a ``key;json`` line."""
     e = A.restore_archive(files).where("parsed")

@@ -233,3 +233,30 @@ def read_json_inferred(spark: SparkSession, path: str, type_name: str = "Acceler
         return df.limit(0)
     keep = [c for c in df.columns if c != "_corrupt_record"]
     return df.where(F.col("type") == F.lit(type_name)).select(*keep)
+
+
+def inferred_members(documents: DataFrame, type_name: str = "Gyro") -> DataFrame:
+    """(path, pos, field, field_type, value) of the readings of one type in captured documents
+    (path, content), under one schema inferred from the readings of all types.
+
+    A document is a reading or an array of them; anything else gives none. A field is
+    'bigint', 'double', 'boolean', 'string', 'object' or 'array' if all its values are, and
+    'string' if they are mixed. Members that are null are left out.
+    """
+    docs = with_repeated_keys(documents).select("path", parse_document(F.col("content")).alias("_doc"))
+    readings = docs.select("path", F.posexplode(payload_items(F.col("_doc"))).alias("pos", "_r"))
+    members = readings.select(
+        "path", "pos", string_at("_r", "$.type").alias("_type"),
+        F.explode(F.try_variant_get("_r", "$", "map<string,variant>")).alias("field", "_v"))
+    found = F.schema_of_variant("_v")
+    kind = (F.when(found == "BIGINT", "bigint").when(found.rlike("^(DOUBLE|DECIMAL)"), "double")
+            .when(found == "BOOLEAN", "boolean").when(found.startswith("OBJECT"), "object")
+            .when(found.startswith("ARRAY"), "array").when(found != "VOID", "string"))
+    members = members.withColumn("_kind", kind).where("_kind IS NOT NULL")
+    numbers = F.bool_and(F.col("_kind").isin("bigint", "double"))
+    schema = members.groupBy("field").agg(
+        F.when(F.min("_kind") == F.max("_kind"), F.min("_kind")).when(numbers, "double")
+        .otherwise("string").alias("field_type"))
+    return members.where(F.col("_type") == type_name).join(schema, "field").select(
+        "path", F.col("pos").cast("int").alias("pos"), "field", "field_type",
+        compact_json(F.col("_v")).alias("value"))
