@@ -75,8 +75,8 @@ def write_topic(records: DataFrame, target: str, topic: str, batch_id: int | Non
     """Append (key, value) records to a topic.
 
     ``kafka://bootstrap`` publishes through the Kafka sink; any other target is
-    a folder. There a record gets its arrival time and an offset that grows with
-    it; a numbered batch replaces only an earlier attempt of its own writer, and
+    a folder. There a record gets its arrival time, an offset that grows with it and a
+    partition of its writer, so that two writers never share both; a numbered batch replaces only an earlier attempt of its own writer, and
     records without a batch number are always added.
     """
     recs = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
@@ -89,7 +89,7 @@ def write_topic(records: DataFrame, target: str, topic: str, batch_id: int | Non
         writer, batch_id = uuid.uuid4().hex, 0
     row = F.monotonically_increasing_id()
     (recs.select("key", "value", F.lit(topic).alias("topic"),
-                 F.shiftright(row, 33).cast("int").alias("partition"),
+                 F.pmod(F.hash(F.lit(writer), F.shiftright(row, 33)), F.lit((1 << 31) - 1)).alias("partition"),
                  (F.unix_millis(F.current_timestamp()) * (1 << 20)
                   + row.bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
                  F.current_timestamp().alias("timestamp"))
