@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import activity
 from ..operators import arima as A
 from ..operators import series as S
+from ..operators.choice import compare_forecasters
 from ..session import new_run_dir
 from ..sinks.topics import (DUMP_TOPIC, FORECAST_TOPIC, forecast_lines, second_mean_lines,
                             write_topic)
@@ -248,13 +250,16 @@ SELECT deviceid, date, x, y, z, arrival_partition AS partition, arrival_offset A
 FROM accel_history
 """
 
-BATCH_FORECAST_SQL = SECOND_MEANS_SQL.replace("WITH", "WITH RECURSIVE", 1) + _FIT_CTES + """
+_RECURRENCE = """
 , rec AS (
   SELECT deviceid, 0 AS h, last_value AS y, last_diff AS d, c, phi, []::DOUBLE[] AS vals
   FROM fit WHERE fitted
   UNION ALL
   SELECT deviceid, h + 1, y + (c + phi * d), c + phi * d, c, phi, list_append(vals, y + (c + phi * d))
   FROM rec WHERE h < 30)
+"""
+
+BATCH_FORECAST_SQL = SECOND_MEANS_SQL.replace("WITH", "WITH RECURSIVE", 1) + _FIT_CTES + _RECURRENCE + """
 , stamp AS (SELECT epoch_ms(max(t)) AS timestamp FROM m)
 SELECT stamp.timestamp, deviceid, vals AS "values", true AS fitted FROM rec, stamp WHERE h = 30
 UNION ALL
@@ -326,3 +331,47 @@ FROM per p JOIN (SELECT deviceid, min(s) AS first_s, max(s) AS last_s, count(*)
   USING (deviceid)
 GROUP BY p.deviceid
 """
+
+
+def choose_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of three forecasters (ARIMA, last value, trend line) on each device's last half
+    minute, which they have not seen, to choose the one to publish."""
+    return compare_forecasters(_obs(spark, tables_dir))
+
+
+CHOOSE_FORECASTER_SQL = (
+    SECOND_MEANS_SQL.replace("WITH", "WITH RECURSIVE", 1).replace(", m AS", ", seen AS") + """
+, m AS (SELECT deviceid, t, value FROM seen
+        QUALIFY t <= max(t) OVER (PARTITION BY deviceid) - INTERVAL 30 SECOND)
+""" + _FIT_CTES.replace("1e-20", "1e-12") + _RECURRENCE + """
+, e AS (SELECT deviceid, max(t) AS t, arg_max(value, t) AS v FROM m GROUP BY 1)
+, line AS (SELECT m.deviceid, regr_slope(value, epoch(m.t) - epoch(e.t)) AS b,
+                  regr_intercept(value, epoch(m.t) - epoch(e.t)) AS a, count(*) AS n
+           FROM m JOIN e USING (deviceid) WHERE m.t > e.t - INTERVAL 120 SECOND GROUP BY 1)
+, held AS (SELECT seen.deviceid, (epoch(seen.t) - epoch(e.t))::BIGINT AS i, seen.value
+           FROM seen JOIN e ON seen.deviceid = e.deviceid AND seen.t > e.t
+                                AND seen.t <= e.t + INTERVAL 30 SECOND)
+, errors AS (
+  SELECT e.deviceid, f.forecaster, held.value,
+         CASE f.forecaster WHEN 'arima' THEN rec.vals[held.i] WHEN 'last' THEN e.v
+              ELSE CASE WHEN line.n > 1 THEN line.a + line.b * held.i END END - held.value AS miss
+  FROM e CROSS JOIN (SELECT unnest(['arima', 'last', 'trend']) AS forecaster) f
+  LEFT JOIN held USING (deviceid) LEFT JOIN line USING (deviceid)
+  LEFT JOIN rec ON rec.deviceid = e.deviceid AND rec.h = 30)
+SELECT deviceid, forecaster, count(value)::INT AS n,
+       avg(CASE WHEN abs(miss) < 1e-9 THEN 0 ELSE abs(miss) END) AS mae,
+       avg(CASE WHEN abs(miss) < 1e-9 THEN 0 ELSE miss END) AS bias
+FROM errors GROUP BY 1, 2
+""")
+
+
+def activity_clusters(spark: SparkSession, tables_dir: str, k: int = 4,
+                      root: str | None = None) -> DataFrame:
+    """Ten-second stretches of the accelerometer table, each with its kind of activity, from
+    lying still (0) to shaking. The learnt groups are saved below ``root`` (default: a new
+    folder) as ``groups``, for ``operators.activity.label`` to label new stretches."""
+    root = root or new_run_dir(spark, "activity")
+    activity.stretches(history(spark, tables_dir)).write.parquet(f"{root}/stretches")
+    found = spark.read.parquet(f"{root}/stretches")
+    activity.learn_groups(found, k).write.parquet(f"{root}/groups")
+    return activity.label(found, spark.read.parquet(f"{root}/groups"))
