@@ -12,8 +12,9 @@ from ..session import new_run_dir
 from ..sinks.archive import compact_archive as write_compacted
 from ..sinks.archive import compacted_archive
 from ..sinks import tables as T
+from ..sinks.erasure import erase_phone
 from ..sources import archives as A
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..streaming.ingest import route_batch
 from ..streaming.runner import DEFAULT_TOPIC
 
@@ -112,6 +113,27 @@ def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compacted_archive(spark, run)
 
 
+#: The tables that hold readings or forecasts of phones.
+PHONE_TABLES = ("sensor_messages", "accel_history", "accel_feed", "forecast_feed", "ingest_requests",
+                "archive_files")
+#: The test phone, whose recordings may always be erased.
+TEST_PHONE = "0C7F3E9A-5B21-4D6E-9F08-3A1B7C4D2E60"
+
+
+def erase_device(spark: SparkSession, tables_dir: str, phone: str = TEST_PHONE,
+                 root: str | None = None) -> DataFrame:
+    """Write all stored tables anew without one phone, below ``root`` (default: a new folder).
+
+    (table_name, rows_read, rows_hit): a row is hit if a text column contains the phone's id.
+    Such rows go; backup files stay with the messages of other phones. The old tables are
+    left as they are: switch to the new ones, then delete the old.
+    """
+    root = root or new_run_dir(spark, "erased")
+    report = [(name, *erase_phone(read_table(spark, tables_dir, name), phone, table_path(root, name),
+                                  of_files=name == "archive_files")) for name in PHONE_TABLES]
+    return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_hit bigint")
+
+
 # DuckDB statements of what the archive jobs return, over a view named
 # archive_files; tests compare the jobs with them.
 BACKUP_DOCS_SQL = """
@@ -158,6 +180,20 @@ SELECT date_trunc('hour', modified), NULL, path, NULL, false
 FROM k JOIN archive_files USING (path) WHERE NOT parsed
 """
 
+ERASE_DEVICE_SQL = f"""
+WITH texts AS (
+  SELECT 'sensor_messages' AS table_name, concat_ws(chr(0), key, value, topic) AS text FROM sensor_messages
+  UNION ALL SELECT 'accel_history', deviceid FROM accel_history
+  UNION ALL SELECT 'accel_feed', concat_ws(chr(0), key, value, topic) FROM accel_feed
+  UNION ALL SELECT 'forecast_feed', concat_ws(chr(0), key, value, topic) FROM forecast_feed
+  UNION ALL SELECT 'ingest_requests', concat_ws(chr(0), auth_user, path_key, device_id, device_type, body)
+            FROM ingest_requests
+  UNION ALL SELECT 'archive_files', concat_ws(chr(0), path, replace(replace(content, chr(10), ''), chr(13), ''))
+            FROM archive_files)
+SELECT table_name, count(*) AS rows_read, count(*) FILTER (contains(text, '{TEST_PHONE}')) AS rows_hit
+FROM texts GROUP BY 1
+"""
+
 READ_KEYED_LINES_SQL = "WITH " + KEYED_LINES_SQL.lstrip().lstrip(",") + """
 SELECT path, line_no, key, value FROM keyed
 """

@@ -49,6 +49,10 @@ def is_backup_file(path) -> F.Column:
     return F.col(path).startswith(BACKUP_PREFIX) & F.col(path).endswith(".json")
 
 
+def is_legacy_file(path) -> F.Column:
+    return _file_name(F.col(path)).startswith("part-") & ~F.col(path).endswith(".json")
+
+
 def _refuse(name: str) -> None:
     raise ValueError(name)
 
@@ -174,23 +178,26 @@ def archived_messages(files: DataFrame) -> DataFrame:
     return restore_archive(files).where("parsed").select("key", "value")
 
 
+def legacy_blocks(content: str) -> F.Column:
+    """The (key, value) blocks of a legacy dump, as an array."""
+    text = F.regexp_replace(content, r"[\r\n]", "")
+    pattern = F.lit(LEGACY_BLOCK)
+    blocks = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(1)).alias("key"),
+                          F.regexp_extract_all(text, pattern, F.lit(2)).alias("value"))
+    return F.transform(blocks, lambda b: F.struct(
+        F.regexp_replace(b["key"], r"^\s+|\s+$", "").alias("key"),
+        F.regexp_replace(b["value"], r"\s", "").alias("value")))
+
+
 def repair_legacy_archive(files: DataFrame) -> DataFrame:
     """(path, idx, key, value, valid) from legacy ``key: [ ... ]`` dumps.
 
     Files named ``part-*`` (not ``.json``); line breaks are removed first, the
     key is trimmed and all white space is removed from the payload.
     """
-    legacy = with_repeated_keys(files).where(_file_name(F.col("path")).startswith("part-")
-                         & ~F.col("path").endswith(".json"))
-    text = F.regexp_replace("content", r"[\r\n]", "")
-    pattern = F.lit(LEGACY_BLOCK)
-    blocks = legacy.select("path", F.arrays_zip(
-        F.regexp_extract_all(text, pattern, F.lit(1)).alias("key"),
-        F.regexp_extract_all(text, pattern, F.lit(2)).alias("value")).alias("_b"))
-    out = blocks.select("path", F.posexplode("_b").alias("idx", "_e")).select(
-        "path", F.col("idx").cast("int").alias("idx"),
-        F.regexp_replace(F.col("_e.key"), r"^\s+|\s+$", "").alias("key"),
-        F.regexp_replace(F.col("_e.value"), r"\s", "").alias("value"))
+    legacy = with_repeated_keys(files).where(is_legacy_file("path"))
+    out = legacy.select("path", F.posexplode(legacy_blocks("content")).alias("idx", "_b")).select(
+        "path", F.col("idx").cast("int").alias("idx"), "_b.key", "_b.value")
     return out.withColumn("valid", parse_document(F.col("value")).isNotNull())
 
 
