@@ -5,8 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 
-from tests.llm.helpers import documents, saved
-from tremor.llm.simhash import document_fingerprints, near_fingerprints
+import xxhash
+from pyspark.sql import functions as F
+
+from tests.llm.helpers import documents, saved, words
+from tremor.llm.simhash import (agreeing_blocks, document_fingerprints, fingerprints, near_classes,
+                                near_fingerprints)
 
 
 def some_text(seed, n):
@@ -15,6 +19,36 @@ def some_text(seed, n):
                     + str(rng.randrange(50)) for _ in range(n))
 
 
+def plain_fingerprint(text):
+    """Every word votes for or against each bit."""
+    tally = [0] * 64
+    for word in words(text):
+        code, weight = xxhash.xxh64_intdigest(word.encode(), seed=42), max(len(word) - 3, 0) * 8 + 1
+        for bit in range(64):
+            tally[bit] += weight if code >> bit & 1 else -weight
+    return sum(1 << bit for bit in range(64) if tally[bit] > 0)
+
+
+def test_fingerprints_are_the_majority_vote(spark):
+    texts = [some_text(i, i) for i in range(40)] + [None, "", " \t ", "a a b", "x" * 5000 + " short words"]
+    got = fingerprints(documents(spark, list(enumerate(texts))), ["doc_id"]).collect()
+    assert {r.doc_id: r.fingerprint % (1 << 64) for r in got} == {
+        i: plain_fingerprint(t) for i, t in enumerate(texts)}
+
+
+def test_many_equal_long_rows(spark, scratch_dir):
+    rows = spark.range(600).select(
+        F.lit(5).cast("long").alias("doc_id"), F.repeat(F.lit("longwords" * 20 + " "), 2700).alias("text"))
+    table = saved(rows.union(documents(spark, [(1, "one")]).select("doc_id", "text")), scratch_dir)
+    got = document_fingerprints(spark, table).groupBy("doc_id", "fingerprint").count().collect()
+    assert {r.doc_id: r["count"] for r in got} == {5: 600, 1: 1}
+    assert int(next(r.fingerprint for r in got if r.doc_id == 5), 16) == plain_fingerprint("longwords" * 20)
+
+
+def test_empty_table(spark, scratch_dir):
+    assert document_fingerprints(spark, saved(documents(spark, []), scratch_dir)).collect() == []
+
+
 def test_edited_texts_and_likeness(spark, scratch_dir):
     rows = [(i * 7, some_text(i, 5 + i * 3)) for i in range(60)]
     rows += [(1000, None), (1001, ""), (1002, "one two"), (None, "no id at all")]
@@ -44,4 +78,14 @@ def test_near_search_finds_every_pair(spark):
     want = {(min(a, b), max(a, b)) for a in signed for b in signed
             if a != b and bin((a ^ b) & (1 << 64) - 1).count("1") <= 3}
     table = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
-    assert {tuple(r) for r in near_fingerprints(table, 3).collect()} == want
+    for agreeing in (2, 3, 4):
+        assert {tuple(r) for r in near_fingerprints(table, 3, agreeing).collect()} == want
+    assert [agreeing_blocks(10 ** e) for e in (0, 7, 8, 10, 11, 15)] == [2, 2, 3, 4, 5, 5]
+
+
+def test_classes_and_neighbours(spark):
+    # 0, 7 and 63 form a chain; the last one stands alone.
+    rows = [(0, 9), (0, 8), (7, 5), (63, 6), (-1 << 40, 3)]
+    got = near_classes(spark.createDataFrame(rows, "fingerprint long, id long")).collect()
+    assert {r.fingerprint: (r.near_id, r.n_near) for r in got} == {
+        0: (5, 1), 7: (5, 2), 63: (5, 1), -1 << 40: (3, 0)}

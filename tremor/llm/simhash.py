@@ -5,9 +5,10 @@ beyond three letters, so that the short words all texts share hardly count. A bi
 the fingerprint is set if more than half the votes set it. Similar texts differ in
 few bits.
 
-Fingerprints within a Hamming radius r are found by cutting the 64 bits into r + 2
-blocks: two such fingerprints agree in at least two blocks, so one table per pair
-of blocks, keyed by their bits, holds every pair that has to be compared.
+Fingerprints within a Hamming radius r are found by cutting the 64 bits into r + k
+blocks: two such fingerprints agree in at least k blocks, so one table per choice of k
+blocks, keyed by their bits, holds every pair that has to be compared. The more
+fingerprints there are, the larger k, so that buckets stay small.
 """
 
 from __future__ import annotations
@@ -17,17 +18,23 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremor.llm.components import components
 from tremor.llm.mixture import WORD
 from tremor.llm.tables import read, staged, text_or_empty
 
 #: Bits i and i + 32 are counted in the two halves of one number.
 HALVES = (1 << 32) | 1
+#: Texts beyond 2 ** 27 characters vote in larger units, so that a half never overflows.
+UNIT_BITS = 27
+#: Bits in which near fingerprints may differ.
+RADIUS = 3
 
 
-def votes(word: Column) -> list[Column]:
+def votes(word: Column, unit: Column) -> list[Column]:
     """32 sums over all words of a text that count the votes for each bit, and the
-    sum of all votes."""
-    code, weight = F.xxhash64(word), F.greatest(F.length(word) - 3, F.lit(0)) * 8 + 1
+    sum of all votes, in whole units."""
+    weight = F.greatest(F.length(word) - 3, F.lit(0)).cast("long") * 8 + 1
+    code, weight = F.xxhash64(word), F.when(word.isNotNull(), F.call_function("div", weight, unit))
     return [*[F.sum(F.shiftrightunsigned(code, i).bitwiseAND(F.lit(HALVES)) * weight).alias(f"_v{i}")
               for i in range(32)], F.sum(weight).alias("_total")]
 
@@ -46,10 +53,15 @@ def majority(total: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """``keys`` and ``fingerprint`` (long), one row per distinct key."""
+    """``keys`` and ``fingerprint`` (long) of documents with distinct keys.
+
+    A text that is null or has no words gets fingerprint 0. Of rows with equal keys, pass
+    one: their votes would add up.
+    """
     found = F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
-    each = docs.select(*keys, F.explode_outer(found).alias("_word"))
-    return (each.groupBy(*keys).agg(*votes(F.col("_word")))
+    unit = F.shiftright(F.length(text_or_empty(text)), UNIT_BITS) + 1
+    each = docs.select(*keys, unit.alias("_unit"), F.explode_outer(found).alias("_word"))
+    return (each.groupBy(*keys).agg(*votes(F.col("_word"), F.col("_unit")))
             .select(*keys, majority(F.col("_total")).alias("fingerprint")))
 
 
@@ -58,12 +70,21 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / F.lit(64.0)
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
+def agreeing_blocks(n: int, radius: int = RADIUS) -> int:
+    """How many blocks a bucket's key takes, so that ``n`` evenly spread fingerprints
+    have about as many buckets."""
+    return next(k for k in range(2, 64) if 64 * k // (radius + k) >= min(n.bit_length(), 40))
+
+
+def near_fingerprints(prints: DataFrame, radius: int = RADIUS, agreeing: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, of distinct values of ``fingerprint`` that differ in at
-    most ``radius`` bits. Documents that share a fingerprint are its members."""
-    edges = [64 * i // (radius + 2) for i in range(radius + 3)]
+    most ``radius`` bits. Documents that share a fingerprint are its members.
+
+    Any number of ``agreeing`` blocks gives the same pairs.
+    """
+    edges = [64 * i // (radius + agreeing) for i in range(radius + agreeing + 1)]
     blocks = [((1 << hi) - (1 << lo)) for lo, hi in zip(edges, edges[1:])]
-    masks = [a | b for a, b in combinations(blocks, 2)]
+    masks = [sum(chosen) for chosen in combinations(blocks, agreeing)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     value = F.col("fingerprint")
     table = prints.select(value).distinct().select(value, F.explode(F.array(*[
@@ -76,6 +97,25 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def near_classes(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """(fingerprint, near_id, n_near) for rows (fingerprint, id).
+
+    ``n_near`` counts the other fingerprints within the radius; ``near_id`` is the smallest
+    id reachable over such neighbours, the fingerprint's own documents included. Equal
+    fingerprints are one node, so copies are never paired.
+    """
+    each = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("_first")), "distinct-fingerprints")
+    links = staged(near_fingerprints(each, radius, agreeing_blocks(each.count(), radius)), "near-fingerprints")
+    ends = links.select(F.explode(F.array("a", "b")).alias("fingerprint"))
+    roots = components(links).withColumnsRenamed({"node": "fingerprint"})
+    nodes = (each.join(ends.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n_near")), "fingerprint", "left")
+             .join(roots, "fingerprint", "left")
+             .select("fingerprint", "_first", F.coalesce("n_near", F.lit(0)).alias("n_near"),
+                     F.coalesce("root", "fingerprint").alias("root")))
+    smallest = nodes.groupBy("root").agg(F.min("_first").alias("near_id"))
+    return nodes.join(smallest, "root").select("fingerprint", "near_id", "n_near")
+
+
 def next_documents(docs: DataFrame) -> DataFrame:
     """(_id, _hash, _half, next_id, next_hash): each distinct document's successor
     by descending doc_id, the first one following the last.
@@ -101,20 +141,25 @@ def next_documents(docs: DataFrame) -> DataFrame:
 
 
 def edited_documents(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """(_id, _hash, text, edited): the second half of every text replaced by the
-    beginning of the next document."""
+    """(_id, _hash, text, edited), repeated rows once: the second half of every text
+    replaced by the beginning of the next document."""
     text = F.col("text")
     lent = (links.join(docs.withColumnsRenamed({"_id": "next_id", "_hash": "next_hash"}),
                        ["next_id", "next_hash"])
             .groupBy("_id", "_hash").agg(F.first("_half").alias("_half"), F.first(
                 F.substring(text, F.lit(1), F.col("_half"))).alias("_lent")))
     own = F.substring(text, F.lit(1), F.length(text) - F.col("_half"))
-    return docs.join(lent, ["_id", "_hash"]).select(
+    return docs.join(lent, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select(
         "_id", "_hash", "text", F.concat(own, "_lent").alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document, of an edited copy, and how near they are."""
+    """Fingerprints of every document, of an edited copy, and how near they are.
+
+    ``n_near`` and ``near_id`` tell how many other fingerprints lie within ``RADIUS`` bits,
+    and the smallest doc_id of the group that such steps connect (-1: one without doc_id).
+    Null texts count as empty; every row of the table gives a row, repeated ones too.
+    """
     docs, text, keys = read(spark, tables_dir, "documents", "doc_id", "text"), text_or_empty(), ["_id", "_hash"]
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("_id"),
                        F.xxhash64("doc_id", text).alias("_hash"), text.alias("text"))
@@ -127,13 +172,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(~F.col("new"), F.col("fingerprint"))).alias("own"),
         F.max(F.when(F.col("new"), F.col("fingerprint"))).alias("changed"))
     facts = edited.select(*keys, F.length("text").cast("long").alias("n_chars"),
-                          F.sha2("edited", 256).alias("edited_sha256")).dropDuplicates(keys)
+                          F.sha2("edited", 256).alias("edited_sha256"))
     found = staged(prints.join(facts, keys).join(links.drop("_half"), keys), "fingerprints")
     following = found.select(F.col("_id").alias("next_id"), F.col("_hash").alias("next_hash"),
                              F.col("own").alias("following"))
+    near = near_classes(found.select(F.col("own").alias("fingerprint"), F.col("_id").alias("id")))
+    found = found.join(near.withColumnRenamed("fingerprint", "own"), "own")
     as_text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
     return (docs.select("doc_id", *keys).join(found.join(following, ["next_id", "next_hash"]), keys)
             .select("doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"),
                     as_text("changed").alias("edited_fingerprint"),
                     likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                    likeness(F.col("own"), F.col("following")).alias("near_next")))
+                    likeness(F.col("own"), F.col("following")).alias("near_next"), "n_near", "near_id"))
