@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import documents, saved, words
-from tremor.llm.simhash import (agreeing_blocks, document_fingerprints, fingerprints, near_classes,
+from tremor.llm.simhash import (agreeing_blocks, document_fingerprints, fingerprints, near_counts,
                                 near_fingerprints)
 
 
@@ -83,9 +83,12 @@ def test_near_search_finds_every_pair(spark):
     assert [agreeing_blocks(10 ** e) for e in (0, 7, 8, 10, 11, 15)] == [2, 2, 3, 4, 5, 5]
 
 
-def test_classes_and_neighbours(spark):
-    # 0, 7 and 63 form a chain; the last one stands alone.
-    rows = [(0, 9), (0, 8), (7, 5), (63, 6), (-1 << 40, 3)]
-    got = near_classes(spark.createDataFrame(rows, "fingerprint long, id long")).collect()
+def test_counts_in_large_buckets(spark):
+    # 700 fingerprints that differ in their low bits only share buckets; some rows repeat.
+    rng = random.Random(8)
+    values = [v - (1 << 40) for v in rng.sample(range(1 << 12), 700)] + [0, 7, 63]
+    rows = [(v, rng.randrange(10_000)) for v in values + values[:50]]
+    got = near_counts(spark.createDataFrame(rows, "fingerprint long, id long")).collect()
+    near = {a: {b for b in values if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3} for a in values}
     assert {r.fingerprint: (r.near_id, r.n_near) for r in got} == {
-        0: (5, 1), 7: (5, 2), 63: (5, 1), -1 << 40: (3, 0)}
+        a: (min(i for v, i in rows if v in near[a]), len(near[a]) - 1) for a in values}

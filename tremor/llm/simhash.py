@@ -18,7 +18,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremor.llm.components import components
 from tremor.llm.mixture import WORD
 from tremor.llm.tables import read, staged, text_or_empty
 
@@ -28,6 +27,8 @@ HALVES = (1 << 32) | 1
 UNIT_BITS = 27
 #: Bits in which near fingerprints may differ.
 RADIUS = 3
+#: Members of a bucket that are held in one row.
+BLOCK_ROWS = 256
 
 
 def votes(word: Column, unit: Column) -> list[Column]:
@@ -76,44 +77,61 @@ def agreeing_blocks(n: int, radius: int = RADIUS) -> int:
     return next(k for k in range(2, 64) if 64 * k // (radius + k) >= min(n.bit_length(), 40))
 
 
+def block_masks(radius: int, agreeing: int) -> list[Column]:
+    """The bits of every choice of ``agreeing`` of the ``radius + agreeing`` blocks."""
+    edges = [64 * i // (radius + agreeing) for i in range(radius + agreeing + 1)]
+    blocks = [((1 << hi) - (1 << lo)) for lo, hi in zip(edges, edges[1:])]
+    masks = [sum(chosen) for chosen in combinations(blocks, agreeing)]
+    return [F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks]
+
+
+def in_tables(prints: DataFrame, masks: list[Column]) -> DataFrame:
+    """Every row once per table, with ``table`` and the ``bits`` that key its bucket."""
+    return prints.select("*", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(m).alias("bits"))
+        for i, m in enumerate(masks)])).alias("_key")).select("*", "_key.*").drop("_key")
+
+
 def near_fingerprints(prints: DataFrame, radius: int = RADIUS, agreeing: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, of distinct values of ``fingerprint`` that differ in at
     most ``radius`` bits. Documents that share a fingerprint are its members.
 
-    Any number of ``agreeing`` blocks gives the same pairs.
+    Any number of ``agreeing`` blocks gives the same pairs. Their number grows with the
+    square of a group of near fingerprints; ``near_counts`` does without them.
     """
-    edges = [64 * i // (radius + agreeing) for i in range(radius + agreeing + 1)]
-    blocks = [((1 << hi) - (1 << lo)) for lo, hi in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(blocks, agreeing)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    value = F.col("fingerprint")
-    table = prints.select(value).distinct().select(value, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("table"), value.bitwiseAND(F.lit(m).cast("long")).alias("bits"))
-        for i, m in enumerate(signed)])).alias("key"))
-    a = table.select(value.alias("a"), "key.*")
-    b = table.select(value.alias("b"), "key.*")
+    table = in_tables(prints.select("fingerprint").distinct(), block_masks(radius, agreeing))
+    a, b = (table.withColumnRenamed("fingerprint", name) for name in ("a", "b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius
     return (a.join(b, ["table", "bits"]).filter((F.col("a") < F.col("b")) & close)
             .select("a", "b").distinct())
 
 
-def near_classes(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def near_counts(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """(fingerprint, near_id, n_near) for rows (fingerprint, id).
 
     ``n_near`` counts the other fingerprints within the radius; ``near_id`` is the smallest
-    id reachable over such neighbours, the fingerprint's own documents included. Equal
-    fingerprints are one node, so copies are never paired.
+    id that has one of them or the fingerprint itself. Equal fingerprints are compared once.
+    A member meets its bucket in rows of ``BLOCK_ROWS`` and counts there, so no pairs are
+    emitted; two fingerprints count in the first table they share.
     """
-    each = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("_first")), "distinct-fingerprints")
-    links = staged(near_fingerprints(each, radius, agreeing_blocks(each.count(), radius)), "near-fingerprints")
-    ends = links.select(F.explode(F.array("a", "b")).alias("fingerprint"))
-    roots = components(links).withColumnsRenamed({"node": "fingerprint"})
-    nodes = (each.join(ends.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n_near")), "fingerprint", "left")
-             .join(roots, "fingerprint", "left")
-             .select("fingerprint", "_first", F.coalesce("n_near", F.lit(0)).alias("n_near"),
-                     F.coalesce("root", "fingerprint").alias("root")))
-    smallest = nodes.groupBy("root").agg(F.min("_first").alias("near_id"))
-    return nodes.join(smallest, "root").select("fingerprint", "near_id", "n_near")
+    each = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
+    masks = block_masks(radius, agreeing_blocks(each.count(), radius))
+    members, bucket = in_tables(each, masks), ["table", "bits"]
+    place = F.row_number().over(Window.partitionBy(*bucket).orderBy("fingerprint")) - 1
+    blocks = (members.withColumn("_block", F.floor(place / BLOCK_ROWS)).groupBy(*bucket, "_block")
+              .agg(F.collect_list(F.struct("fingerprint", "id")).alias("_others"))
+              .filter((F.col("_block") > 0) | (F.size("_others") > 1)))
+
+    def counts(other: Column) -> Column:
+        unlike = other["fingerprint"].bitwiseXOR(F.col("fingerprint"))
+        shared = F.coalesce(*[F.when(unlike.bitwiseAND(m) == 0, i) for i, m in enumerate(masks)])
+        return F.bit_count(unlike).between(1, radius) & (shared == F.col("table"))
+
+    found = (members.join(blocks, bucket).select("fingerprint", F.filter("_others", counts).alias("_near"))
+             .groupBy("fingerprint").agg(F.sum(F.size("_near")).alias("n_near"),
+                                         F.min(F.array_min(F.col("_near.id"))).alias("_least")))
+    return each.join(found, "fingerprint", "left").select(
+        "fingerprint", F.least("id", "_least").alias("near_id"), F.coalesce("n_near", F.lit(0)).alias("n_near"))
 
 
 def next_documents(docs: DataFrame) -> DataFrame:
@@ -157,7 +175,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document, of an edited copy, and how near they are.
 
     ``n_near`` and ``near_id`` tell how many other fingerprints lie within ``RADIUS`` bits,
-    and the smallest doc_id of the group that such steps connect (-1: one without doc_id).
+    and the smallest doc_id with such a fingerprint or the same (-1: one without doc_id).
     Null texts count as empty; every row of the table gives a row, repeated ones too.
     """
     docs, text, keys = read(spark, tables_dir, "documents", "doc_id", "text"), text_or_empty(), ["_id", "_hash"]
@@ -176,7 +194,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = staged(prints.join(facts, keys).join(links.drop("_half"), keys), "fingerprints")
     following = found.select(F.col("_id").alias("next_id"), F.col("_hash").alias("next_hash"),
                              F.col("own").alias("following"))
-    near = near_classes(found.select(F.col("own").alias("fingerprint"), F.col("_id").alias("id")))
+    near = near_counts(found.select(F.col("own").alias("fingerprint"), F.col("_id").alias("id")))
     found = found.join(near.withColumnRenamed("fingerprint", "own"), "own")
     as_text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
     return (docs.select("doc_id", *keys).join(found.join(following, ["next_id", "next_hash"]), keys)
