@@ -15,7 +15,8 @@ from .test_streaming import split_table
 
 TABLES = ("sensor_messages", "accel_history", "accel_feed", "forecast_feed")
 JOBS = ["recent_readings_stream",
-        "archive_messages"]
+        "archive_messages",
+        "live_forecast_views"]
 
 
 @pytest.mark.parametrize("job", JOBS)
