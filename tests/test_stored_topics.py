@@ -16,7 +16,8 @@ from .test_streaming import split_table
 TABLES = ("sensor_messages", "accel_history", "accel_feed", "forecast_feed")
 JOBS = ["recent_readings_stream",
         "archive_messages",
-        "live_forecast_views"]
+        "live_forecast_views",
+        "live_forecast_views_rows"]
 
 
 @pytest.mark.parametrize("job", JOBS)
