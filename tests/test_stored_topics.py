@@ -17,7 +17,8 @@ TABLES = ("sensor_messages", "accel_history", "accel_feed", "forecast_feed")
 JOBS = ["recent_readings_stream",
         "archive_messages",
         "live_forecast_views",
-        "live_forecast_views_rows"]
+        "live_forecast_views_rows",
+        "message_totals_stream"]
 
 
 @pytest.mark.parametrize("job", JOBS)
