@@ -18,7 +18,8 @@ JOBS = ["recent_readings_stream",
         "archive_messages",
         "live_forecast_views",
         "live_forecast_views_rows",
-        "message_totals_stream"]
+        "message_totals_stream",
+        "read_messages"]
 
 
 @pytest.mark.parametrize("job", JOBS)
