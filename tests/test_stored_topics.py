@@ -19,7 +19,8 @@ JOBS = ["recent_readings_stream",
         "live_forecast_views",
         "live_forecast_views_rows",
         "message_totals_stream",
-        "read_messages"]
+        "read_messages",
+        "refresh_forecasts"]
 
 
 @pytest.mark.parametrize("job", JOBS)
