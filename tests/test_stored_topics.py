@@ -20,7 +20,8 @@ JOBS = ["recent_readings_stream",
         "live_forecast_views_rows",
         "message_totals_stream",
         "read_messages",
-        "refresh_forecasts"]
+        "refresh_forecasts",
+        "store_and_feed_accelerometer"]
 
 
 @pytest.mark.parametrize("job", JOBS)
