@@ -70,6 +70,14 @@ def test_probabilities_sum_to_one():
     assert abs((10 ** model.log10(found, codes)).sum() - 1) < 1e-5
 
 
+def test_every_token_trains_every_digit():
+    tokens = np.arange(3000, dtype=np.uint64) % np.uint64(7) + np.uint64(5)
+    codes = (tokens % np.uint64(5)).astype(np.int64)
+    trainer = entropy.Trainer(entropy.untrained(np.full(5, 600), 0.3), len(tokens))
+    trainer.learn(entropy.features(tokens, np.array([0, 3000])), codes)
+    assert trainer.seen.sum() == 3 * entropy.DIGITS * len(tokens)
+
+
 @pytest.mark.parametrize("rows", [[], [(6, None)]])
 def test_tables_without_words(spark, scratch_dir, rows):
     got = fluency.document_fluency(spark, saved(documents(spark, rows), scratch_dir)).collect()

@@ -93,7 +93,7 @@ def untrained(counts: np.ndarray, rest: float) -> Model:
 class Trainer:
     """Gradient steps on one task's texts, from shared weights.
 
-    Each batch of tokens trains one digit of their codes, in turn.
+    Every token trains all digits of its code.
     """
 
     def __init__(self, model: Model, tokens: int):
@@ -105,18 +105,23 @@ class Trainer:
         self.batches = 0
 
     def learn(self, found: np.ndarray, codes: np.ndarray) -> None:
-        weight = self.model.weight
         for i in range(0, len(codes), self.batch):
             part = slice(i, i + self.batch)
-            rows, p, total, choice = self.model.choose(
-                found[:, part], codes[part], self.batches % DIGITS)
             self.batches += 1
-            p /= total[:, None]
-            p[np.arange(len(choice)), choice] -= 1
-            for r in rows:
-                cells = (r[:, None] * BASE + CHOICES).ravel()
-                slope = np.bincount(cells, p.ravel(), weight.size).astype(np.float32)
-                slope = slope.reshape(weight.shape)
-                self.seen += np.bincount(r, minlength=len(weight))
-                self.slopes += slope ** 2 @ ONES
-                weight -= RATE * slope / np.sqrt(self.slopes)[:, None]
+            for digit in range(DIGITS):
+                rows, p, total, choice = self.model.choose(found[:, part], codes[part], digit)
+                p /= total[:, None]
+                p[np.arange(len(choice)), choice] -= 1
+                for r in rows:
+                    self.step(r, p)
+
+    def step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Move each row of weights against the sum of its tokens' slopes."""
+        # Row and position in one number: a plain sort is several times faster than argsort.
+        keys = np.sort(rows * MOST + np.arange(len(rows)))
+        rows, at = keys // MOST, keys % MOST
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        rows, slope = rows[first], np.add.reduceat(slopes.take(at, 0), first, 0)
+        self.seen[rows] += np.diff(first, append=len(at))
+        self.slopes[rows] += slope ** 2 @ ONES
+        self.model.weight[rows] -= RATE * slope / np.sqrt(self.slopes[rows])[:, None]
