@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.helpers import documents, saved, words
+from tremor.llm import components as linking
 from tremor.llm import near_copies as module
 from tremor.llm.components import components
 from tremor.llm.near_copies import document_near_copies, near_copies, parities
@@ -75,6 +76,46 @@ def test_one_keeper_per_group_and_odd_rows(spark):
     assert near_copies(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_copies_without_ids_are_linked(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (None, text), (4, text + " end"), (4, text + " end"), (9, text + " end")]
+    got = near_copies(documents(spark, rows)).collect()
+    assert sorted((r.component_id, r.n_shingles, r.keeper) for r in got) == [
+        (4, 56, False), (4, 56, False), (4, 57, False), (4, 57, True), (4, 57, True)]
+
+
+def test_comparisons_move_the_sets_of_pairs_only(spark, monkeypatch):
+    plans, original = [], module.confirmed
+
+    def confirmed(*args):
+        found = original(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(module, "confirmed", confirmed)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = " ".join(f"w{i}" for i in range(60))
+        near_copies(documents(spark, [(i, f"{text} {i}") for i in range(5)]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert [p.count("Exchange hashpartitioning(b#") for p in plans[1:module.PIVOT_ROUNDS]] == [1, 1]
+
+
+def test_links_are_computed_once(spark, monkeypatch):
+    plans = []
+
+    def staged(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(linking, "staged", staged)
+    links = spark.range(3).selectExpr("id as a", "id + 1 as b").mapInArrow(lambda batches: batches, "a long, b long")
+    assert {r.root for r in components(links).collect()} == {0}
+    assert plans[0].count("MapInArrow") == 1
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 9)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}

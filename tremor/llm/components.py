@@ -15,8 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     root's root, so chains shrink by half or better. Only sums and joins on single
     nodes are needed; neither links nor components leave the executors.
     """
-    both = staged(links.select("a", "b").union(links.select("b", "a"))
-                  .filter("a <> b").distinct(), "links")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = staged(links.select(F.inline(ways)).filter("a <> b").distinct(), "links")
     roots = staged(both.groupBy(F.col("a").alias("node"))
                    .agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
     while True:

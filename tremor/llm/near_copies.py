@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,7 +133,8 @@ def different(a: Column, b: Column) -> Column:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap in at least ``percent`` of their union."""
+    """The pairs (a, b) whose sets overlap in at least ``percent`` of their union.
+    The set of b travels to a, so a node of many pairs should be their b."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +148,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("node").alias("a"), F.col("codes").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("codes").alias("y"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+    return (pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y")
             .mapInArrow(check, "a long, b long"))
 
 
@@ -201,7 +203,8 @@ def allowed(a: pa.StructArray, b: pa.StructArray, percent: int) -> np.ndarray:
 def remaining_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket in different components that both sketches allow. Nodes
     outside each bucket's main component meet all nodes, block by block, so that a
-    large bucket is spread over many tasks. A pair counts in its first common bucket."""
+    large bucket is spread over many tasks. A pair counts in its first common bucket;
+    its b is the node outside the main component."""
     sizes = members.groupBy("key", "root").count()
     main = sizes.groupBy("key").agg(
         F.max_by("root", F.struct("count", "root")).alias("_main"),
@@ -228,8 +231,8 @@ def remaining_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataF
                 first = np.argmax(x_keys == y_keys, axis=1)
                 here = x_keys[np.arange(len(i)), first] == key.as_py()
                 i, j = i[here], j[here]
-                found.append(np.sort([x.values.field("node").to_numpy()[i],
-                                      y.values.field("node").to_numpy()[j]], axis=0))
+                found.append(np.stack([y.values.field("node").to_numpy()[j],
+                                       x.values.field("node").to_numpy()[i]]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ends) for ends in np.concatenate(found, axis=1)], ["a", "b"])
 
@@ -237,6 +240,39 @@ def remaining_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataF
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def linked(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Members of shared buckets with the root of their component."""
+    held = nodes.select("node", "sketch", F.explode("bands").alias("key"))
+    shared = held.groupBy("key").count().filter("count > 1").select("key")
+    members = staged(held.join(shared, "key").select(
+        "key", "node", "sketch", F.col("node").alias("root")), "members")
+    wanted = (members.select("node").distinct().join(nodes, "node")
+              .select("node", "first.none", F.coalesce("first.doc_id", F.lit(0)).alias("id"),
+                      "first.text_hash"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t in W.slices(batch.column(1)):
+                codes, at = shingles(t)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[t.first:t.last],
+                     pa.array([codes[a:b].tobytes() for a, b in zip(at[:-1], at[1:])])],
+                    ["node", "codes"])
+
+    text = text_or_empty()
+    texts = docs.select(text.alias("text"), F.col("doc_id").isNull().alias("none"),
+                        F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(text).alias("text_hash"))
+    sets = (texts.join(wanted, ["none", "id", "text_hash"]).select("node", "text")
+            .mapInArrow(encode, "node long, codes binary").dropDuplicates(["node"])
+            .persist(StorageLevel.DISK_ONLY))
+    try:
+        for turn in range(PIVOT_ROUNDS):
+            members = merged(members, confirmed(pivot_pairs(members, turn), sets, percent))
+        return merged(members, confirmed(remaining_pairs(members, nodes, percent), sets, percent))
+    finally:
+        sets.unpersist()
+
+
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, ``text_hash``, ``n_shingles``, ``component_id`` and ``keeper`` per row of
     ``docs`` (doc_id, text).
@@ -244,6 +280,9 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     ``component_id`` is the smallest doc_id reachable over links of at least
     ``percent`` similarity. ``keeper`` marks one document per component; rows equal in
     id and text share the mark. Texts without words are linked with nothing.
+
+    Nodes and their sets stay on the executors' disks, dealt out by node, while groups
+    are sought: comparisons then move the sets of pairs only.
     """
     text = text_or_empty()
     rows = staged(docs.select(text.alias("text"), "doc_id", F.xxhash64(text).alias("text_hash"))
@@ -253,29 +292,11 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = rows.filter("node is not null").groupBy("node").agg(
         first.alias("first"), F.any_value("bands").alias("bands"),
         F.any_value("sketch").alias("sketch"), F.any_value("parity").alias("parity"),
-        F.any_value("n_shingles").alias("n_shingles"))
-    held = nodes.select("node", "sketch", F.explode("bands").alias("key"))
-    shared = held.groupBy("key").count().filter("count > 1").select("key")
-    members = staged(held.join(shared, "key").select(
-        "key", "node", "sketch", F.col("node").alias("root")), "members")
-    wanted = (members.select("node").distinct().join(nodes, "node")
-              .select("node", F.col("first.text_hash").alias("text_hash")))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for t in W.slices(batch.column(1)):
-                codes, at = shingles(t)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[t.first:t.last],
-                     pa.array([codes[a:b].tobytes() for a, b in zip(at[:-1], at[1:])])],
-                    ["node", "codes"])
-
-    texts = docs.select(text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    sets = staged(texts.join(wanted, "text_hash").select("node", "text")
-                  .mapInArrow(encode, "node long, codes binary").dropDuplicates(["node"]), "sets")
-    for turn in range(PIVOT_ROUNDS):
-        members = merged(members, confirmed(pivot_pairs(members, turn), sets, percent))
-    members = merged(members, confirmed(remaining_pairs(members, nodes, percent), sets, percent))
+        F.any_value("n_shingles").alias("n_shingles")).persist(StorageLevel.DISK_ONLY)
+    try:
+        members = linked(docs, nodes, percent)
+    finally:
+        nodes.unpersist()
 
     roots = members.select("node", F.col("root").alias("_root")).distinct()
     parts = nodes.select("node", "first").join(roots, "node", "left").withColumn(
