@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tremor.operators.ingest import explode_readings_as_text
 from tremor.plans.archive import keyed_lines_from_backups, replay_counts
+from tremor.sinks import archive as sink
 from tremor.sinks.archive import (compact_archive, compacted_archive, repaired_files,
                                   write_archive_batch)
 from tremor.sources import archives as A
+from tremor.streaming.ingest import archive_batch
 
 from .helpers import messages
 
@@ -95,6 +97,26 @@ def test_archive_then_restore_round_trip(spark, scratch_dir):
                                ('q"uote', "not json"), ("b", None)])
 
 
+def test_backup_and_index_parse_payloads_once(spark, scratch_dir, monkeypatch):
+    # Made-up payloads; the second is not JSON, the third record has neither key nor value.
+    m = messages(spark, [("a", '{"x": 1}'), ("b", "not json"), (None, None)])
+    seen, parse = Path(scratch_dir, "seen"), sink.parse_document
+
+    @F.udf("string")
+    def noted(text):
+        with seen.open("a") as out:
+            out.write(".")
+        return text
+
+    monkeypatch.setattr(sink, "parse_document", lambda text: parse(noted(text)))
+    archive_batch(m.withColumn("_started", F.current_timestamp()), 3, f"{scratch_dir}/archive", f"{scratch_dir}/index")
+    assert seen.read_text() == "..."
+    index = spark.read.parquet(f"{scratch_dir}/index")
+    assert sorted((r.key, r.payload, r.batch) for r in index.collect()) == [
+        ("(none)", "null", 3), ("a", '{"x":1}', 3), ("b", '"not json"', 3)]
+    assert [r.value for r in A.restore_archive(A.read_archive_files(spark, scratch_dir)).collect()].count('{"x":1}') == 1
+
+
 def test_export_and_replay(spark):
     f = files(spark, [("archive/x/part-00000.json",
                        '[{"d1" : {"type":"Gyro","x":1,"y":2,"z":3,"date":"t"}},{"curl" : {"type":"Light","brightnes":1,"date":"t"}}]'),

@@ -15,7 +15,7 @@ from ..operators.sensors import BATTERY, GYRO, SENSORS, Sensor, sensor as sensor
 from ..operators.stats import message_totals
 from ..operators.tables import UNIFIED_DATE_FORMAT, UNIFIED_TABLE, XYZ_TYPES, utc_text
 from ..sinks import tables as T
-from ..sinks.archive import archive_entries, write_archive_batch
+from ..sinks.archive import write_archive_batch
 from ..sinks.compaction import Compactor
 from ..sinks.http import Sender, forward_requests, send_all, urllib_sender
 from ..sinks.topics import ACCELEROMETER_TOPIC, accelerometer_feed_columns, publish_messages, write_topic
@@ -258,14 +258,8 @@ def archive_batch(batch: DataFrame, batch_id: int, root: str, index: str) -> Non
     started = batch.select(F.unix_millis("_started")).first()
     if started is None:
         return
-    records = I.once_per_record(batch.drop("_started")).persist()
-    try:
-        now = datetime.fromtimestamp(started[0] / 1000, timezone.utc)
-        if write_archive_batch(records, root, batch_id, now) is not None:
-            (archive_entries(records).drop("entry")
-             .write.mode("overwrite").parquet(f"{index.rstrip('/')}/batch={batch_id}"))
-    finally:
-        records.unpersist()
+    now = datetime.fromtimestamp(started[0] / 1000, timezone.utc)
+    write_archive_batch(I.once_per_record(batch.drop("_started")), root, batch_id, now, index)
 
 
 def archive_messages(spark: SparkSession, source: Topic, root: str, index: str,
