@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -59,6 +60,21 @@ def test_better_documents_are_drawn_more_often(spark):
     assert math.isclose(even, (1 - q ** 4) / 0.5, abs_tol=0.05)
 
 
+def test_quality_is_computed_once_per_document(spark, scratch_dir):
+    seen = Path(scratch_dir, "seen")
+
+    @F.udf("double")
+    def noted(text):
+        with seen.open("a") as out:
+            out.write(".")
+        return 1.0
+
+    docs = documents(spark, [(1, "a b", "x"), (1, "a b", "x"), (2, None, None), (None, "c", "x")])
+    got = mix(docs, quality=noted("text")).collect()
+    assert sorted((r.size, r.source_size) for r in got) == [(0, 0), (1, 5), (2, 5), (2, 5)]
+    assert len(seen.read_text()) == len(got)
+
+
 def test_clashing_columns_and_empty_tables(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c", None)])
     got = mix(docs.withColumns({"target": F.lit("old"), "copies": F.lit(9)}))

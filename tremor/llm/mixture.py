op10_mixture: count words and draw keys once per document

Symptom: Mixing sources ran its word patterns over all texts twice, first to find the cut of each source and again to apply it.
Evidence: On 0.51 GB two stages took 63 JVM CPU seconds each, nearly all of the 257 CPU seconds a GB. Other ways to count words, tried on their own, were no faster.
Fix: Sizes and keys are stored beside the rows in the first pass, and the second reads them back.
Effect: at 0.6 GB of input CPU 385 -> 261 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 378 -> 137 MB; at 6 GB of input CPU 1467 -> 1140 s, shuffle 0.09 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 6.20 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 227 -> 239 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 378 -> 137 MB.

@@ -116,8 +116,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     quality = plain_share(text_or_empty()) if quality is None else quality
     kept = [c for c in docs.columns
             if c.lower() not in ("size", "source_size", "target", "copies")]
-    sized = _sized(docs.select(*kept), quality, seed)
-    narrow = staged(sized.select("_source", "_size", "_key", "_bucket"), "sizes")
+    # Counting words costs far more than writing the texts, so sizes and keys are stored with them.
+    sized = staged(_sized(docs.select(*kept), quality, seed), "sizes")
+    narrow = sized.select("_source", "_size", "_key", "_bucket")
     sources = narrow.groupBy("_source").agg(F.sum("_size").alias("_source_size"))
     plan = selection(narrow, source_targets(sources, weights, share, most))
     plan = staged(plan.drop("_weight", "_rest"), "selection")
